@@ -13,6 +13,7 @@ from ledgerlake.operators import ranking as R
 from ledgerlake.operators import reports as P
 from ledgerlake.operators import temporal as T
 from ledgerlake.plans.inputs import DEFAULT_AS_OF, Tables
+from ledgerlake.plans.dimensions import CLIENT_SNAPSHOTS_SQL
 from ledgerlake.plans.records import with_valid
 
 TOTAL_LABEL = "allPayments"
@@ -357,3 +358,18 @@ SELECT m.id AS manager_id,
 FROM managers m LEFT JOIN persons p ON p.manager_id = m.id
 GROUP BY m.id
 """)
+
+CLIENT_PAYMENT_INTERVAL_JOIN_SQL = with_valid("""
+WITH snaps AS (
+  SELECT feed_offset, client_id, poll_ts AS snapshot_ts FROM (""" + CLIENT_SNAPSHOTS_SQL + """)
+), pairs AS (
+  SELECT s.feed_offset, s.client_id, s.snapshot_ts, v.txn_id, true AS paid
+  FROM snaps s JOIN valid_events v
+    ON v.client_id = s.client_id AND v.kind = 'payment'
+   AND v.ts >= s.snapshot_ts - INTERVAL 60 DAYS AND v.ts <= s.snapshot_ts + INTERVAL 60 DAYS
+)
+SELECT * FROM pairs
+UNION ALL
+SELECT feed_offset, client_id, snapshot_ts, NULL::BIGINT, false FROM snaps
+WHERE feed_offset NOT IN (SELECT feed_offset FROM pairs)
+""")
