@@ -86,3 +86,23 @@ def object_or_string_object(v: Column) -> Column:
     held = F.try_parse_json(text)
     return (F.when(variant_type(v).startswith("OBJECT"), v)
             .when((variant_type(v) == "STRING") & is_json_object(text, held), held))
+
+
+# Variants of the readers above that take an already computed type name, for
+# plans that read the type of a member once and use it several times.
+
+def typed_numeric(v: Column, vtype: Column, decimal_type: str) -> Column:
+    number = F.coalesce(vtype.rlike(_NUMBER_TYPES), F.lit(False))
+    text = F.try_variant_get(v, "$", "string")
+    numeral = F.coalesce((vtype == "STRING") & text.rlike(DECIMAL_NUMERAL), F.lit(False))
+    return (F.when(number, F.try_variant_get(v, "$", decimal_type))
+            .when(numeral, text.try_cast(decimal_type)))
+
+
+def typed_integer(v: Column, vtype: Column) -> Column:
+    return F.when(F.coalesce(vtype.rlike(_INTEGER_TYPES), F.lit(False)),
+                  F.try_variant_get(v, "$", "bigint"))
+
+
+def typed_string(v: Column, vtype: Column) -> Column:
+    return F.when(vtype == "STRING", F.try_variant_get(v, "$", "string"))

@@ -55,7 +55,7 @@ def raw_records(events: DataFrame) -> DataFrame:
     """
     return (events.select("txn_id", topic_to_kind(F.col("topic")).alias("kind"),
                           "ts", "key", "value")
-            .dropDuplicates(["txn_id"]))
+            .distinct())
 
 
 def typed_records(events: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -65,30 +65,79 @@ def typed_records(events: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     and adds ``kind, client_id, amount, exchange_rate, currency_name,
     manager_id`` (as sent, 0 kept) and ``reason`` (null for a usable record),
     plus the raw columns named in ``carry``.  Not de-duplicated.
+
+    The work is staged in three projections (parse once, pick the members,
+    read their types) so that each body is parsed once per row; the stages
+    are narrow and fuse into one task.
     """
+    kept = [F.col(c).alias(f"raw_{c}") for c in carry]
     text = F.col("value")
-    body = J.parse_body(text)
-    amount_v = J.member(body, "value")
-    rate_v = J.member(body, "currencyExchangeRate")
-    obj = J.is_json_object(text, body)
-    amount = F.when(obj, J.numeric_value(amount_v, AMOUNT_TYPE))
-    rate = F.when(obj, J.numeric_value(rate_v, RATE_TYPE))
+    parsed = events.select(
+        "txn_id", "topic", "ts", "key", "value", *kept,
+        J.parse_body(text).alias("_body"))
+    body = F.col("_body")
+    members = parsed.select(
+        "txn_id", "topic", "ts", "key", *[f"raw_{c}" for c in carry],
+        J.is_json_object(text, body).alias("_obj"),
+        J.member(body, "value").alias("_amount"),
+        J.member(body, "currencyExchangeRate").alias("_rate"),
+        J.member(body, "manager_id").alias("_manager"),
+        J.member(body, "currencyName").alias("_name"))
+    typed_cols = []
+    for m in ("_amount", "_rate", "_manager", "_name"):
+        typed_cols.append(J.variant_type(F.col(m)).alias(f"{m}_type"))
+    typed = members.select("*", *typed_cols)
+    obj = F.col("_obj")
+    amount = F.when(obj, J.typed_numeric(F.col("_amount"), F.col("_amount_type"), AMOUNT_TYPE))
+    rate = F.when(obj, J.typed_numeric(F.col("_rate"), F.col("_rate_type"), RATE_TYPE))
+    values = typed.select(
+        "txn_id", "topic", "ts", "key", *[f"raw_{c}" for c in carry], "_obj", "_amount", "_rate",
+        amount.alias("amount"), rate.alias("exchange_rate"),
+        F.when(obj, J.typed_integer(F.col("_manager"), F.col("_manager_type"))).alias("manager_id"),
+        F.when(obj, J.typed_string(F.col("_name"), F.col("_name_type"))).alias("currency_name"))
+    kind = topic_to_kind(F.col("topic"))
     reason = (F.when(F.col("key").isNull(), F.lit(NO_KEY))
-              .when(~obj, F.lit(NOT_JSON))
-              .when(amount_v.isNull(), F.lit(NO_AMOUNT))
-              .when(rate_v.isNull(), F.lit(NO_RATE))
-              .when(amount.isNull() | rate.isNull(), F.lit(NOT_NUMBER))
-              .when(topic_to_kind(F.col("topic")).isNull(), F.lit(UNKNOWN_TOPIC)))
-    return events.select(
-        "txn_id", "topic", topic_to_kind(F.col("topic")).alias("kind"), "ts",
-        F.col("key").alias("client_id"),
-        F.when(obj, J.integer_value(J.member(body, "manager_id"))).alias("manager_id"),
-        amount.alias("amount"),
-        F.when(obj, J.string_value(J.member(body, "currencyName"))).alias("currency_name"),
-        rate.alias("exchange_rate"),
-        reason.alias("reason"),
-        *[F.col(c).alias(f"raw_{c}") for c in carry],
-    )
+              .when(~F.col("_obj"), F.lit(NOT_JSON))
+              .when(F.col("_amount").isNull(), F.lit(NO_AMOUNT))
+              .when(F.col("_rate").isNull(), F.lit(NO_RATE))
+              .when(F.col("amount").isNull() | F.col("exchange_rate").isNull(), F.lit(NOT_NUMBER))
+              .when(kind.isNull(), F.lit(UNKNOWN_TOPIC)))
+    return values.select(
+        "txn_id", "topic", kind.alias("kind"), "ts", F.col("key").alias("client_id"),
+        "manager_id", "amount", "currency_name", "exchange_rate", reason.alias("reason"),
+        *[f"raw_{c}" for c in carry])
+
+
+def spread(events: DataFrame) -> DataFrame:
+    """Hash-partition raw records by ``txn_id`` when the scan is too narrow.
+
+    A large landed table yields far more splits than cores and is parsed
+    where it is read.  A table stored as a few large row groups would leave
+    most cores idle during the parse, so it is first spread by ``txn_id``,
+    the key the de-duplication shuffles on anyway (the later exchange is
+    then elided).
+    """
+    if events.isStreaming:
+        return events
+    spark = events.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if events.rdd.getNumPartitions() * 2 >= cores:
+        return events
+    return events.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "txn_id")
+
+
+def _once(typed: DataFrame) -> DataFrame:
+    """One row per ``txn_id`` (copies of a record are identical rows).
+
+    Callers filter on ``reason`` only after this.  A filter below it, or
+    above a ``distinct`` over all columns, would be pushed down into the
+    parse projections and evaluate the whole parse a second time inside the
+    filter; above a de-duplication on ``txn_id`` alone it stays put and reads
+    a plain column.  When the records were spread by ``txn_id`` that
+    partitioning already satisfies this step and no second exchange is
+    planned.
+    """
+    return typed.dropDuplicates(["txn_id"])
 
 
 def parse_transactions(events: DataFrame) -> DataFrame:
@@ -98,8 +147,7 @@ def parse_transactions(events: DataFrame) -> DataFrame:
     fields that cannot be read are null.  ``manager_id`` is the integer as
     sent (0 stays 0).
     """
-    typed = typed_records(events)
-    return (typed.dropDuplicates(["txn_id"])
+    return (_once(typed_records(spread(events)))
             .select("txn_id", "kind", "ts", "client_id", "manager_id", "amount",
                     "currency_name", "exchange_rate",
                     (F.col("client_id").isNotNull() & F.col("amount").isNotNull()
@@ -114,9 +162,9 @@ def quarantine_malformed(events: DataFrame, keep_raw: bool = False) -> DataFrame
     and raw ``value`` are kept for the side table.
     """
     carry = ("ts", "key", "value") if keep_raw else ()
-    bad = typed_records(events, carry).where(F.col("reason").isNotNull())
     extra = [F.col(f"raw_{c}").alias(c) for c in carry]
-    return bad.select("txn_id", "topic", "reason", *extra).dropDuplicates(["txn_id"])
+    typed = typed_records(spread(events), carry).select("txn_id", "topic", "reason", *extra)
+    return _once(typed).where(F.col("reason").isNotNull())
 
 
 def quarantine_summary(quarantined: DataFrame) -> DataFrame:
@@ -133,9 +181,9 @@ def valid_events(events: DataFrame) -> DataFrame:
     becomes null.  ``eur = amount * exchange_rate`` and ``signed_eur`` (credits
     negated) are exact decimals here; reports cast their sums to double.
     """
-    typed = typed_records(events).where(F.col("reason").isNull())
+    typed = _once(typed_records(spread(events))).where(F.col("reason").isNull())
     eur = F.col("amount") * F.col("exchange_rate")
-    return (typed.dropDuplicates(["txn_id"])
+    return (typed
             .select("txn_id", "kind", "ts", "client_id",
                     F.when(F.col("manager_id") != 0, F.col("manager_id")).alias("manager_id"),
                     "amount", "currency_name", "exchange_rate",
@@ -165,9 +213,7 @@ def rekey_by_field(events: DataFrame) -> DataFrame:
     ``key`` is the body's integer ``manager_id`` (null when absent, null or 0),
     ``client_id`` the original record key, ``value`` the raw body unchanged.
     """
-    typed = (typed_records(events, ("value",))
-             .where(F.col("reason").isNull() & (F.col("kind") == PAYMENT)))
-    return (typed.select("txn_id",
-                         F.when(F.col("manager_id") != 0, F.col("manager_id")).alias("key"),
-                         "client_id", F.col("raw_value").alias("value"))
-            .dropDuplicates(["txn_id"]))
+    typed = _once(typed_records(events.where(F.col("topic") == "Payments"), ("value",)))
+    return (typed.where(F.col("reason").isNull())
+            .select("txn_id", F.when(F.col("manager_id") != 0, F.col("manager_id")).alias("key"),
+                    "client_id", F.col("raw_value").alias("value")))
