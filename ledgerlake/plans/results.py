@@ -68,8 +68,7 @@ class Pipeline:
         starter(self.ledger_stream(), self.tables, self.checkpoint(name)).awaitTermination()
 
     def bills(self) -> BillStream:
-        return BillStream(self.tables["windowedcreditperclient"],
-                          os.path.join(self.root, "results"))
+        return BillStream(self.tables["windowedcreditperclient"], self.ledger_path)
 
     def run_bills(self) -> BillStream:
         b = self.bills()
