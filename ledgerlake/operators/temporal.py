@@ -3,11 +3,11 @@
 Two techniques keep these linear and skew-proof at any scale:
 
 - **Bucketed interval join.**  A snapshot at ``t`` matches payments in
-  ``[t - d, t + d]``.  Time is cut into buckets of ``d``; each snapshot is
-  copied to the (at most three) buckets its range touches and each payment
-  sits in exactly one, so the join is an equi-join on ``(client_id, bucket)``
-  plus the exact range test.  No pair is produced twice and no client's
-  whole history is compared with all of its snapshots.
+  ``[t - d, t + d]``.  Time is cut into buckets of ``2d``; each snapshot sits
+  in one and each payment is copied to the (at most two) buckets its range
+  touches, so the join is an equi-join on ``(client_id, bucket)`` plus the
+  exact range test.  No pair is produced twice and no client's whole
+  history is compared with all of its snapshots.
 - **Chunked running sums.**  A running total per client ordered by time is a
   prefix sum.  Rows are cut into ``(key, time chunk)`` pieces; chunk totals
   (one row per piece) give each piece its starting offset through a small
@@ -82,25 +82,29 @@ def client_payment_interval_join(snapshots: DataFrame, pays: DataFrame,
     ``snapshots``: ``feed_offset, client_id, snapshot_ts``; ``pays``:
     ``txn_id, client_id, ts``.  Bounds are inclusive.  A snapshot without a
     pair gives one row with null ``txn_id`` and ``paid`` false.
+
+    One left outer equi-join on ``(client_id, bucket)`` plus the exact range
+    test.  Buckets are ``2 * days`` wide; a snapshot sits in one, a payment
+    is copied to the (at most two) buckets its ``[ts - days, ts + days]``
+    range touches, so each pair meets in exactly one bucket and a snapshot
+    without pairs comes out once, as the outer row.  Nothing is computed
+    twice and no anti-join pass is needed.
     """
-    lo_b = _bucket(F.col("snapshot_ts") - _days(days), days)
-    hi_b = _bucket(F.col("snapshot_ts") + _days(days), days)
+    width = 2 * days
     snap_b = snapshots.select("feed_offset", "client_id", "snapshot_ts",
-                              F.explode(F.sequence(lo_b, hi_b)).alias("bucket"))
+                              _bucket(F.col("snapshot_ts"), width).alias("bucket"))
+    lo_b = _bucket(F.col("ts") - _days(days), width)
+    hi_b = _bucket(F.col("ts") + _days(days), width)
     pay_b = pays.select("txn_id", F.col("client_id").alias("p_client"), "ts",
-                        _bucket(F.col("ts"), days).alias("p_bucket"))
+                        F.explode(F.sequence(lo_b, hi_b)).alias("p_bucket"))
     cond = ((snap_b.client_id == pay_b.p_client) & (snap_b.bucket == pay_b.p_bucket)
             & (pay_b.ts >= snap_b.snapshot_ts - _days(days))
             & (pay_b.ts <= snap_b.snapshot_ts + _days(days)))
-    pairs = (snap_b.join(pay_b, cond, "inner")
-             .select("feed_offset", "client_id", "snapshot_ts", "txn_id",
-                     F.lit(True).alias("paid")))
-    matched = pairs.select("feed_offset").distinct()
-    unmatched = (snapshots.join(matched, "feed_offset", "left_anti")
-                 .select("feed_offset", "client_id", "snapshot_ts",
-                         F.lit(None).cast("bigint").alias("txn_id"),
-                         F.lit(False).alias("paid")))
-    return pairs.unionByName(unmatched)
+    # Both sides grow with the data and hot (client, bucket) keys make a hash
+    # probe slow, so the join is a sort-merge join (AQE splits skewed keys).
+    return (snap_b.join(pay_b.hint("shuffle_merge"), cond, "left")
+            .select("feed_offset", "client_id", "snapshot_ts", "txn_id",
+                    F.col("txn_id").isNotNull().alias("paid")))
 
 
 # --- running totals -----------------------------------------------------------

@@ -32,20 +32,25 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     )
 
 
+_LOCAL_FOLDERS: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
-    Read from ``spark.checkpoint.dir``.  Only when the session leaves it unset
-    (local runs and tests) a fresh local folder is created and recorded in the
-    session, so later calls in the same session share it.
+    Read from ``spark.checkpoint.dir``.  Only when the session leaves it
+    unset (local runs and tests) a fresh local folder is made, once per
+    application, and also used for RDD checkpoints.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
-    if not current:
-        current = tempfile.mkdtemp(prefix="ledgerlake-")
-        spark.conf.set(CHECKPOINT_CONF, current)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(current, "rdd-checkpoints"))
-    return current
+    if current:
+        return current
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_FOLDERS:
+        _LOCAL_FOLDERS[app] = tempfile.mkdtemp(prefix="ledgerlake-")
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(os.path.join(_LOCAL_FOLDERS[app], "rdd-checkpoints"))
+    return _LOCAL_FOLDERS[app]
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
