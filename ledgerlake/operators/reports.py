@@ -13,6 +13,7 @@ def _zero(c: str):
     return F.coalesce(F.col(c), F.lit(0)).cast("double").alias(c)
 
 
+
 def client_statement(clients_df: DataFrame, valid: DataFrame) -> DataFrame:
     """Every stored client with credits, payments and balance; zeros when inactive.
 
@@ -87,3 +88,49 @@ def enrich_transactions(valid: DataFrame, clients_df: DataFrame,
             .join(lookup, "currency_name", "left")
             .select("txn_id", "client_id", "client_manager_id", "currency_name",
                     "currency_id", "stored_rate"))
+
+
+def currency_exposure(valid: DataFrame, currencies_df: DataFrame) -> DataFrame:
+    """Euro credits and payments per currency name as sent, and whether it is stored.
+
+    Names are exact text (``dollar`` and ``Dollar`` are two currencies); the
+    built-in euro counts as known.  One row per name seen on a valid event
+    (a null name is its own row).
+    """
+    eur = F.col("eur")
+    per_name = (valid.groupBy("currency_name")
+                .agg(F.count(F.lit(1)).alias("events"),
+                     F.sum(F.when(F.col("kind") == "credit", eur)).alias("credits"),
+                     F.sum(F.when(F.col("kind") == "payment", eur)).alias("payments")))
+    known = currency_lookup(currencies_df).select(F.col("name").alias("currency_name"),
+                                                  F.lit(True).alias("_known"))
+    return (per_name.join(known, "currency_name", "left")
+            .select("currency_name", F.col("events").cast("bigint").alias("events"),
+                    _zero("credits").alias("credits_eur"), _zero("payments").alias("payments_eur"),
+                    F.coalesce(F.col("_known"), F.lit(False)).alias("known")))
+
+
+def rate_drift(valid: DataFrame, currencies_df: DataFrame) -> DataFrame:
+    """Valid events whose frozen rate is not the stored rate of the currency they name.
+
+    Stored rates are 32-bit floats widened to double, events carry the short
+    decimal form, so the event rate is first rounded to the nearest 32-bit
+    float: equal rates then compare equal exactly.  Events naming a currency
+    that is not stored are not listed (see ``currency_exposure``).
+    """
+    lookup = currency_lookup(currencies_df).withColumnRenamed("name", "currency_name")
+    as_float = F.col("exchange_rate").cast("float").cast("double")
+    return (valid.select("txn_id", "client_id", "ts", "currency_name", "exchange_rate")
+            .join(lookup, "currency_name")
+            .where(as_float != F.col("stored_rate"))
+            .select("txn_id", "client_id", "ts", "currency_name",
+                    F.col("exchange_rate").cast("double").alias("event_rate"), "stored_rate"))
+
+
+def manager_revenue_by_window(valid: DataFrame, days: int = 30) -> DataFrame:
+    """Payment revenue per manager (as frozen on the event) per epoch-aligned window."""
+    w = F.window("ts", f"{days} days")
+    return (valid.where((F.col("kind") == "payment") & F.col("manager_id").isNotNull())
+            .groupBy("manager_id", w.alias("w")).agg(F.sum("eur").alias("revenue"))
+            .select("manager_id", F.col("w.start").alias("window_start"),
+                    F.col("revenue").cast("double").alias("revenue")))

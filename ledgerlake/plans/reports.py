@@ -101,6 +101,20 @@ def enrich_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.enrich_transactions(t.valid(), t.clients(), t.currencies())
 
 
+def currency_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return P.currency_exposure(t.valid(), t.currencies())
+
+
+def rate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return P.rate_drift(t.valid(), t.currencies())
+
+
+def manager_revenue_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.manager_revenue_by_window(Tables(spark, tables_dir).valid())
+
+
 def running_client_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.running_client_totals(Tables(spark, tables_dir).valid())
 
@@ -373,3 +387,36 @@ UNION ALL
 SELECT feed_offset, client_id, snapshot_ts, NULL::BIGINT, false FROM snaps
 WHERE feed_offset NOT IN (SELECT feed_offset FROM pairs)
 """)
+
+_CURRENCY_LOOKUP = """
+lookup AS (
+  SELECT name, arg_min(id, id)::BIGINT AS currency_id, arg_min(exchangerate, id) AS stored_rate
+  FROM currencies GROUP BY name
+  UNION ALL
+  SELECT 'euro', 0, 1.0 WHERE NOT EXISTS (SELECT 1 FROM currencies WHERE name = 'euro')
+)"""
+
+CURRENCY_EXPOSURE_SQL = with_valid(f"""
+WITH {_CURRENCY_LOOKUP.strip()}
+SELECT v.currency_name, count(*)::BIGINT AS events,
+       CAST(coalesce(sum(eur) FILTER (WHERE kind = 'credit'), 0) AS DOUBLE) AS credits_eur,
+       CAST(coalesce(sum(eur) FILTER (WHERE kind = 'payment'), 0) AS DOUBLE) AS payments_eur,
+       bool_or(l.name IS NOT NULL) AS known
+FROM valid_events v LEFT JOIN lookup l ON l.name = v.currency_name
+GROUP BY v.currency_name
+""")
+
+RATE_DRIFT_SQL = with_valid(f"""
+WITH {_CURRENCY_LOOKUP.strip()}
+SELECT v.txn_id, v.client_id, v.ts, v.currency_name, CAST(v.exchange_rate AS DOUBLE) AS event_rate,
+       l.stored_rate
+FROM valid_events v JOIN lookup l ON l.name = v.currency_name
+WHERE CAST(CAST(v.exchange_rate AS FLOAT) AS DOUBLE) <> l.stored_rate
+""")
+
+MANAGER_REVENUE_BY_WINDOW_SQL = with_valid("""
+SELECT manager_id, make_timestamp(w * 2592000000000) AS window_start, CAST(sum(eur) AS DOUBLE) AS revenue
+FROM (SELECT *, floor(epoch_us(ts) / 2592000000000)::BIGINT AS w FROM valid_events
+      WHERE kind = 'payment' AND manager_id IS NOT NULL)
+GROUP BY manager_id, w
+""")

@@ -177,7 +177,12 @@ def interval_join_stream(snapshots: DataFrame, pays: DataFrame, days: int = LOOK
 
 
 class IntervalJoinStream:
-    """Writes the interval join's appended pairs to a keyed table (replay-safe)."""
+    """Writes the interval join's appended rows, one partition per micro-batch.
+
+    The join emits each row once across batches (its state is
+    checkpointed), and a replayed batch rewrites its own partition, so the
+    table never holds a row twice and reading needs no per-key resolution.
+    """
 
     def __init__(self, table: KeyedTable):
         self.table = table
@@ -192,4 +197,4 @@ class IntervalJoinStream:
         return w.start()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.table.read(spark)
+        return self.table.changes(spark).select(*[f.name for f in PAIR_SCHEMA.fields])

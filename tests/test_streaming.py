@@ -150,3 +150,15 @@ def test_highest_debt_row_removed_when_nobody_owes(spark, tmp_path):
     assert run() == [("highestDebt", 10, -5.0)]
     raw_frame(spark, second).coalesce(1).write.mode("append").parquet(land)
     assert run() == []
+
+
+def test_record_stream_equals_batch_read(spark, sf001, tmp_path):
+    from ledgerlake.sources.transactions import read_records, stream_records
+    out = str(tmp_path / "raw")
+    q = (stream_records(spark, sf001).writeStream
+         .foreachBatch(lambda df, i: df.write.mode("append").parquet(out))
+         .option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
+    want = sorted(tuple(r) for r in read_records(spark, sf001).collect())
+    assert got == want
