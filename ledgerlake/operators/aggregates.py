@@ -150,16 +150,22 @@ def bill_per_client(valid: DataFrame, days: int = BILL_WINDOW_DAYS) -> DataFrame
                         _double("total_credits_lastmonth", "total_credits_lastmonth"))
 
 
-def stale_bills(valid: DataFrame, days: int = BILL_WINDOW_DAYS) -> DataFrame:
+def bills_exact(valid: DataFrame, days: int = BILL_WINDOW_DAYS) -> DataFrame:
+    """Per client: latest window and its exact credit sum (``total_credits_lastmonth``)."""
+    return latest_window(credits_per_window_exact(valid, days))
+
+
+def stale_bills(bills: DataFrame, days: int = BILL_WINDOW_DAYS) -> DataFrame:
     """Bills with their age: windows between the bill's window and the newest one.
 
-    The newest window holds the largest credit ``ts``; it is a scalar
-    subquery, evaluated once, not a join.
+    ``bills`` as from ``bills_exact``.  The newest window holds the largest
+    credit ``ts``, which is the latest of the clients' latest windows: a
+    scalar subquery over the (small, one row per client) bills, evaluated
+    once, not a join.  Callers that start from the events should
+    materialise the bills first, so the subquery does not recompute them.
     """
     width = days * DAY_SECONDS
-    newest = credits(valid).select(
-        F.floor(F.unix_seconds(F.max("ts")) / F.lit(width)).alias("newest")).scalar()
-    bills = latest_window(credits_per_window_exact(valid, days))
+    newest = bills.select(F.floor(F.unix_seconds(F.max("window_start")) / F.lit(width))).scalar()
     behind = (newest - F.floor(F.unix_seconds(F.col("window_start")) / F.lit(width))).cast("bigint")
     return bills.select("client_id", "window_start",
                         _double("total_credits_lastmonth", "total_credits_lastmonth"),

@@ -173,3 +173,40 @@ def manager_peak_revenue(valid: DataFrame, chunk_days: int = CHUNK_DAYS) -> Data
             .select("txn_id", "manager_id", "ts",
                     revenue.cast("double").alias("revenue"),
                     peak.cast("double").alias("peak_revenue")))
+
+
+# --- activity patterns ----------------------------------------------------------
+
+def borrowing_non_payers(valid: DataFrame, as_of: dt.datetime,
+                         days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Clients that took credits but made no payment in ``[as_of - days, as_of]``.
+
+    ``client_id, credits`` (euro credits in the window, as double) and
+    ``last_credit``.  One grouped pass with conditional aggregates.
+    """
+    lo = F.lit(as_of) - _days(days)
+    recent = valid.where((F.col("ts") >= lo) & (F.col("ts") <= F.lit(as_of)))
+    per = recent.groupBy("client_id").agg(
+        F.sum(F.when(F.col("kind") == CREDIT, F.col("eur"))).alias("credits"),
+        F.max(F.when(F.col("kind") == CREDIT, F.col("ts"))).alias("last_credit"),
+        F.count(F.when(F.col("kind") == PAYMENT, F.lit(1))).alias("payments"))
+    return (per.where(F.col("credits").isNotNull() & (F.col("payments") == 0))
+            .select("client_id", F.col("credits").cast("double").alias("credits"), "last_credit"))
+
+
+def last_activity(valid: DataFrame) -> DataFrame:
+    """Per client: time of its last valid event."""
+    return valid.groupBy("client_id").agg(F.max("ts").alias("last_event"))
+
+
+def quiet_clients(activity: DataFrame, min_days: int = 90) -> DataFrame:
+    """Clients whose last event lies at least ``min_days`` before the newest event of all.
+
+    ``activity`` as from ``last_activity`` (one row per client; materialise
+    it first when it comes from the events, since the newest event is a
+    scalar subquery over it).
+    """
+    newest = activity.select(F.max("last_event")).scalar()
+    quiet = F.floor((F.unix_seconds(newest) - F.unix_seconds(F.col("last_event"))) / F.lit(86_400))
+    return (activity.select("client_id", "last_event", quiet.cast("bigint").alias("quiet_days"))
+            .where(F.col("quiet_days") >= min_days))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import dimensions as D
 from ledgerlake.operators import ledger as L
+from ledgerlake.session import shared_dir
 from ledgerlake.sources.files import read_table
 
 # The instant at which look-back reports are evaluated when none is given:
@@ -32,6 +33,17 @@ class Tables:
     def valid(self) -> DataFrame:
         return L.valid_events(self.events())
 
+    def valid_once(self) -> DataFrame:
+        """Valid events computed once and checkpointed to the shared folder.
+
+        For plans that read the events along two branches (an aggregate and
+        a join back to the rows): the two branches prune different columns,
+        so their scans would not be shared and every body would be parsed
+        twice.  The checkpoint cuts the lineage there instead.
+        """
+        shared_dir(self.spark)
+        return L.valid_events(self.events()).checkpoint(eager=True)
+
     # dimensions
     def clients(self) -> DataFrame:
         return D.clients(self.read("persons"))

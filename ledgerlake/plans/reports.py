@@ -15,6 +15,7 @@ from ledgerlake.operators import temporal as T
 from ledgerlake.plans.inputs import DEFAULT_AS_OF, Tables
 from ledgerlake.plans.dimensions import CLIENT_SNAPSHOTS_SQL
 from ledgerlake.plans.records import with_valid
+from ledgerlake.session import shared_dir
 
 TOTAL_LABEL = "allPayments"
 
@@ -56,7 +57,9 @@ def bill_per_client(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stale_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return A.stale_bills(Tables(spark, tables_dir).valid())
+    shared_dir(spark)
+    bills = A.bills_exact(Tables(spark, tables_dir).valid()).checkpoint(eager=True)
+    return A.stale_bills(bills)
 
 
 def clients_in_debt(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,11 +119,11 @@ def manager_revenue_by_window(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def running_client_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.running_client_totals(Tables(spark, tables_dir).valid())
+    return T.running_client_totals(Tables(spark, tables_dir).valid_once())
 
 
 def manager_peak_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.manager_peak_revenue(Tables(spark, tables_dir).valid())
+    return T.manager_peak_revenue(Tables(spark, tables_dir).valid_once())
 
 
 def _recent_payers(t: Tables, as_of: dt.datetime):
@@ -150,6 +153,21 @@ def non_payers_by_manager(spark: SparkSession, tables_dir: str,
     return T.non_payers_by_manager(t.managers(), t.clients(), _recent_payers(t, as_of))
 
 
+def borrowing_non_payers(spark: SparkSession, tables_dir: str,
+                         as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    lo = as_of - dt.timedelta(days=T.LOOKBACK_DAYS)
+    ev = t.events()
+    recent = ev.where((ev.ts >= lo) & (ev.ts <= as_of))
+    return T.borrowing_non_payers(L.valid_events(recent), as_of)
+
+
+def quiet_clients(spark: SparkSession, tables_dir: str, min_days: int = 90) -> DataFrame:
+    shared_dir(spark)
+    activity = T.last_activity(Tables(spark, tables_dir).valid()).checkpoint(eager=True)
+    return T.quiet_clients(activity, min_days)
+
+
 def client_payment_interval_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     snaps = D.client_snapshots(t.client_feed()).selectExpr(
@@ -420,3 +438,21 @@ FROM (SELECT *, floor(epoch_us(ts) / 2592000000000)::BIGINT AS w FROM valid_even
       WHERE kind = 'payment' AND manager_id IS NOT NULL)
 GROUP BY manager_id, w
 """)
+
+BORROWING_NON_PAYERS_SQL = with_valid("""
+SELECT client_id, CAST(sum(eur) FILTER (WHERE kind = 'credit') AS DOUBLE) AS credits,
+       max(ts) FILTER (WHERE kind = 'credit') AS last_credit
+FROM valid_events
+WHERE ts >= TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 60 DAYS
+  AND ts <= TIMESTAMPTZ '2025-01-01 00:00:00+00'
+GROUP BY client_id
+HAVING count(*) FILTER (WHERE kind = 'credit') > 0 AND count(*) FILTER (WHERE kind = 'payment') = 0
+""")
+
+QUIET_CLIENTS_SQL = with_valid("""
+WITH a AS (SELECT client_id, max(ts) AS last_event FROM valid_events GROUP BY client_id),
+     n AS (SELECT max(last_event) AS newest FROM a)
+SELECT client_id, last_event,
+       floor((epoch(newest) - epoch(last_event)) / 86400)::BIGINT AS quiet_days
+FROM a, n WHERE floor((epoch(newest) - epoch(last_event)) / 86400) >= 90
+""")

@@ -59,7 +59,7 @@ def test_windows_and_bills(valid):
              for r in A.bill_per_client(valid).collect()}
     assert bills == {10: (dt.datetime(2024, 3, 18), 10.0), 11: (dt.datetime(2024, 1, 18), 20.0),
                      13: (dt.datetime(2024, 3, 18), 30.0)}
-    stale = as_dict(A.stale_bills(valid), "client_id", "windows_behind")
+    stale = as_dict(A.stale_bills(A.bills_exact(valid)), "client_id", "windows_behind")
     assert stale == {10: 0, 11: 2, 13: 0}
 
 
