@@ -16,7 +16,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     """A session with the settings every job here assumes.
 
     UTC timestamps (windows are epoch aligned), ANSI arithmetic, adaptive
-    execution with skew handling, and no web UI.
+    execution with skew handling, streaming state in RocksDB (per-client
+    state can outgrow executor memory), and no web UI.
     """
     return (
         SparkSession.builder.master(master)
@@ -28,6 +29,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .getOrCreate()
     )
 

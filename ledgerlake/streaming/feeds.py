@@ -104,14 +104,32 @@ class NoPayersStream:
         self.snapshots = KeyedTable(os.path.join(root, "client_snapshots"), SNAPSHOT_SCHEMA,
                                     ["client_id"], newer=["snapshot_ts"])
 
-    def _payments(self, spark: SparkSession) -> DataFrame:
+    def _payments(self, spark: SparkSession, snaps: DataFrame) -> DataFrame:
+        """Ledger payments in the months the snapshots' look-back ranges can reach.
+
+        The range is two scalars read from the (small) snapshot frame; as
+        literals they prune the ledger's ``event_month`` partitions.
+        """
         if not _exists(spark, self.ledger_path):
             return spark.createDataFrame([], LEDGER_SCHEMA).select("client_id", "ts")
+        d = F.expr(f"INTERVAL {int(self.days)} DAYS")
+        lo, hi = snaps.agg(F.trunc(F.to_date(F.min("snapshot_ts") - d), "month"),
+                           F.to_date(F.max("snapshot_ts") + d)).first()
         led = spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
-        return led.where(F.col("kind") == PAYMENT).select("client_id", "ts")
+        if lo is None:
+            return led.where(F.lit(False)).select("client_id", "ts")
+        months = (F.col("event_month") >= F.lit(lo)) & (F.col("event_month") <= F.lit(hi))
+        return led.where(months & (F.col("kind") == PAYMENT)).select("client_id", "ts")
 
     def _recompute(self, spark: SparkSession, snaps: DataFrame, tag: str) -> None:
-        pays = self._payments(spark)
+        snaps = snaps.persist()
+        try:
+            self._write_paid(spark, snaps, tag)
+        finally:
+            snaps.unpersist()
+
+    def _write_paid(self, spark: SparkSession, snaps: DataFrame, tag: str) -> None:
+        pays = self._payments(spark, snaps)
         d = F.expr(f"INTERVAL {int(self.days)} DAYS")
         cond = ((snaps.client_id == pays.client_id) & (pays.ts >= snaps.snapshot_ts - d)
                 & (pays.ts <= snaps.snapshot_ts + d))
