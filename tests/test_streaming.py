@@ -162,3 +162,17 @@ def test_record_stream_equals_batch_read(spark, sf001, tmp_path):
     got = sorted(tuple(r) for r in spark.read.parquet(out).collect())
     want = sorted(tuple(r) for r in read_records(spark, sf001).collect())
     assert got == want
+
+
+def test_keyed_table_compaction_keeps_content(spark, tmp_path):
+    t = KeyedTable(str(tmp_path / "t"), RS._schema(("k", RS.LONG), ("v", RS.D)), ["k"],
+                   compact_after=3)
+    for i in range(1, 6):
+        rows = spark.createDataFrame([(i % 3, float(i))], "k bigint, v double")
+        dels = spark.createDataFrame([(1,)], "k bigint") if i == 5 else None
+        t.apply(rows, f"w-{i:012d}", deletes=dels)
+    assert t.generation(spark) == 1
+    assert sorted(tuple(r) for r in t.read(spark).collect()) == [(0, 3.0), (2, 5.0)]
+    t.compact(spark, "w-000000000006")
+    assert t.generation(spark) == 2
+    assert sorted(tuple(r) for r in t.read(spark).collect()) == [(0, 3.0), (2, 5.0)]
