@@ -162,3 +162,12 @@ def test_client_requests_unknown_manager_kept_null(spark):
            B.add_clients(persons, managers, req).collect()}
     assert got == {1: ("accepted", None), 2: ("rejected", None), 3: ("rejected", None),
                    4: ("accepted", 1)}
+
+
+def test_kafka_key_codec_round_trip(spark):
+    from ledgerlake.sources.kafka import long_from_bytes, long_to_bytes
+    df = spark.createDataFrame([(0,), (1,), (-1,), (2 ** 63 - 1,), (-(2 ** 63),), (None,)], "v bigint")
+    back = df.select("v", long_from_bytes(long_to_bytes(df.v)).alias("w")).collect()
+    assert all(r.v == r.w for r in back)
+    raw = spark.createDataFrame([(bytes([0, 0, 0, 0, 0, 0, 1, 2]),)], "b binary")
+    assert raw.select(long_from_bytes(raw.b).alias("k")).first().k == 258
