@@ -111,11 +111,15 @@ def client_snapshots(feed: DataFrame) -> DataFrame:
 
 
 def currency_snapshots(feed: DataFrame) -> DataFrame:
-    """Decoded currency feed: ``feed_offset, poll_ts, currency_id, name, exchange_rate``."""
+    """Decoded currency feed: ``feed_offset, poll_ts, currency_id, name, exchange_rate``.
+
+    The currency id is the payload's ``id``; rows whose payload has none are
+    skipped.
+    """
     payload = E.payload_of(F.col("value"))
     return (feed.select(
         "feed_offset", "poll_ts",
-        E.envelope_id(F.col("value")).alias("currency_id"),
+        J.integer_value(J.member(payload, "id")).alias("currency_id"),
         J.string_value(J.member(payload, "name")).alias("name"),
         F.try_variant_get(J.member(payload, "exchangerate"), "$", "double").alias("exchange_rate"))
         .where(F.col("currency_id").isNotNull()))

@@ -186,10 +186,7 @@ WITH f AS (
   SELECT feed_offset, poll_ts, j, CASE WHEN json_type(pv) = 'OBJECT' THEN pv END AS pl FROM q
 ), d AS (
   SELECT feed_offset, poll_ts,
-    coalesce(
-      CASE WHEN json_type(pl, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(pl, '$.id') AS BIGINT) END,
-      CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(j, '$.id') AS BIGINT) END
-    ) AS currency_id,
+    CASE WHEN json_type(pl, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(pl, '$.id') AS BIGINT) END AS currency_id,
     CASE WHEN json_type(pl, '$.name') = 'VARCHAR' THEN json_extract_string(pl, '$.name') END AS name,
     TRY_CAST(json_extract_string(pl, '$.exchangerate') AS DOUBLE) AS exchange_rate
   FROM r
