@@ -134,3 +134,15 @@ def manager_revenue_by_window(valid: DataFrame, days: int = 30) -> DataFrame:
             .groupBy("manager_id", w.alias("w")).agg(F.sum("eur").alias("revenue"))
             .select("manager_id", F.col("w.start").alias("window_start"),
                     F.col("revenue").cast("double").alias("revenue")))
+
+
+def client_activity_by_month(valid: DataFrame) -> DataFrame:
+    """Per client and calendar month (UTC): event count, euro credits and payments."""
+    eur = F.col("eur")
+    month = F.trunc(F.to_date("ts"), "month")
+    return (valid.groupBy("client_id", month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("events"),
+                 F.sum(F.when(F.col("kind") == "credit", eur)).alias("credits"),
+                 F.sum(F.when(F.col("kind") == "payment", eur)).alias("payments"))
+            .select("client_id", "month", F.col("events").cast("bigint").alias("events"),
+                    _zero("credits").alias("credits_eur"), _zero("payments").alias("payments_eur")))

@@ -114,6 +114,10 @@ def rate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.rate_drift(t.valid(), t.currencies())
 
 
+def client_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.client_activity_by_month(Tables(spark, tables_dir).valid())
+
+
 def manager_revenue_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.manager_revenue_by_window(Tables(spark, tables_dir).valid())
 
@@ -456,3 +460,11 @@ SELECT client_id, last_event,
        floor((epoch(newest) - epoch(last_event)) / 86400)::BIGINT AS quiet_days
 FROM a, n WHERE floor((epoch(newest) - epoch(last_event)) / 86400) >= 90
 """)
+
+CLIENT_ACTIVITY_BY_MONTH_SQL = with_valid("""
+SELECT client_id, CAST(date_trunc('month', ts AT TIME ZONE 'UTC') AS DATE) AS month,
+       count(*)::BIGINT AS events,
+       CAST(coalesce(sum(eur) FILTER (WHERE kind = 'credit'), 0) AS DOUBLE) AS credits_eur,
+       CAST(coalesce(sum(eur) FILTER (WHERE kind = 'payment'), 0) AS DOUBLE) AS payments_eur
+FROM valid_events GROUP BY ALL
+""")
