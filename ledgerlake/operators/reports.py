@@ -146,3 +146,24 @@ def client_activity_by_month(valid: DataFrame) -> DataFrame:
                  F.sum(F.when(F.col("kind") == "payment", eur)).alias("payments"))
             .select("client_id", "month", F.col("events").cast("bigint").alias("events"),
                     _zero("credits").alias("credits_eur"), _zero("payments").alias("payments_eur")))
+
+
+def manager_mismatches(valid: DataFrame, clients_df: DataFrame) -> DataFrame:
+    """Events whose frozen manager differs from the client's stored manager.
+
+    Grouped per ``client_id, event_manager_id, stored_manager_id`` (null-safe
+    difference; no manager on either side counts as null) with the number of
+    such events and their euro payments: the revenue credited to another
+    manager than the client's current one.  Events of unknown clients are
+    left out.  Aggregated per client before the join, so the join sees one
+    row per (client, event manager).
+    """
+    per = (valid.groupBy("client_id", F.col("manager_id").alias("event_manager_id"))
+           .agg(F.count(F.lit(1)).alias("events"),
+                F.sum(F.when(F.col("kind") == "payment", F.col("eur"))).alias("payments")))
+    stored = clients_df.select("client_id", F.col("manager_id").alias("stored_manager_id"))
+    return (per.join(stored, "client_id")
+            .where(~F.col("event_manager_id").eqNullSafe(F.col("stored_manager_id")))
+            .select("client_id", "event_manager_id", "stored_manager_id",
+                    F.col("events").cast("bigint").alias("events"),
+                    _zero("payments").alias("payments_eur")))

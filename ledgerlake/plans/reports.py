@@ -118,6 +118,11 @@ def client_activity_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.client_activity_by_month(Tables(spark, tables_dir).valid())
 
 
+def manager_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return P.manager_mismatches(t.valid(), t.clients())
+
+
 def manager_revenue_by_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.manager_revenue_by_window(Tables(spark, tables_dir).valid())
 
@@ -468,3 +473,12 @@ SELECT client_id, CAST(date_trunc('month', ts AT TIME ZONE 'UTC') AS DATE) AS mo
        CAST(coalesce(sum(eur) FILTER (WHERE kind = 'payment'), 0) AS DOUBLE) AS payments_eur
 FROM valid_events GROUP BY ALL
 """)
+
+MANAGER_MISMATCHES_SQL = with_valid("""
+SELECT v.client_id, v.manager_id AS event_manager_id, p.manager_id AS stored_manager_id,
+       count(*)::BIGINT AS events,
+       CAST(coalesce(sum(eur) FILTER (WHERE kind = 'payment'), 0) AS DOUBLE) AS payments_eur
+FROM valid_events v JOIN persons p ON p.id = v.client_id
+WHERE v.manager_id IS DISTINCT FROM p.manager_id
+GROUP BY ALL
+""")
