@@ -1,6 +1,6 @@
 """A hand-built ledger of eight events covering window edges and leader changes.
 
-All rows are made up for the tests.  Managers 1..3 (3 has no clients),
+All rows are made up for the tests.  Managers 1 to 3 (3 has no clients),
 clients 10..14 (14 has no activity), currencies dollar 0.75 and pound 1.25.
 """
 
@@ -53,5 +53,5 @@ def clients_frame(spark):
 
 
 def managers_frame(spark):
-    return spark.createDataFrame([(1, "M1"), (2, "M2"), (3, "M3")],
+    return spark.createDataFrame([(1, "Rui"), (2, "Sol"), (3, "Tea")],
                                  "manager_id bigint, name string")

@@ -141,8 +141,8 @@ def test_currency_lines(spark):
 
 
 def test_manager_requests(spark):
-    stored = spark.createDataFrame([(1, "M1"), (5, "M5")], "id bigint, name string")
-    req = spark.createDataFrame([(1, "M1"), (2, " M4 "), (3, "M4"), (4, "m4"), (5, None), (6, "")],
+    stored = spark.createDataFrame([(1, "Rui"), (5, "Val")], "id bigint, name string")
+    req = spark.createDataFrame([(1, "Rui"), (2, " Uma "), (3, "Uma"), (4, "uma"), (5, None), (6, "")],
                                 "request_id bigint, name string")
     got = {r.request_id: (r.name, r.status, r.manager_id) for r in
            B.add_managers(stored, req).collect()}
@@ -155,7 +155,7 @@ def test_manager_requests(spark):
 
 def test_client_requests_unknown_manager_kept_null(spark):
     persons = spark.createDataFrame([(3, "C", 1)], "id bigint, name string, manager_id bigint")
-    managers = spark.createDataFrame([(1, "M1")], "id bigint, name string")
+    managers = spark.createDataFrame([(1, "Rui")], "id bigint, name string")
     req = spark.createDataFrame([(1, "N", 99), (2, "C", 1), (3, "O", None), (4, "O", 1)],
                                 "request_id bigint, name string, manager_id bigint")
     got = {r.request_id: (r.status, r.manager_id) for r in
