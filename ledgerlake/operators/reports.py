@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.calendar import utc_month
 from ledgerlake.operators.aggregates import client_totals_exact
 from ledgerlake.operators.dimensions import EURO_ID, EURO_NAME
 
@@ -139,9 +140,7 @@ def manager_revenue_by_window(valid: DataFrame, days: int = 30) -> DataFrame:
 def client_activity_by_month(valid: DataFrame) -> DataFrame:
     """Per client and calendar month (UTC): event count, euro credits and payments."""
     eur = F.col("eur")
-    # The UTC calendar date from epoch seconds, whatever the session time zone.
-    utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / F.lit(86_400)).cast("int"))
-    month = F.trunc(utc_day, "month")
+    month = utc_month(F.col("ts"))
     return (valid.groupBy("client_id", month.alias("month"))
             .agg(F.count(F.lit(1)).alias("events"),
                  F.sum(F.when(F.col("kind") == "credit", eur)).alias("credits"),

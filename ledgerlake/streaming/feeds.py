@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerlake.functions.calendar import utc_month
 from ledgerlake.operators import dimensions as D
 from ledgerlake.operators.ledger import PAYMENT
 from ledgerlake.operators.temporal import LOOKBACK_DAYS
@@ -113,8 +114,8 @@ class NoPayersStream:
         if not _exists(spark, self.ledger_path):
             return spark.createDataFrame([], LEDGER_SCHEMA).select("client_id", "ts")
         d = F.expr(f"INTERVAL {int(self.days)} DAYS")
-        lo, hi = snaps.agg(F.trunc(F.to_date(F.min("snapshot_ts") - d), "month"),
-                           F.to_date(F.max("snapshot_ts") + d)).first()
+        lo, hi = snaps.agg(utc_month(F.min("snapshot_ts") - d),
+                           utc_month(F.max("snapshot_ts") + d)).first()
         led = spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
         if lo is None:
             return led.where(F.lit(False)).select("client_id", "ts")
