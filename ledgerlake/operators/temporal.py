@@ -7,7 +7,8 @@ Two techniques keep these linear and skew-proof at any scale:
   in one and each payment is copied to the (at most two) buckets its range
   touches, so the join is an equi-join on ``(client_id, bucket)`` plus the
   exact range test.  No pair is produced twice and no client's whole
-  history is compared with all of its snapshots.
+  history is compared with all of its snapshots.  Unmatched snapshots are
+  found from per-bucket payment extremes, not from the pairs.
 - **Chunked running sums.**  A running total per client ordered by time is a
   prefix sum.  Rows are cut into ``(key, time chunk)`` pieces; chunk totals
   (one row per piece) give each piece its starting offset through a small
@@ -76,35 +77,64 @@ def non_payers_by_manager(managers_df: DataFrame, clients_df: DataFrame,
 # --- snapshot x payment interval join -------------------------------------------
 
 def client_payment_interval_join(snapshots: DataFrame, pays: DataFrame,
-                                 days: int = LOOKBACK_DAYS) -> DataFrame:
+                                 days: int = LOOKBACK_DAYS, presence_days: int = 10) -> DataFrame:
     """Every snapshot paired with each payment of its client within ``days``.
 
     ``snapshots``: ``feed_offset, client_id, snapshot_ts``; ``pays``:
     ``txn_id, client_id, ts``.  Bounds are inclusive.  A snapshot without a
     pair gives one row with null ``txn_id`` and ``paid`` false.
 
-    One left outer equi-join on ``(client_id, bucket)`` plus the exact range
-    test.  Buckets are ``2 * days`` wide; a snapshot sits in one, a payment
-    is copied to the (at most two) buckets its ``[ts - days, ts + days]``
-    range touches, so each pair meets in exactly one bucket and a snapshot
-    without pairs comes out once, as the outer row.  Nothing is computed
-    twice and no anti-join pass is needed.
+    Pairs come from an inner equi-join on ``(client_id, bucket)`` plus the
+    exact range test.  Buckets are ``2 * days`` wide; a snapshot sits in one,
+    a payment is copied to the (at most two) buckets its ``[ts - days,
+    ts + days]`` range touches, so each pair meets in exactly one bucket.  An
+    inner join lets adaptive execution split a hot client's bucket on both
+    sides.
+
+    Snapshots without pairs are found without the pairs: payments are first
+    reduced to one row per ``(client, presence bucket)`` with their earliest
+    and latest time.  A snapshot's range covers several presence buckets;
+    any payment in an inner bucket lies in range, the first bucket needs its
+    latest payment at or after the range start, the last its earliest at or
+    before the range end.  That test is exact because the range is longer
+    than two presence buckets, and the reduced table has one row per key, so
+    no hot key reaches that join.
     """
     width = 2 * days
+    presence_days = max(1, min(presence_days, days))
+    d = _days(days)
     snap_b = snapshots.select("feed_offset", "client_id", "snapshot_ts",
                               _bucket(F.col("snapshot_ts"), width).alias("bucket"))
-    lo_b = _bucket(F.col("ts") - _days(days), width)
-    hi_b = _bucket(F.col("ts") + _days(days), width)
+    lo_b = _bucket(F.col("ts") - d, width)
+    hi_b = _bucket(F.col("ts") + d, width)
     pay_b = pays.select("txn_id", F.col("client_id").alias("p_client"), "ts",
                         F.explode(F.sequence(lo_b, hi_b)).alias("p_bucket"))
     cond = ((snap_b.client_id == pay_b.p_client) & (snap_b.bucket == pay_b.p_bucket)
-            & (pay_b.ts >= snap_b.snapshot_ts - _days(days))
-            & (pay_b.ts <= snap_b.snapshot_ts + _days(days)))
-    # Both sides grow with the data and hot (client, bucket) keys make a hash
-    # probe slow, so the join is a sort-merge join (AQE splits skewed keys).
-    return (snap_b.join(pay_b.hint("shuffle_merge"), cond, "left")
-            .select("feed_offset", "client_id", "snapshot_ts", "txn_id",
-                    F.col("txn_id").isNotNull().alias("paid")))
+            & (pay_b.ts >= snap_b.snapshot_ts - d) & (pay_b.ts <= snap_b.snapshot_ts + d))
+    # Both sides grow with the data: a sort-merge join, never a broadcast.
+    pairs = (snap_b.join(pay_b.hint("shuffle_merge"), cond, "inner")
+             .select("feed_offset", "client_id", "snapshot_ts", "txn_id",
+                     F.lit(True).alias("paid")))
+
+    presence = (pays.groupBy(F.col("client_id").alias("p_client"),
+                             _bucket(F.col("ts"), presence_days).alias("p_pb"))
+                .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+    lo = F.col("snapshot_ts") - d
+    hi = F.col("snapshot_ts") + d
+    covered = snapshots.select(
+        "feed_offset", "client_id", "snapshot_ts",
+        _bucket(lo, presence_days).alias("lo_pb"), _bucket(hi, presence_days).alias("hi_pb"))
+    covered = covered.select("*", F.explode(F.sequence("lo_pb", "hi_pb")).alias("pb"))
+    hit = ((F.col("pb") > F.col("lo_pb")) & (F.col("pb") < F.col("hi_pb"))
+           | (F.col("pb") == F.col("lo_pb")) & (F.col("last_ts") >= lo)
+           | (F.col("pb") == F.col("hi_pb")) & (F.col("first_ts") <= hi))
+    matched = (covered.join(presence, (covered.client_id == presence.p_client)
+                            & (covered.pb == presence.p_pb))
+               .where(hit).select("feed_offset").distinct())
+    unmatched = (snapshots.join(matched, "feed_offset", "left_anti")
+                 .select("feed_offset", "client_id", "snapshot_ts",
+                         F.lit(None).cast("bigint").alias("txn_id"), F.lit(False).alias("paid")))
+    return pairs.unionByName(unmatched)
 
 
 # --- running totals -----------------------------------------------------------

@@ -181,7 +181,8 @@ def client_payment_interval_join(spark: SparkSession, tables_dir: str) -> DataFr
     t = Tables(spark, tables_dir)
     snaps = D.client_snapshots(t.client_feed()).selectExpr(
         "feed_offset", "client_id", "poll_ts AS snapshot_ts")
-    pays = L.payments(t.valid()).select("txn_id", "client_id", "ts")
+    # The payments feed two branches (pairs and presence): computed once.
+    pays = L.payments(t.valid_once()).select("txn_id", "client_id", "ts")
     return T.client_payment_interval_join(snaps, pays)
 
 
