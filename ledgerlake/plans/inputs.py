@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import dimensions as D
 from ledgerlake.operators import ledger as L
-from ledgerlake.session import shared_dir
+from ledgerlake.session import run_dir
 from ledgerlake.sources.files import read_table
 
 # The instant at which look-back reports are evaluated when none is given:
@@ -34,15 +35,18 @@ class Tables:
         return L.valid_events(self.events())
 
     def valid_once(self) -> DataFrame:
-        """Valid events computed once and checkpointed to the shared folder.
+        """Valid events computed once and written as a table in the shared folder.
 
         For plans that read the events along two branches (an aggregate and
         a join back to the rows): the two branches prune different columns,
         so their scans would not be shared and every body would be parsed
-        twice.  The checkpoint cuts the lineage there instead.
+        twice.  The written table cuts the lineage there instead, and its
+        Parquet scan still prunes columns for each branch.
         """
-        shared_dir(self.spark)
-        return L.valid_events(self.events()).checkpoint(eager=True)
+        valid = L.valid_events(self.events())
+        path = os.path.join(run_dir(self.spark, "valid-events"), "events")
+        valid.write.parquet(path)
+        return self.spark.read.schema(valid.schema).parquet(path)
 
     # dimensions
     def clients(self) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from ledgerlake.operators import temporal as T
 from ledgerlake.plans.inputs import DEFAULT_AS_OF, Tables
 from ledgerlake.plans.dimensions import CLIENT_SNAPSHOTS_SQL
 from ledgerlake.plans.records import with_valid
-from ledgerlake.session import shared_dir
+from ledgerlake.session import run_dir, shared_dir
 
 TOTAL_LABEL = "allPayments"
 
@@ -181,8 +182,11 @@ def client_payment_interval_join(spark: SparkSession, tables_dir: str) -> DataFr
     t = Tables(spark, tables_dir)
     snaps = D.client_snapshots(t.client_feed()).selectExpr(
         "feed_offset", "client_id", "poll_ts AS snapshot_ts")
-    # The payments feed two branches (pairs and presence): computed once.
-    pays = L.payments(t.valid_once()).select("txn_id", "client_id", "ts")
+    # The payments feed two branches (pairs and presence): computed once and
+    # written, three columns wide, as a table in the shared folder.
+    path = os.path.join(run_dir(spark, "interval-join"), "payments")
+    L.payments(t.valid()).select("txn_id", "client_id", "ts").write.parquet(path)
+    pays = spark.read.schema("txn_id bigint, client_id bigint, ts timestamp").parquet(path)
     return T.client_payment_interval_join(snaps, pays)
 
 
