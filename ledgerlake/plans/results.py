@@ -10,7 +10,6 @@ resumes from its checkpoint and adds nothing.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -147,30 +146,30 @@ def no_payers_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return p.tables["nopayments"].read(spark)
 
 
-def _dimension_stream(spark: SparkSession, tables_dir: str, feed: str, job: str,
-                      dim: "FS.DimensionStream") -> DataFrame:
+def _dimension_stream(spark: SparkSession, tables_dir: str, feed: str,
+                      dim: FS.DimensionStream) -> DataFrame:
     stream = stream_table(spark, tables_dir, feed)
-    dim.start(stream, os.path.join(dim.path + "-checkpoint")).awaitTermination()
+    dim.start(stream, dim.path + "-checkpoint").awaitTermination()
     return dim.read(spark)
 
 
 def client_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the client feed into an append-only client dimension."""
     dim = FS.DimensionStream.clients(os.path.join(run_dir(spark, "client-feed"), "clients"))
-    return _dimension_stream(spark, tables_dir, "client_feed", "client-feed", dim)
+    return _dimension_stream(spark, tables_dir, "client_feed", dim)
 
 
 def snapshot_new_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each client emitted once, in the poll where it first appears."""
     dim = FS.DimensionStream.clients(os.path.join(run_dir(spark, "new-clients"), "clients"))
-    out = _dimension_stream(spark, tables_dir, "client_feed", "new-clients", dim)
+    out = _dimension_stream(spark, tables_dir, "client_feed", dim)
     return out.select("client_id", "name", "manager_id", F.col("first_seen").alias("poll_ts"))
 
 
 def currency_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the currency feed into the currency dimension, plus the built-in euro."""
     dim = FS.DimensionStream.currencies(os.path.join(run_dir(spark, "currency-feed"), "currencies"))
-    out = _dimension_stream(spark, tables_dir, "currency_feed", "currency-feed", dim)
+    out = _dimension_stream(spark, tables_dir, "currency_feed", dim)
     return D.currencies_with_default(out.select("currency_id", "name", "exchange_rate"))
 
 

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerlake.operators import aggregates as A
 from ledgerlake.operators import ledger as L

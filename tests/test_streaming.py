@@ -12,8 +12,8 @@ from ledgerlake.sources.files import read_table
 from ledgerlake.streaming import results as RS
 from ledgerlake.operators.lateness import mark_late
 from ledgerlake.streaming.bills import BillStream
-from ledgerlake.streaming.ingest import (LEDGER_SCHEMA, ledger_paths, read_partitioned,
-                                         start_ingest, stream_ledger)
+from ledgerlake.streaming.ingest import (LEDGER_SCHEMA, QUARANTINE_SCHEMA, ledger_paths,
+                                         read_partitioned, start_ingest, stream_ledger)
 from ledgerlake.streaming.result_tables import KeyedTable
 from tests.golden import raw_frame, ts
 
@@ -56,12 +56,7 @@ def test_ingest_in_batches_restart_and_replay(spark, sf001, landed, tmp_path):
     assert led.count() == expected
     assert led.select("txn_id").distinct().count() == expected
     quarantined = L.quarantine_malformed(read_table(spark, sf001, "ledger_events")).count()
-    assert read_partitioned(spark, quarantine, L_Q_SCHEMA()).count() == quarantined
-
-
-def L_Q_SCHEMA():
-    from ledgerlake.streaming.ingest import QUARANTINE_SCHEMA
-    return QUARANTINE_SCHEMA
+    assert read_partitioned(spark, quarantine, QUARANTINE_SCHEMA).count() == quarantined
 
 
 def test_client_totals_stream_equals_batch_after_restart(spark, sf001, landed, tmp_path):
