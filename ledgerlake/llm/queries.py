@@ -2,12 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerlake.llm import personal_data, secret_scan
 from ledgerlake.llm.fingerprints import fingerprint_edits
 from ledgerlake.llm.frames import table
+from ledgerlake.llm.url_rules import judge_urls
+
+# Host, path and verdict of the rules that pages are judged by.
+URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"),
+             ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
+
+
+def _of_kinds(spans: str, kinds: tuple[str, ...]) -> Column:
+    return F.filter(spans, lambda s: s["kind"].isin(*kinds))
+
+
+def _counts(spans: str, kinds: tuple[str, ...]) -> list[Column]:
+    return [F.size(_of_kinds(spans, (k,))).cast("long").alias(f"n_{k}") for k in kinds]
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of all documents, compared with an edited text and the next document."""
     return fingerprint_edits(table(spark, tables_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in all documents: counts and places of the known shapes, and all spans."""
+    found = secret_scan.secret_spans(table(spark, tables_dir, "documents"))
+    return found.select("doc_id", *_counts("base", ("assign", "access", "hex")),
+                        F.sha2(secret_scan.printed(F.col("base")), 256).alias("base_sha256"),
+                        secret_scan.printed(F.concat("base", "entropy")).alias("spans"))
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's url judged by the block and allow rules."""
+    rules = spark.sql("SELECT * FROM VALUES {} AS rules(host, path, verdict)".format(
+        ", ".join(str(r) for r in URL_RULES)))
+    return judge_urls(table(spark, tables_dir, "pages"), rules)
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in all documents: counts and places of the four base kinds, and all spans."""
+    found = personal_data.personal_spans(table(spark, tables_dir, "documents"))
+    base = _of_kinds("spans", personal_data.BASE_KINDS)
+    return found.select("doc_id", *_counts("spans", personal_data.BASE_KINDS),
+                        F.sha2(personal_data.printed(base), 256).alias("base_sha256"),
+                        personal_data.printed(F.col("spans")).alias("spans"))
