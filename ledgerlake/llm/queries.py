@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm import personal_data, secret_scan
 from ledgerlake.llm.fingerprints import fingerprint_edits
 from ledgerlake.llm.frames import table
+from ledgerlake.llm.toxicity import toxicity_scores
 from ledgerlake.llm.url_rules import judge_urls
 
 # Host, path and verdict of the rules that pages are judged by.
@@ -50,3 +51,8 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *_counts("spans", personal_data.BASE_KINDS),
                         F.sha2(personal_data.printed(base), 256).alias("base_sha256"),
                         personal_data.printed(F.col("spans")).alias("spans"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity scores of all documents, learned from the labelled ones."""
+    return toxicity_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
