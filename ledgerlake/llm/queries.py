@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm import personal_data, secret_scan
 from ledgerlake.llm.fingerprints import fingerprint_edits
 from ledgerlake.llm.frames import table
+from ledgerlake.llm.near_duplicates import near_duplicates
 from ledgerlake.llm.toxicity import toxicity_scores
 from ledgerlake.llm.url_rules import judge_urls
 
@@ -56,3 +57,8 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity scores of all documents, learned from the labelled ones."""
     return toxicity_scores(table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels"))
+
+
+def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents, with the one of each group that is kept."""
+    return near_duplicates(table(spark, tables_dir, "documents"))
