@@ -9,6 +9,8 @@ from ledgerlake.llm import personal_data, secret_scan
 from ledgerlake.llm.fingerprints import fingerprint_edits
 from ledgerlake.llm.frames import table
 from ledgerlake.llm.near_duplicates import near_duplicates
+from ledgerlake.llm.packing import packed_matrix, packed_pieces
+from ledgerlake.llm.tokens import tokenizer_path
 from ledgerlake.llm.toxicity import toxicity_scores
 from ledgerlake.llm.url_rules import judge_urls
 
@@ -62,3 +64,13 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate documents, with the one of each group that is kept."""
     return near_duplicates(table(spark, tables_dir, "documents"))
+
+
+def document_token_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as packed rows of token ids with segment lengths and positions."""
+    return packed_matrix(table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), True, 50256)
+
+
+def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every document's pieces in sequences of 4096 tokens."""
+    return packed_pieces(table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"), False, 1)
