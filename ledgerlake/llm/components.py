@@ -2,12 +2,28 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.frames import staged
 
 
+def spanning_links(alike: np.ndarray) -> list[tuple[int, int]]:
+    """Of the links in a symmetric matrix, just enough to join whatever all of them join."""
+    links, seen = [], np.zeros(len(alike), bool)
+    for root in range(len(alike)):
+        front = [] if seen[root] else [root]
+        seen[root] = True
+        while front:
+            i = front.pop()
+            new = np.flatnonzero(alike[i] & ~seen)
+            seen[new] = True
+            links += [(i, j) for j in new.tolist()]
+            front += new.tolist()
+    return links
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select("hi", "lo").union(edges.select("lo", "hi"))
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.components import connected_components
+from ledgerlake.llm.components import connected_components, spanning_links
 from ledgerlake.llm.frames import staged, text_slices, texts
 
 WORDS = 5
@@ -141,19 +141,7 @@ def linked(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     union = np.add.outer(sizes[rows], sizes[rows]) - both
     alike = hopeful[np.ix_(rows, rows)] & (100 * both >= ALIKE * union)
     alike |= alike.T
-    links, seen = [], np.zeros(len(rows), bool)
-    for root in range(len(rows)):
-        if seen[root]:
-            continue
-        seen[root] = True
-        front = [root]
-        while front:
-            i = front.pop()
-            new = np.flatnonzero(alike[i] & ~seen)
-            seen[new] = True
-            links += [(int(rows[i]), int(rows[j])) for j in new]
-            front += new.tolist()
-    return links
+    return [(int(rows[i]), int(rows[j])) for i, j in spanning_links(alike)]
 
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,3 +205,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return (sketches.select("doc_id", "n_shingles").join(groups, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are kept: of each group of near-duplicates, the document with the smallest id.
+
+    Rows that share a ``doc_id`` are one document and stay together; rows without one stay.
+    """
+    dropped = near_duplicates(docs).filter("NOT kept").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

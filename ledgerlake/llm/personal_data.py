@@ -156,8 +156,15 @@ def _redacted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def redact_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with personal data replaced by its kind; all other columns stay as they are."""
-    return docs.mapInArrow(_redacted, docs.schema)
+    """``docs`` with personal data replaced by its kind, and ``n_chars`` counted anew.
+
+    All other columns stay as they are, and so does a missing text.
+    """
+    clean = docs.mapInArrow(_redacted, docs.schema)
+    if "n_chars" not in docs.columns:
+        return clean
+    kind = docs.schema["n_chars"].dataType
+    return clean.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast(kind))
 
 
 def printed(spans: Column) -> Column:

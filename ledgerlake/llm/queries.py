@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import personal_data, secret_scan
+from ledgerlake.llm.bpe import decode_documents, encode_documents
+from ledgerlake.llm.embeddings import near_vectors
 from ledgerlake.llm.fingerprints import fingerprint_edits
 from ledgerlake.llm.frames import table
 from ledgerlake.llm.near_duplicates import near_duplicates
@@ -74,3 +76,18 @@ def document_token_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The place of every document's pieces in sequences of 4096 tokens."""
     return packed_pieces(table(spark, tables_dir, "documents"), tokenizer_path("word_bpe_49k.json"), False, 1)
+
+
+def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    path = tokenizer_path("byte_bpe_50k.json")
+    encoded = encode_documents(table(spark, tables_dir, "documents"), path)
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return decode_documents(encoded, path).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def vector_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-duplicate embeddings, with the one of each group that is kept."""
+    return near_vectors(table(spark, tables_dir, "embeddings"))

@@ -54,6 +54,7 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.spaced = spaced
         self.table = table or {}
+        self.source: object = None
         self.words: dict[str, bytes] = {}
         self.letters = dict(enumerate(byte_letters()))
 

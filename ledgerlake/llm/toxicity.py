@@ -41,6 +41,8 @@ LEARNED_LOG_ODDS = 2.5
 STEMS = (4, 5, 6)
 
 FOLDS, HELD_OUT, CALIBRATION = 5, 0, 4
+# A text is called toxic from this score on.
+LIMIT = 0.5
 
 _BYTE_CLASS = np.zeros(256, np.uint8)
 _BYTE_CLASS[ord("A"):ord("Z") + 1] = 1
@@ -133,14 +135,8 @@ def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return texts(docs).join(F.broadcast(picked), "doc_id").withColumn("opening", F.substring("text", 1, 60))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score`` and ``predicted`` for every row of ``docs``.
-
-    Trees are fitted on three of five folds and calibrated on the fourth; the fold
-    whose number is 0 is never learned from.  Scores come from the text alone, a
-    missing one is empty.  Where the labels lack one of the two classes, the score
-    is the share of toxic labels (0.0 without any label).
-    """
+def _scored(rows: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``rows`` (``row``, ``text``) as ``row`` and ``score``, by a model learned from ``docs`` and ``labels``."""
     sample = staged(training_sample(docs, labels).repartition(12), "toxicity-sample")
     terms = learned_terms(sample)
     schema = "doc_id long, label double, dense array<double>"
@@ -149,22 +145,38 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     fitted = known.filter(fold(F.col("doc_id")) != CALIBRATION)
     share = {r["label"]: r["count"] for r in fitted.groupBy("label").count().collect()}
 
-    dense = texts(docs).mapInArrow(_featured(terms), "doc_id long, dense array<double>")
+    kind = rows.schema["row"].dataType.simpleString()
+    dense = rows.select("row", "text").mapInArrow(_featured(terms), f"row {kind}, dense array<double>")
     if len(share) < 2:
-        scored = dense.withColumn("score", F.lit(float(max(share, default=0.0))))
-    else:
-        trees = GBTClassifier(labelCol="label", maxIter=20, maxDepth=3, stepSize=0.3, seed=7,
-                              subsamplingRate=0.8).fit(fitted)
-        chance = vector_to_array("probability")[1]
-        rest = trees.transform(known).filter(fold(F.col("doc_id")) == CALIBRATION).select(
-            "label", chance.alias("raw"))
-        scored = trees.transform(dense.withColumn("features", array_to_vector("dense"))).withColumn("raw", chance)
-        if rest.select("label").distinct().count() == 2:
-            curve = IsotonicRegression(labelCol="label", featuresCol="raw", predictionCol="even").fit(rest)
-            # A hundredth of the raw chance keeps the order of texts that the curve maps to one value.
-            scored = curve.transform(scored.drop("prediction")).withColumn(
-                "score", 0.99 * F.col("even") + 0.01 * F.col("raw"))
-        else:
-            scored = scored.withColumn("score", F.col("raw"))
-    return scored.select("doc_id", (fold(F.col("doc_id")) == HELD_OUT).alias("held_out"), "score",
-                         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+        return dense.select("row", F.lit(float(max(share, default=0.0))).alias("score"))
+    trees = GBTClassifier(labelCol="label", maxIter=20, maxDepth=3, stepSize=0.3, seed=7,
+                          subsamplingRate=0.8).fit(fitted)
+    chance = vector_to_array("probability")[1]
+    rest = trees.transform(known).filter(fold(F.col("doc_id")) == CALIBRATION).select("label", chance.alias("raw"))
+    scored = trees.transform(dense.withColumn("features", array_to_vector("dense"))).select("row", chance.alias("raw"))
+    if rest.select("label").distinct().count() < 2:
+        return scored.select("row", F.col("raw").alias("score"))
+    curve = IsotonicRegression(labelCol="label", featuresCol="raw", predictionCol="even").fit(rest)
+    # A hundredth of the raw chance keeps the order of texts that the curve maps to one value.
+    return curve.transform(scored).select("row", (0.99 * F.col("even") + 0.01 * F.col("raw")).alias("score"))
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``held_out``, ``score`` and ``predicted`` for every row of ``docs``.
+
+    Trees are fitted on three of five folds and calibrated on the fourth; the fold
+    whose number is 0 is never learned from.  Scores come from the text alone, a
+    missing one is empty.  Where the labels lack one of the two classes, the score
+    is that of the class they have (0.0 without any label).
+    """
+    rows = texts(docs).select(F.struct("doc_id").alias("row"), "text")
+    doc_id = F.col("row.doc_id")
+    return _scored(rows, docs, labels).select(
+        doc_id.alias("doc_id"), (fold(doc_id) == HELD_OUT).alias("held_out"), "score",
+        (F.col("score") >= LIMIT).cast("int").alias("predicted"))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose text is not scored as toxic."""
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    return _scored(rows, docs, labels).filter(F.col("score") < LIMIT).select("row.*")
