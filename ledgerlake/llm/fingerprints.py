@@ -141,7 +141,8 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         _printed(mark), likeness(a[4], mark), likeness(a[4], b[4])))
         held = rows[-1]
         if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*out)], schema=_ARROW)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, kind) for c, kind in zip(zip(*out), _ARROW.types)], schema=_ARROW)
 
 
 _ARROW = pa.schema([("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()),

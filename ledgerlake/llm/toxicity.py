@@ -105,7 +105,7 @@ def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             stems = {w[:n] for w in words for n in STEMS if len(w) > n}
             terms = [*words, *stems]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(terms), pa.array([True] * len(words) + [False] * len(stems)),
+                [pa.array(terms, pa.string()), pa.array([True] * len(words) + [False] * len(stems), pa.bool_()),
                  pa.array([toxic] * len(terms), pa.float64())], ["term", "whole", "label"])
 
 
