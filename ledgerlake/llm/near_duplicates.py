@@ -192,7 +192,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = named.groupBy("content").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"))
     lists = staged(_lists(named, classes.select(F.col("node").alias("doc_id"), "n_shingles").dropDuplicates(["doc_id"])),
                    "near-members")
-    sets = (contents.join(lists.select("doc_id").distinct(), "doc_id").mapInArrow(_full, "doc_id long, shingles binary"))
+    # A merge join at every size: the listed documents grow with the input and outgrow any broadcast.
+    listed = lists.select("doc_id").distinct().hint("merge")
+    sets = (contents.join(listed, "doc_id").mapInArrow(_full, "doc_id long, shingles binary"))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     # A member of block x meets block y in cell (x, y), x <= y.
