@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.frames import staged, text_slices, texts
 from ledgerlake.llm.tokens import ID, WordEncoder, byte_letters, encoder
 
-TABLE_WORDS = 300_000
+TABLE_WORDS = 200_000
 MARKS = ".,!?;:"
 
 
@@ -60,14 +60,12 @@ def encode_documents(docs: DataFrame, tokenizer: str, largest: int = TABLE_WORDS
     """
     # At most ``largest`` short rows.
     table = word_table(docs, tokenizer, largest).toArrow()
-    known = docs.sparkSession.sparkContext.broadcast((table["word"].to_pylist(), table["ids"].to_pylist()))
+    known = docs.sparkSession.sparkContext.broadcast(
+        {" " + w: ids for w, ids in zip(table["word"].to_pylist(), table["ids"].to_pylist())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(tokenizer, spaced=True)
-        if words.source is not known.value:
-            words.source = known.value
-            words.table = {" " + w: ids for w, ids in zip(*known.value)}
-            words.words.clear()
+        words.table = known.value
         for part in text_slices(batches):
             ids = [words.encode(t) for t in part.column("text").to_pylist()]
             ends = np.concatenate([[0], np.cumsum([len(i) // 4 for i in ids])]).astype(np.int32)

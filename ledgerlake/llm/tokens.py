@@ -15,7 +15,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
-KEPT_WORDS = 300_000
+KEPT_WORDS = 200_000
 
 # Letters that normalisation leaves alone but for their case, then marks that form one token group.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:]*)")
@@ -54,7 +54,6 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.spaced = spaced
         self.table = table or {}
-        self.source: object = None
         self.words: dict[str, bytes] = {}
         self.letters = dict(enumerate(byte_letters()))
 
