@@ -25,14 +25,14 @@ from ledgerlake.llm.frames import staged
 COSINE = 0.98
 # Vectors that the centres are fitted on, vectors a cell should have, and most cells.
 FITTED = 10_000
-CELL = 5_000
+CELL = 20_000
 MOST_CELLS = 1_024
-BLOCK = 1_024
+BLOCK = 2_048
 
 _HOME, _MEMBER = 0, 1
 
 
-def _unit(vectors: list[list[float]]) -> np.ndarray:
+def _unit(vectors: list) -> np.ndarray:
     x = np.array(vectors, np.float64)
     x /= np.abs(x).max(1, keepdims=True)
     return x / np.linalg.norm(x, axis=1, keepdims=True)
@@ -51,7 +51,7 @@ def _centres(classes: DataFrame, cells: int) -> np.ndarray:
     return _unit([c.tolist() for c in model.clusterCenters()])
 
 
-def _assigned(centres: np.ndarray, cosine: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _assigned(centres: np.ndarray, cosine: float, wide: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     reach = math.sqrt(2 - 2 * cosine) + 1e-9
     apart = np.linalg.norm(centres[:, None] - centres[None], axis=2) if len(centres) else None
 
@@ -70,16 +70,20 @@ def _assigned(centres: np.ndarray, cosine: float) -> Callable[[Iterator[pa.Recor
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
+            vectors = b.column("embedding").to_pylist()
+            packed = [np.array(v, "<f8" if wide else "<f4").tobytes() for v in vectors]
             yield pa.RecordBatch.from_arrays(
-                [*b.columns, pa.array(cells(b.column("embedding").to_pylist()), pa.list_(pa.int32()))],
-                [*b.schema.names, "cells"])
+                [*(b.column(c) for c in ("label", "size", "node", "copies")), pa.array(packed, pa.binary()),
+                 pa.array(cells(vectors), pa.list_(pa.int32()))],
+                ["label", "size", "node", "copies", "vector", "cells"])
     return run
 
 
-def _compared(cosine: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _compared(cosine: float, wide: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links of the home rows of each block pair; rows come grouped by it."""
-        names = ("label", "size", "cell", "pair", "role", "node", "copies", "embedding")
+        names = ("label", "size", "cell", "pair", "role", "node", "copies", "vector")
+        kind = "<f8" if wide else "<f4"
         rows = (r for b in batches for r in zip(*(b.column(c).to_pylist() for c in names)))
         for _, members in groupby(rows, key=lambda r: r[:4]):
             members = list(members)
@@ -87,7 +91,7 @@ def _compared(cosine: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa
             other = [r for r in members if r[4] == _MEMBER]
             if not home or not other:
                 continue
-            alike = _unit([r[7] for r in home]) @ _unit([r[7] for r in other]).T >= cosine
+            alike = _unit([np.frombuffer(r[7], kind) for r in home]) @ _unit([np.frombuffer(r[7], kind) for r in other]).T >= cosine
             copies = alike @ np.array([r[6] for r in other], np.float64)
             nodes, at = np.unique([r[5] for r in [*home, *other]], return_inverse=True)
             square = np.zeros((len(nodes), len(nodes)), bool)
@@ -122,9 +126,10 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     classes = staged(valid.groupBy(*same).agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
                      .withColumn("size", F.size("embedding")), "embedding-classes")
     wanted = min(MOST_CELLS, math.ceil(classes.count() / CELL))
-    kinds = ", ".join(f"{n} {k}" for n, k in classes.dtypes)
-    placed = staged(classes.mapInArrow(_assigned(_centres(classes, wanted), cosine), f"{kinds}, cells array<int>"),
-                    "embedding-cells")
+    wide = dict(classes.dtypes)["embedding"] != "array<float>"
+    placed = staged(classes.mapInArrow(
+        _assigned(_centres(classes, wanted), cosine, wide),
+        "label string, size int, node long, copies long, vector binary, cells array<int>"), "embedding-cells")
     members = placed.select("*", F.posexplode("cells").alias("guest", "cell")).drop("cells")
     cell = ["label", "size", "cell"]
     # One row for each label, length and cell.
@@ -132,7 +137,7 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
     sized = members.join(blocks, cell).withColumn("own", own)
-    rows = ["label", "size", "cell", "pair", "role", "node", "copies", "embedding"]
+    rows = ["label", "size", "cell", "pair", "role", "node", "copies", "vector"]
     pairs = (sized.filter("guest = 0").withColumn("role", F.lit(_HOME))
              .withColumn("pair", F.explode(F.transform(all_blocks, lambda y: F.col("own") * F.col("blocks") + y)))
              .select(*rows)
@@ -140,7 +145,7 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                     .withColumn("pair", F.explode(F.transform(all_blocks, lambda x: x * F.col("blocks") + F.col("own"))))
                     .select(*rows)))
     found = staged(pairs.repartition(*cell, "pair").sortWithinPartitions(*cell, "pair")
-                   .mapInArrow(_compared(cosine), "node long, links long, other long"), "embedding-links")
+                   .mapInArrow(_compared(cosine, wide), "node long, links long, other long"), "embedding-links")
     counts = found.groupBy("node").agg((F.sum("links") - 1).alias("n_links"))
     known = staged(valid.join(classes.select(*same, "node"), same).select("vec_id", "node"), "embedding-members")
     groups = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b"))
