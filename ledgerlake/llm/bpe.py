@@ -19,6 +19,8 @@ from ledgerlake.llm.frames import staged, text_slices, texts
 from ledgerlake.llm.tokens import ID, WordEncoder, byte_letters, encoder
 
 TABLE_WORDS = 200_000
+# Rare words that a worker keeps besides the table.
+RARE_WORDS = 150_000
 MARKS = ".,!?;:"
 
 
@@ -27,7 +29,7 @@ def _encoded(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
         words = WordEncoder(path, spaced=True)
         for b in batches:
             ids = [words.word(" " + w) for w in b.column("word").to_pylist()]
-            words.words.clear()
+            words.groups.clear()
             yield pa.RecordBatch.from_arrays([b.column("word"), pa.array(ids, pa.binary())], ["word", "ids"])
     return run
 
@@ -64,7 +66,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, largest: int = TABLE_WORDS
         {" " + w: ids for w, ids in zip(table["word"].to_pylist(), table["ids"].to_pylist())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(tokenizer, spaced=True)
+        words = encoder(tokenizer, True, RARE_WORDS)
         words.table = known.value
         for part in text_slices(batches):
             ids = [words.encode(t) for t in part.column("text").to_pylist()]

@@ -9,18 +9,19 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
-KEPT_WORDS = 200_000
+KEPT_WORDS = 500_000
 
 # Letters that normalisation leaves alone but for their case, then marks that form one token group.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:]*)")
-# A space inside a run of white space: cutting there could split the run's token.
-_SPACE_IN_RUN = re.compile(r"\s (?:\s|\Z)")
+# A single space between other white space: cutting there could split the run's token.
+_SPACE_IN_RUN = re.compile(r"[^\S ] [^\S ]")
 # Separators that count as white space in Python but not in tokenizers.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 
@@ -49,11 +50,13 @@ class WordEncoder:
     they occur and kept until ``KEPT_WORDS`` have gathered.
     """
 
-    def __init__(self, path: str, spaced: bool, table: dict[str, bytes] | None = None):
+    def __init__(self, path: str, spaced: bool, kept: int = KEPT_WORDS):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.spaced = spaced
-        self.table = table or {}
+        self.kept = kept
+        self.table: dict[str, bytes] = {}
+        self.groups: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
         self.letters = dict(enumerate(byte_letters()))
 
@@ -63,10 +66,11 @@ class WordEncoder:
     def _plain(self, word: str, lead: str) -> bytes:
         """One group of letters or marks, which the model can take as it is."""
         key = lead + word
-        ids = self.table.get(key) or self.words.get(key)
+        ids = self.table.get(key) or self.groups.get(key)
         if ids is None:
             spelled = key if key.isascii() and not lead else key.encode().decode("latin-1").translate(self.letters)
-            ids = self.words[key] = np.array([t.id for t in self.model.tokenize(spelled)], ID).tobytes()
+            found = [t.id for t in self.model.tokenize(spelled)]
+            ids = self.groups[key] = struct.pack(f"<{len(found)}I", *found)
         return ids
 
     def word(self, word: str) -> bytes:
@@ -79,16 +83,18 @@ class WordEncoder:
         ids = self._plain(letters if self.spaced else letters.lower(), lead)
         return ids + self._plain(marks, "") if marks else ids
 
-    def _looked_up(self, words: list[str]) -> bytes:
+    def _looked_up(self, words: list[str], lead: str = "") -> bytes:
+        """Ids of all ``words``, each with ``lead`` before it; one encoder's spaced words always have it."""
         known = self.words
         try:
             return b"".join([known[w] for w in words])
         except KeyError:
-            if len(known) > KEPT_WORDS:
+            if len(known) + len(self.groups) > self.kept:
                 known.clear()
+                self.groups.clear()
             for w in words:
                 if w not in known:
-                    known[w] = self.word(w)
+                    known[w] = self.word(lead + w)
             return b"".join([known[w] for w in words])
 
     def encode(self, text: str) -> bytes:
@@ -96,18 +102,17 @@ class WordEncoder:
             return self.whole(text)
         if not self.spaced:
             return self._looked_up(text.split())
-        if _SPACE_IN_RUN.search(text):
-            return self._looked_up(re.findall(r"\s*\S+|\s+", text))
         first, *rest = text.split(" ")
-        head = self.whole(first) if first else b""
-        return head + self._looked_up([" " + w for w in rest])
+        if "" in rest or _SPACE_IN_RUN.search(text):
+            return b"".join([self.word(w) for w in re.findall(r"\s*\S+|\s+", text)])
+        return (self.word(first) if first else b"") + self._looked_up(rest, " ")
 
 
 _ENCODERS: dict[tuple[str, bool], WordEncoder] = {}
 
 
-def encoder(path: str, spaced: bool) -> WordEncoder:
+def encoder(path: str, spaced: bool, kept: int = KEPT_WORDS) -> WordEncoder:
     """This process's encoder for a tokenizer file, so that known words outlive a task."""
     if (path, spaced) not in _ENCODERS:
-        _ENCODERS[path, spaced] = WordEncoder(path, spaced)
+        _ENCODERS[path, spaced] = WordEncoder(path, spaced, kept)
     return _ENCODERS[path, spaced]
