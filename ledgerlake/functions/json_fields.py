@@ -15,24 +15,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal numeral held in a JSON string: optional sign, digits, optional fraction.
-DECIMAL_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Variant type names of JSON numbers.
 _NUMBER_TYPES = r"^(DECIMAL\(|BIGINT$|INT$|SMALLINT$|TINYINT$|DOUBLE$|FLOAT$)"
 _INTEGER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT)$"
 
-# Text whose first non-blank character opens a JSON object.
-_OPENS_OBJECT = r"^[ \t\r\n]*\{"
+# Text whose first non-blank character opens a JSON object, and whose last one closes it.
+_HOLDS_OBJECT = r"^[ \t\r\n]*\{(?s:.*)\}[ \t\r\n]*\z"
 
 
 def parse_body(text: Column) -> Column:
-    """Variant of a JSON text, or null when the text is null or not JSON."""
-    return F.try_parse_json(text)
+    """Variant of a JSON text, or null when the text is null or not one JSON value.
+
+    The parser stops after the first value, so the text is read as the only
+    element of an array; anything after the value then breaks the array.
+    """
+    held = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(F.try_variant_get(held, "$[1]", "variant").isNull(), F.try_variant_get(held, "$[0]", "variant"))
 
 
 def is_json_object(text: Column, body: Column) -> Column:
     """True when ``text`` parsed (``body`` not null) and is a JSON object."""
-    return body.isNotNull() & text.rlike(_OPENS_OBJECT)
+    return body.isNotNull() & text.rlike(_HOLDS_OBJECT)
 
 
 def member(body: Column, name: str) -> Column:
@@ -83,7 +88,7 @@ def object_or_string_object(v: Column) -> Column:
     Feeds sometimes carry ``"payload": "{\\"id\\": 7}"`` instead of an object.
     """
     text = F.try_variant_get(v, "$", "string")
-    held = F.try_parse_json(text)
+    held = parse_body(text)
     return (F.when(variant_type(v).startswith("OBJECT"), v)
             .when((variant_type(v) == "STRING") & is_json_object(text, held), held))
 

@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Leading or trailing characters U+0000 to U+0020 (space and control characters).
-_OUTER_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_OUTER_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # A decimal or exponent numeral: 0.5, -0.5, .25, 5., 1e-3.
-RATE_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+RATE_NUMERAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def trim_control(name: Column) -> Column:

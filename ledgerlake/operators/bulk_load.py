@@ -106,7 +106,7 @@ def import_currency_lines(lines: DataFrame) -> DataFrame:
     ok = is_rate_numeral(text)
     return (lines.where(F.col("line") != "")
             .select("line_no", line_name(F.col("line")).alias("name"),
-                    F.when(ok, text.cast("double")).alias("rate"),
+                    F.when(ok, text.try_cast("double")).alias("rate"),
                     F.when(ok, F.lit(VALID)).otherwise(F.lit(REJECTED)).alias("status")))
 
 
@@ -121,7 +121,7 @@ def add_currencies(currencies_table: DataFrame, lines: DataFrame) -> DataFrame:
     text = line_rate_text(F.col("line"))
     parsed = (lines.where(F.col("line") != "")
               .select("line_no", line_name(F.col("line")).alias("name"),
-                      F.when(is_rate_numeral(text), text.cast("float").cast("double"))
+                      F.when(is_rate_numeral(text), text.try_cast("float").cast("double"))
                       .alias("rate")))
     decided = decide_names(parsed, "line_no", F.col("rate").isNotNull(), currencies_table)
     new_id = _new_ids(decided, "line_no",

@@ -108,24 +108,6 @@ def typed_records(events: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         *[f"raw_{c}" for c in carry])
 
 
-def spread(events: DataFrame) -> DataFrame:
-    """Hash-partition raw records by ``txn_id`` when the scan is too narrow.
-
-    A large landed table yields far more splits than cores and is parsed
-    where it is read.  A table stored as a few large row groups would leave
-    most cores idle during the parse, so it is first spread by ``txn_id``,
-    the key the de-duplication shuffles on anyway (the later exchange is
-    then elided).
-    """
-    if events.isStreaming:
-        return events
-    spark = events.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if events.rdd.getNumPartitions() * 2 >= cores:
-        return events
-    return events.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "txn_id")
-
-
 def _once(typed: DataFrame) -> DataFrame:
     """One row per ``txn_id`` (copies of a record are identical rows).
 
@@ -133,9 +115,7 @@ def _once(typed: DataFrame) -> DataFrame:
     above a ``distinct`` over all columns, would be pushed down into the
     parse projections and evaluate the whole parse a second time inside the
     filter; above a de-duplication on ``txn_id`` alone it stays put and reads
-    a plain column.  When the records were spread by ``txn_id`` that
-    partitioning already satisfies this step and no second exchange is
-    planned.
+    a plain column.
     """
     return typed.dropDuplicates(["txn_id"])
 
@@ -147,7 +127,7 @@ def parse_transactions(events: DataFrame) -> DataFrame:
     fields that cannot be read are null.  ``manager_id`` is the integer as
     sent (0 stays 0).
     """
-    return (_once(typed_records(spread(events)))
+    return (_once(typed_records(events))
             .select("txn_id", "kind", "ts", "client_id", "manager_id", "amount",
                     "currency_name", "exchange_rate",
                     (F.col("client_id").isNotNull() & F.col("amount").isNotNull()
@@ -163,7 +143,7 @@ def quarantine_malformed(events: DataFrame, keep_raw: bool = False) -> DataFrame
     """
     carry = ("ts", "key", "value") if keep_raw else ()
     extra = [F.col(f"raw_{c}").alias(c) for c in carry]
-    typed = typed_records(spread(events), carry).select("txn_id", "topic", "reason", *extra)
+    typed = typed_records(events, carry).select("txn_id", "topic", "reason", *extra)
     return _once(typed).where(F.col("reason").isNotNull())
 
 
@@ -181,7 +161,7 @@ def valid_events(events: DataFrame) -> DataFrame:
     becomes null.  ``eur = amount * exchange_rate`` and ``signed_eur`` (credits
     negated) are exact decimals here; reports cast their sums to double.
     """
-    typed = _once(typed_records(spread(events))).where(F.col("reason").isNull())
+    typed = _once(typed_records(events)).where(F.col("reason").isNull())
     eur = F.col("amount") * F.col("exchange_rate")
     return (typed
             .select("txn_id", "kind", "ts", "client_id",

@@ -22,12 +22,12 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of input table ``name``.
 
-    The file source watches a directory, so the table is selected with a glob
-    filter on the folder that holds it; new files landing under that name are
-    picked up by later triggers.
+    A table is one file or a folder of part files.  The path is given as a
+    pattern that only the table's own name matches: the file source takes a
+    file only through a pattern, and reads the files of a folder through it
+    too, also those that land there later.
     """
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{table_path(tables_dir, name)[:-1]}[t]")

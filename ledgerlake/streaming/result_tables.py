@@ -9,24 +9,15 @@ each key to its newest change with a ``max_by`` aggregate (map-side partial,
 no sort) and drops keys whose newest change is a delete.  This is the table
 an upsert sink would leave behind.
 
+Changes are ordered by a number that each batch takes from the changelog, one
+above all others in it, so clocks of the machines that write play no part.
+
 Rows carry absolute values (a client's total, not an increment), which is
 what makes replays and overlapping writers safe.
-
-Compaction bounds what a read scans.  Changes live under a generation
-folder ``_gen=<n>``; ``compact`` writes the current content as the first
-batch of generation ``n + 1`` and later writes and reads use only that
-generation.  Older generations are left in place untouched (a retention
-policy outside the job may remove them); ``apply`` compacts by itself once a
-generation holds ``compact_after`` batches.  Compaction runs between batches
-of the single stream that owns the table.
 """
 
 from __future__ import annotations
 
-import os
-import re
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,17 +25,11 @@ from pyspark.sql import types as T
 BATCH = "_batch"
 SEQ = "_seq"
 DELETED = "_deleted"
-GEN = "_gen"
-_GEN_DIR = re.compile(r"^_gen=(\d+)$")
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
+def _exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 class KeyedTable:
@@ -57,21 +42,12 @@ class KeyedTable:
     """
 
     def __init__(self, path: str, schema: T.StructType, key: list[str],
-                 newer: list[str] | None = None, compact_after: int | None = 500):
+                 newer: list[str] | None = None):
         self.path = path
         self.schema = schema
         self.key = list(key)
         self.values = [f.name for f in schema.fields if f.name not in self.key]
         self.newer = list(newer or [])
-        self.compact_after = compact_after
-
-    def generation(self, spark: SparkSession) -> int:
-        gens = [int(m.group(1)) for d in _list_dirs(spark, self.path)
-                if (m := _GEN_DIR.match(d))]
-        return max(gens) if gens else 0
-
-    def _gen_path(self, gen: int) -> str:
-        return os.path.join(self.path, f"{GEN}={gen}")
 
     def _stored_schema(self) -> T.StructType:
         return T.StructType(list(self.schema.fields) + [
@@ -81,7 +57,11 @@ class KeyedTable:
     def apply(self, upserts: DataFrame | None, batch: str,
               deletes: DataFrame | None = None) -> None:
         """Write one batch of changes: ``upserts`` rows and ``deletes`` keys."""
-        seq = time.time_ns() // 1000
+        if upserts is None and deletes is None:
+            return
+        spark = (deletes if upserts is None else upserts).sparkSession
+        others = self.changes(spark).where(F.col(BATCH) != batch)
+        seq = (others.agg(F.max(SEQ)).first()[0] or 0) + 1
         parts = []
         if upserts is not None:
             parts.append(upserts.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields],
@@ -91,35 +71,18 @@ class KeyedTable:
                 *[F.col(f.name).cast(f.dataType) if f.name in self.key
                   else F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
                 F.lit(seq).alias(SEQ), F.lit(True).alias(DELETED)))
-        if not parts:
-            return
         changes = parts[0]
         for p in parts[1:]:
             changes = changes.unionByName(p)
-        spark = changes.sparkSession
-        gen = self.generation(spark)
         (changes.withColumn(BATCH, F.lit(batch))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(self._gen_path(gen)))
-        if self.compact_after and len(_list_dirs(spark, self._gen_path(gen))) > self.compact_after:
-            self.compact(spark, batch)
-
-    def compact(self, spark: SparkSession, batch: str) -> None:
-        """Start a new generation holding the current content as one batch."""
-        gen = self.generation(spark)
-        current = self.read(spark)
-        (current.select(*[F.col(f.name) for f in self.schema.fields],
-                        F.lit(time.time_ns() // 1000).alias(SEQ), F.lit(False).alias(DELETED),
-                        F.lit(f"{batch}-compacted").alias(BATCH))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH).parquet(self._gen_path(gen + 1)))
+         .partitionBy(BATCH).parquet(self.path))
 
     def changes(self, spark: SparkSession) -> DataFrame:
         """Every change ever written, with ``_seq``, ``_deleted`` and ``_batch``."""
-        gen_path = self._gen_path(self.generation(spark))
-        if not _list_dirs(spark, gen_path):
+        if not _exists(spark, self.path):
             return spark.createDataFrame([], self._stored_schema())
-        return spark.read.schema(self._stored_schema()).parquet(gen_path)
+        return spark.read.schema(self._stored_schema()).parquet(self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current content: newest change per key, deleted keys removed."""

@@ -171,3 +171,19 @@ def test_kafka_key_codec_round_trip(spark):
     assert all(r.v == r.w for r in back)
     raw = spark.createDataFrame([(bytes([0, 0, 0, 0, 0, 0, 1, 2]),)], "b binary")
     assert raw.select(long_from_bytes(raw.b).alias("k")).first().k == 258
+
+
+def test_text_after_a_value_is_rejected(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlake.functions import json_fields as J
+    from ledgerlake.functions import names as N
+
+    bodies = [('{"value": 1}', True), (' {"value": 1}\n', True), ('{"value": 1} trailing', False),
+              ('{"value": 1}{"value": 2}', False), ('{"value": 1},{"value": 2}', False), ("[1]", False)]
+    df = spark.createDataFrame(bodies, "t string, ok boolean").withColumn("b", J.parse_body(F.col("t")))
+    got = df.select("t", "ok", J.is_json_object(F.col("t"), F.col("b")).alias("got")).collect()
+    assert [r["got"] for r in got] == [r["ok"] for r in got]
+    line = spark.createDataFrame([("A \u0085", "0.5\u0085"), ("\tA ", "0.5")], "name string, rate string")
+    out = line.select(N.trim_control(F.col("name")), N.is_rate_numeral(F.col("rate"))).collect()
+    assert [tuple(r) for r in out] == [("A \u0085", False), ("A", True)]

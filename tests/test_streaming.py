@@ -159,15 +159,45 @@ def test_record_stream_equals_batch_read(spark, sf001, tmp_path):
     assert got == want
 
 
-def test_keyed_table_compaction_keeps_content(spark, tmp_path):
-    t = KeyedTable(str(tmp_path / "t"), RS._schema(("k", RS.LONG), ("v", RS.D)), ["k"],
-                   compact_after=3)
+def test_keyed_table_orders_changes_by_batch_not_by_clock(spark, tmp_path, monkeypatch):
+    import time
+
+    t = KeyedTable(str(tmp_path / "t"), RS._schema(("k", RS.LONG), ("v", RS.D)), ["k"])
     for i in range(1, 6):
+        monkeypatch.setattr(time, "time_ns", lambda i=i: -i)
         rows = spark.createDataFrame([(i % 3, float(i))], "k bigint, v double")
         dels = spark.createDataFrame([(1,)], "k bigint") if i == 5 else None
         t.apply(rows, f"w-{i:012d}", deletes=dels)
-    assert t.generation(spark) == 1
     assert sorted(tuple(r) for r in t.read(spark).collect()) == [(0, 3.0), (2, 5.0)]
-    t.compact(spark, "w-000000000006")
-    assert t.generation(spark) == 2
+    t.apply(spark.createDataFrame([(2, 5.0)], "k bigint, v double"), "w-000000000005",
+            deletes=spark.createDataFrame([(1,)], "k bigint"))
     assert sorted(tuple(r) for r in t.read(spark).collect()) == [(0, 3.0), (2, 5.0)]
+
+
+def test_streams_read_a_table_stored_as_a_folder_of_part_files(spark, sf001, tmp_path):
+    from ledgerlake.sources.files import read_table, stream_table
+
+    read_table(spark, sf001, "client_feed").repartition(3).write.parquet(str(tmp_path / "client_feed.parquet"))
+    counts = []
+    for k, folder in enumerate((sf001, str(tmp_path))):
+        out = str(tmp_path / f"out{k}")
+        q = (stream_table(spark, folder, "client_feed").writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", str(tmp_path / f"cp{k}")).trigger(availableNow=True).start())
+        q.awaitTermination()
+        counts.append(spark.read.parquet(out).count())
+    assert counts[0] == counts[1] == read_table(spark, sf001, "client_feed").count() > 0
+
+
+def test_replayed_batch_keeps_the_arrival_state(spark, sf001, tmp_path):
+    from ledgerlake.sources.files import read_table
+    from ledgerlake.streaming.ingest import arrival_state, ingest_batch
+
+    ledger, bad = str(tmp_path / "ledger"), str(tmp_path / "quarantine")
+    rows = read_table(spark, sf001, "ledger_events")
+    seen = []
+    for stream in ("a", "a", "b"):
+        ingest_batch(rows, 0, ledger, bad, stream)
+        state = arrival_state(ledger).changes(spark).where("_batch = 'a-000000000000'").first()
+        seen.append((state["max_ts"], state["late_credits"]))
+    assert seen[0] == seen[1] == seen[2] and seen[0][0] is not None and seen[0][1] > 0
+    assert arrival_state(ledger).changes(spark).agg({"max_ts": "min"}).first()[0] == seen[0][0]
