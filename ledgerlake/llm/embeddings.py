@@ -23,11 +23,13 @@ from ledgerlake.llm.components import connected_components, spanning_links
 from ledgerlake.llm.frames import staged
 
 COSINE = 0.98
-# Vectors that the centres are fitted on, vectors a cell should have, and most cells.
+# Vectors that the centres are fitted on, vectors a cell should have, and fewest and most cells.
 FITTED = 10_000
 CELL = 20_000
-MOST_CELLS = 1_024
-BLOCK = 2_048
+LEAST_CELLS, MOST_CELLS = 2, 1_024
+BLOCK = 4_096
+# Pairs computed again at once.
+UNSURE = 65_536
 
 _HOME, _MEMBER = 0, 1
 
@@ -44,7 +46,7 @@ def _centres(classes: DataFrame, cells: int) -> np.ndarray:
                     .select("size", array_to_vector(F.col("embedding").cast("array<double>")).alias("features")),
                     "embedding-sample")
     most = sample.groupBy("size").count().orderBy(F.desc("count"), "size").first()
-    if cells < 2 or most is None:
+    if most is None:
         return np.empty((0, 0))
     model = KMeans(k=cells, distanceMeasure="cosine", initMode="random", maxIter=10, seed=1).fit(
         sample.filter(F.col("size") == most["size"]))
@@ -79,6 +81,23 @@ def _assigned(centres: np.ndarray, cosine: float, wide: bool) -> Callable[[Itera
     return run
 
 
+def _alike(home: np.ndarray, other: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of ``home`` and ``other``, both of unit vectors, whose cosine is at least ``cosine``.
+
+    Single precision settles all pairs but those within its rounding error of the
+    limit, which are computed again in double precision.
+    """
+    error = (home.shape[1] + 8) * float(np.finfo(np.float32).eps)
+    near = home.astype(np.float32) @ other.astype(np.float32).T
+    x, y = np.divmod(np.flatnonzero(near >= cosine - error), len(other))
+    unsure = np.flatnonzero(near[x, y] <= cosine + error)
+    keep = np.ones(len(x), bool)
+    for low in range(0, len(unsure), UNSURE):
+        at = unsure[low:low + UNSURE]
+        keep[at] = np.einsum("ij,ij->i", home[x[at]], other[y[at]]) >= cosine
+    return x[keep], y[keep]
+
+
 def _compared(cosine: float, wide: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Links of the home rows of each block pair; rows come grouped by it."""
@@ -91,12 +110,14 @@ def _compared(cosine: float, wide: bool) -> Callable[[Iterator[pa.RecordBatch]],
             other = [r for r in members if r[4] == _MEMBER]
             if not home or not other:
                 continue
-            alike = _unit([np.frombuffer(r[7], kind) for r in home]) @ _unit([np.frombuffer(r[7], kind) for r in other]).T >= cosine
-            copies = alike @ np.array([r[6] for r in other], np.float64)
-            nodes, at = np.unique([r[5] for r in [*home, *other]], return_inverse=True)
+            x, y = _alike(*(_unit([np.frombuffer(r[7], kind) for r in side]) for side in (home, other)), cosine)
+            copies = np.bincount(x, np.array([r[6] for r in other], np.float64)[y], len(home))
+            left, right = np.array([r[5] for r in home])[x], np.array([r[5] for r in other])[y]
+            apart = left != right
+            nodes, at = np.unique([left[apart], right[apart]], return_inverse=True)
+            at = at.reshape(2, -1)
             square = np.zeros((len(nodes), len(nodes)), bool)
-            x, y = np.nonzero(alike)
-            square[at[x], at[len(home) + y]] = square[at[len(home) + y], at[x]] = True
+            square[at[0], at[1]] = square[at[1], at[0]] = True
             joined = spanning_links(square)
             found = np.flatnonzero(copies)
             yield pa.RecordBatch.from_arrays(
@@ -125,7 +146,7 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     same = ["label", "embedding"]
     classes = staged(valid.groupBy(*same).agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
                      .withColumn("size", F.size("embedding")), "embedding-classes")
-    wanted = min(MOST_CELLS, math.ceil(classes.count() / CELL))
+    wanted = min(MOST_CELLS, max(LEAST_CELLS, math.ceil(classes.count() / CELL)))
     wide = dict(classes.dtypes)["embedding"] != "array<float>"
     placed = staged(classes.mapInArrow(
         _assigned(_centres(classes, wanted), cosine, wide),
