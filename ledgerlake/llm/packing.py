@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.frames import staged, text_slices, texts
-from ledgerlake.llm.tokens import ID, encoder
+from ledgerlake.llm.tokens import ID, RankEncoder, WordEncoder, encoder, rank_encoder
 
 SEQUENCE_TOKENS = 4096
 # Pieces of one length are ranked in so many lanes, so that no length is one task's work.
@@ -105,14 +105,14 @@ def plan(counts: dict[int, int], size: int = SEQUENCE_TOKENS) -> list[Run]:
     return runs
 
 
-def _pieces(path: str, spaced: bool, end: int, size: int, payload: Callable[[bytes], object], kind: pa.DataType,
+def _pieces(words: Callable[[], WordEncoder | RankEncoder], end: int, size: int, payload: Callable[[bytes], object], kind: pa.DataType,
             ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, closing = encoder(path, spaced), np.array([end], ID).tobytes()
+        encode, closing = words().encode, np.array([end], ID).tobytes()
         for part in text_slices(batches):
             rows = []
             for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist()):
-                ids = words.encode(text) + closing
+                ids = encode(text) + closing
                 for k, at in enumerate(range(0, len(ids), 4 * size)):
                     piece = ids[at:at + 4 * size]
                     rows.append((doc, k, at // 4, len(piece) // 4, payload(piece)))
@@ -169,7 +169,7 @@ def packed_pieces(docs: DataFrame, tokenizer: str, spaced: bool, end: int,
     ``size`` are cut.  A missing text is empty and packs as ``end`` alone; repeated
     rows are packed each on its own.
     """
-    pieces = texts(docs).mapInArrow(_pieces(tokenizer, spaced, end, size, zlib.crc32, pa.int64()),
+    pieces = texts(docs).mapInArrow(_pieces(lambda: encoder(tokenizer, spaced), end, size, zlib.crc32, pa.int64()),
                                     f"{PIECE}, content long")
     return place(staged(pieces, "packing-pieces"), size).withColumnRenamed("content", "ids_crc32")
 
@@ -203,10 +203,12 @@ def _rows(size: int, end: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
     return run
 
 
-def packed_matrix(docs: DataFrame, tokenizer: str, spaced: bool, end: int,
-                  size: int = SEQUENCE_TOKENS) -> DataFrame:
+def packed_matrix(docs: DataFrame, ranks: str, end: int, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """Training rows: one packed sequence of ``size`` ids each, as fixed-width binary.
 
+    ``ranks`` is a file of byte-level BPE ranks, ``end`` an id outside it that closes
+    each document; a text that spells out a special token holds ordinary text.
+
     ``ids`` and ``positions`` are rows of a matrix of little-endian unsigned 16-bit
     numbers (the vocabulary must have fewer than 65,536 ids).  ``cumulative_lengths``
     starts with 0 and has the end of each piece; positions start again from 0 at each
@@ -217,7 +219,7 @@ def packed_matrix(docs: DataFrame, tokenizer: str, spaced: bool, end: int,
     def narrow(piece: bytes) -> bytes:
         return np.frombuffer(piece, ID).astype("<u2").tobytes()
 
-    pieces = texts(docs).mapInArrow(_pieces(tokenizer, spaced, end, size, narrow, pa.binary()),
+    pieces = texts(docs).mapInArrow(_pieces(lambda: rank_encoder(ranks), end, size, narrow, pa.binary()),
                                     f"{PIECE}, content binary")
     return (place(staged(pieces, "packing-ids"), size)
             .repartition("sequence_id").sortWithinPartitions("sequence_id", "offset")

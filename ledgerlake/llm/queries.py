@@ -70,7 +70,7 @@ def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_token_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents as packed rows of token ids with segment lengths and positions."""
-    return packed_matrix(table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.json"), True, 50256)
+    return packed_matrix(table(spark, tables_dir, "documents"), tokenizer_path("byte_bpe_50k.tiktoken"), 50256)
 
 
 def document_packing(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,16 +7,22 @@ white space and, where the tokenizer keeps white space, the space before it.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import struct
 from functools import cache
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 ID = np.dtype("<u4")
 KEPT_WORDS = 500_000
+# The split pattern of the rank files' vocabularies.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"
+# White space too long for the pattern's look-ahead.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 
 # Letters that normalisation leaves alone but for their case, then marks that form one token group.
 _PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,!?;:]*)")
@@ -108,6 +114,36 @@ class WordEncoder:
         return (self.word(first) if first else b"") + self._looked_up(rest, " ")
 
 
+class RankEncoder:
+    """Encodes texts with a file of byte-level BPE ranks; all of a text counts as ordinary text.
+
+    Nothing that a text spells out becomes a special token, so ids outside the file
+    are free to mark ends.  Ids come as little-endian unsigned 32-bit bytes.
+    """
+
+    def __init__(self, path: str):
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def _ids(self, text: str) -> bytes:
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype(ID, copy=False).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        try:
+            return self._ids(text)
+        except ValueError:
+            # A run of white space is a token group of its own, without its last sign where text follows.
+            cuts = [at for m in _LONG_SPACE.finditer(text) for at in (m.start(), m.end() - (m.end() < len(text)))]
+            return b"".join(self._ids(text[i:j]) for i, j in zip([0, *cuts], [*cuts, len(text)]))
+
+
+@cache
+def rank_encoder(path: str) -> RankEncoder:
+    """This process's encoder for a file of ranks."""
+    return RankEncoder(path)
+
+
 _ENCODERS: dict[tuple[str, bool], WordEncoder] = {}
 
 
