@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 ID = np.dtype("<u4")
 KEPT_WORDS = 500_000
 # The split pattern of the rank files' vocabularies.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"
+SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 # White space too long for the pattern's look-ahead.
 _LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{1000,}")
 
@@ -127,7 +127,7 @@ class RankEncoder:
         self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def _ids(self, text: str) -> bytes:
-        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype(ID, copy=False).tobytes()
+        return np.array(self.encoding.encode_ordinary(text), ID).tobytes()
 
     def encode(self, text: str) -> bytes:
         try:
