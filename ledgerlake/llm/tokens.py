@@ -126,16 +126,11 @@ class RankEncoder:
             ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
         self.encoding = tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), ID).tobytes()
-
     def encode(self, text: str) -> bytes:
-        try:
-            return self._ids(text)
-        except ValueError:
-            # A run of white space is a token group of its own, without its last sign where text follows.
-            cuts = [at for m in _LONG_SPACE.finditer(text) for at in (m.start(), m.end() - (m.end() < len(text)))]
-            return b"".join(self._ids(text[i:j]) for i, j in zip([0, *cuts], [*cuts, len(text)]))
+        # A run of white space is a token group of its own, without its last sign where text follows.
+        cuts = [at for m in _LONG_SPACE.finditer(text) for at in (m.start(), m.end() - (m.end() < len(text)))]
+        parts = [text[i:j] for i, j in zip([0, *cuts], [*cuts, len(text)])] if cuts else [text]
+        return b"".join(np.array(self.encoding.encode_ordinary(p), ID).tobytes() for p in parts)
 
 
 @cache
