@@ -9,7 +9,7 @@ per task, not a hot partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.ledger import CREDIT, PAYMENT, credits, payments
@@ -170,3 +170,40 @@ def stale_bills(bills: DataFrame, days: int = BILL_WINDOW_DAYS) -> DataFrame:
     return bills.select("client_id", "window_start",
                         _double("total_credits_lastmonth", "total_credits_lastmonth"),
                         behind.alias("windows_behind"))
+
+
+# --- age of debt ------------------------------------------------------------
+
+def debt_aging(valid: DataFrame, newest: Column) -> DataFrame:
+    """How old each client's debt is at ``newest``, when payments settle the oldest credits first.
+
+    What is still owed then lies in the newest credits.  So the debt younger than
+    some age is the smaller of the debt and the credits younger than that age, and
+    three sums per client tell all parts; no client's credits need to be sorted.
+    Debt that no credit covers (after negative payments) counts as ``older``.
+    """
+    granted = F.when((F.col("kind") == CREDIT) & (F.col("eur") > 0), F.col("eur"))
+
+    def within(days: int) -> Column:
+        young = F.col("ts") >= newest - F.expr(f"INTERVAL {days} DAYS")
+        return F.coalesce(F.sum(F.when(young, granted)), F.lit(0))
+
+    sums = (valid.groupBy("client_id")
+            .agg((-F.sum("signed_eur")).alias("debt"), within(30).alias("in_30"), within(60).alias("in_60"))
+            .where(F.col("debt") > 0))
+    in_30, in_60 = F.least("debt", "in_30"), F.least("debt", "in_60")
+    return sums.select("client_id", *[c.cast("double").alias(n) for n, c in (
+        ("debt", F.col("debt")), ("up_to_30", in_30), ("up_to_60", in_60 - in_30), ("older", F.col("debt") - in_60))])
+
+
+# --- handovers --------------------------------------------------------------
+
+def manager_handover_dates(valid: DataFrame) -> DataFrame:
+    """The first event under each manager, for clients whose events name several managers."""
+    first = (valid.where(F.col("manager_id").isNotNull()).groupBy("client_id", "manager_id")
+             .agg(F.min(F.struct("ts", "txn_id")).alias("first")))
+    # One row per client and manager by now, so no client is a large window.
+    managers = F.count(F.lit(1)).over(Window.partitionBy("client_id"))
+    return (first.withColumn("managers", managers).where(F.col("managers") > 1)
+            .select("client_id", "manager_id", F.col("first.ts").alias("first_ts"),
+                    F.col("first.txn_id").alias("first_txn_id")))

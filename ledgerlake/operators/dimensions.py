@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import envelope as E
 from ledgerlake.functions import json_fields as J
+from ledgerlake.functions.names import trim_control
 
 EURO_ID = 0
 EURO_NAME = "euro"
@@ -181,3 +182,33 @@ def client_renames(feed: DataFrame) -> DataFrame:
                  F.max_by("name", order).alias("last_name"),
                  F.sum("changed").cast("bigint").alias("changes"))
             .where(F.col("changes") > 0))
+
+
+def client_history(feed: DataFrame) -> DataFrame:
+    """Every version of each client with the time from and to which it was valid.
+
+    A version is a run of successive feed rows with the same name and manager; the
+    current one has no ``valid_to``.  A client has one row per poll, so its window
+    is bounded by the number of polls.
+    """
+    by_client = Window.partitionBy("client_id").orderBy("poll_ts", "feed_offset")
+    state = F.struct("name", "manager_id")
+    before = F.lag(state).over(by_client)
+    starts = (client_snapshots(feed).withColumn("starts", before.isNull() | ~before.eqNullSafe(state))
+              .where("starts"))
+    return starts.select("feed_offset", "client_id", "name", "manager_id", F.col("poll_ts").alias("valid_from"),
+                         F.lead("poll_ts").over(by_client).alias("valid_to"))
+
+
+def merge_duplicate_clients(clients: DataFrame, balances: DataFrame) -> DataFrame:
+    """Clients whose names differ only in case and white space as one, with their joint balance.
+
+    Null and blank names match nothing.  ``balances`` holds exact ``current_balance``.
+    """
+    typed = F.lower(trim_control(F.regexp_replace("name", r"[\x00-\x20]+", " ")))
+    name = F.when(typed != "", typed)
+    alone = F.when(name.isNull(), F.col("client_id"))
+    return (clients.join(balances, "client_id", "left").groupBy(name.alias("name"), alone.alias("alone"))
+            .agg(F.min("client_id").alias("client_id"), F.count(F.lit(1)).alias("merged_ids"),
+                 F.coalesce(F.sum("current_balance").cast("double"), F.lit(0.0)).alias("current_balance"))
+            .select("client_id", "merged_ids", "current_balance"))

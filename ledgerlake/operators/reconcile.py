@@ -7,13 +7,13 @@ per-manager figures travel through one full outer join on ``(metric, key)``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import aggregates as A
+from ledgerlake.operators import ranking as R
 
-OK = "ok"
-MISMATCH = "mismatch"
+DIFFERS = "differs"
 MISSING = "missing"
 UNEXPECTED = "unexpected"
 
@@ -31,37 +31,48 @@ def expected_metrics(valid: DataFrame) -> DataFrame:
             .unionByName(_long(totals.where(F.col("total_payments").isNotNull()),
                                "client_payments", "client_id", "total_payments"))
             .unionByName(_long(totals, "client_balance", "client_id", "current_balance"))
-            .unionByName(_long(A.revenue_per_manager(valid), "manager_revenue", "manager_id",
+            .unionByName(_long(R.top_manager(A.revenue_exact(valid)), "best_revenue", "manager_id",
                                "revenue")))
 
 
 def stored_metrics(totals: DataFrame, balances: DataFrame, credits: DataFrame,
-                   payments: DataFrame, revenues: DataFrame | None = None) -> DataFrame:
-    out = (_long(totals, "total", "aggregate", "value")
+                   payments: DataFrame, best_revenue: DataFrame) -> DataFrame:
+    return (_long(totals, "total", "aggregate", "value")
            .unionByName(_long(credits, "client_credits", "client_id", "total_credits"))
            .unionByName(_long(payments, "client_payments", "client_id", "total_payments"))
-           .unionByName(_long(balances, "client_balance", "client_id", "current_balance")))
-    if revenues is not None:
-        out = out.unionByName(_long(revenues, "manager_revenue", "manager_id", "revenue"))
-    return out
+           .unionByName(_long(balances, "client_balance", "client_id", "current_balance"))
+            .unionByName(_long(best_revenue, "best_revenue", "manager_id", "revenue")))
+
+
+def _status(limit: Column) -> Column:
+    """How ``expected`` and ``actual`` disagree; null where they agree."""
+    return (F.when(F.col("actual").isNull(), F.lit(MISSING))
+            .when(F.col("expected").isNull(), F.lit(UNEXPECTED))
+            .when(F.abs(F.col("expected") - F.col("actual")) > limit, F.lit(DIFFERS)))
 
 
 def reconcile(expected: DataFrame, stored: DataFrame, tolerance: float = 1e-6) -> DataFrame:
-    """``metric, key, expected, actual, status`` for every metric on either side.
+    """``metric, key, expected, actual, status`` for every figure that disagrees.
 
-    Metrics only computed (not stored) are compared only when ``stored`` has
-    that metric at all; a stored side that never carries a metric (say
-    manager revenue) does not flag every manager as missing.
+    ``tolerance`` is relative for figures above 1.  A figure that only one side has
+    is ``missing`` or ``unexpected``; an empty stored table so gives all of its
+    figures as missing.
     """
-    e = expected.withColumnRenamed("value", "expected")
-    s = stored.withColumnRenamed("value", "actual")
-    carried = s.select("metric").distinct()
-    e = e.join(carried, "metric", "left_semi")
-    j = e.join(s, ["metric", "key"], "full_outer")
-    diff = F.abs(F.col("expected") - F.col("actual"))
+    both = (expected.withColumnRenamed("value", "expected")
+            .join(stored.withColumnRenamed("value", "actual"), ["metric", "key"], "full_outer"))
     limit = F.lit(tolerance) * F.greatest(F.lit(1.0), F.abs(F.col("expected")))
-    status = (F.when(F.col("actual").isNull() & F.col("expected").isNotNull(), F.lit(MISSING))
-              .when(F.col("expected").isNull() & F.col("actual").isNotNull(), F.lit(UNEXPECTED))
-              .when(diff > limit, F.lit(MISMATCH))
-              .otherwise(F.lit(OK)))
-    return j.select("metric", "key", "expected", "actual", status.alias("status"))
+    return (both.select("metric", "key", "expected", "actual", _status(limit).alias("status"))
+            .where(F.col("status").isNotNull()))
+
+
+def reconcile_manager_revenue(revenue: DataFrame, stored: DataFrame, euros: float = 0.01) -> DataFrame:
+    """Managers whose stored revenue is not that of the ledger, by more than ``euros``.
+
+    Both sides have ``manager_id`` and an exact ``revenue``.
+    """
+    both = (revenue.withColumnRenamed("revenue", "expected")
+            .join(stored.withColumnRenamed("revenue", "actual"), "manager_id", "full_outer"))
+    limit = F.lit(str(euros)).cast("decimal(10,6)")
+    return (both.withColumn("status", _status(limit)).where(F.col("status").isNotNull())
+            .select("manager_id", F.col("expected").cast("double").alias("expected"),
+                    F.col("actual").cast("double").alias("actual"), "status"))

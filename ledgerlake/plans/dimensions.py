@@ -14,6 +14,11 @@ def list_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.list_clients(Tables(spark, tables_dir).clients())
 
 
+def client_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The name and manager of every client at any time, from the polled feed."""
+    return D.client_history(Tables(spark, tables_dir).client_feed())
+
+
 def list_managers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.list_managers(Tables(spark, tables_dir).managers())
 
@@ -296,3 +301,14 @@ SELECT v.line_no, v.name,
   END AS currency_id
 FROM v LEFT JOIN first USING (line_no)
 """
+
+CLIENT_HISTORY_SQL = f"""
+WITH s AS (
+  SELECT *, lag(feed_offset) OVER w IS NULL OR lag(name) OVER w IS DISTINCT FROM name
+         OR lag(manager_id) OVER w IS DISTINCT FROM manager_id AS starts
+  FROM ({CLIENT_SNAPSHOTS_SQL}) WINDOW w AS (PARTITION BY client_id ORDER BY poll_ts, feed_offset)
+)
+SELECT feed_offset, client_id, name, manager_id, poll_ts AS valid_from,
+       lead(poll_ts) OVER (PARTITION BY client_id ORDER BY poll_ts, feed_offset) AS valid_to
+FROM s WHERE starts
+"""

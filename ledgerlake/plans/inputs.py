@@ -31,6 +31,10 @@ class Tables:
     def events(self) -> DataFrame:
         return self.read("ledger_events")
 
+    def all_events(self) -> DataFrame:
+        """The records of all years."""
+        return self.events().unionByName(self.read("recent_events"))
+
     def valid(self) -> DataFrame:
         return L.valid_events(self.events())
 

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.operators import aggregates as A
 from ledgerlake.operators import dimensions as D
@@ -63,6 +64,23 @@ def stale_bills(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.stale_bills(bills)
 
 
+def debt_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each debtor's debt by age, counted back from the newest event of the ledger."""
+    valid = Tables(spark, tables_dir).valid_once()
+    return A.debt_aging(valid, valid.select(F.max("ts")).scalar())
+
+
+def manager_handover_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each client's events first named each of its managers, over all years."""
+    return A.manager_handover_dates(L.valid_events(Tables(spark, tables_dir).all_events()))
+
+
+def merge_duplicate_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What clients that are stored under several spellings owe over all their ids."""
+    t = Tables(spark, tables_dir)
+    return D.merge_duplicate_clients(t.clients(), A.balances_exact(t.valid()))
+
+
 def clients_in_debt(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.clients_in_debt(A.balances_exact(Tables(spark, tables_dir).valid()))
 
@@ -487,3 +505,39 @@ FROM valid_events v JOIN persons p ON p.id = v.client_id
 WHERE v.manager_id IS DISTINCT FROM p.manager_id
 GROUP BY ALL
 """)
+
+DEBT_AGING_SQL = with_valid("""
+WITH aged AS (
+  SELECT client_id, eur, (SELECT max(ts) FROM valid_events) - ts AS age,
+         sum(eur) OVER (PARTITION BY client_id ORDER BY ts DESC, txn_id DESC) AS covered
+  FROM valid_events WHERE kind = 'credit' AND eur > 0
+), debts AS (
+  SELECT client_id, -sum(signed_eur) AS debt FROM valid_events GROUP BY client_id HAVING sum(signed_eur) < 0
+), parts AS (
+  SELECT client_id, age, greatest(0, least(eur, debt - (covered - eur))) AS part FROM aged JOIN debts USING (client_id)
+), young AS (
+  SELECT client_id, coalesce(sum(part) FILTER (WHERE age <= INTERVAL 30 DAYS), 0) AS a,
+         coalesce(sum(part) FILTER (WHERE age > INTERVAL 30 DAYS AND age <= INTERVAL 60 DAYS), 0) AS b
+  FROM parts GROUP BY client_id
+)
+SELECT client_id, debt::DOUBLE AS debt, coalesce(a, 0)::DOUBLE AS up_to_30, coalesce(b, 0)::DOUBLE AS up_to_60,
+       (debt - coalesce(a, 0) - coalesce(b, 0))::DOUBLE AS older
+FROM debts LEFT JOIN young USING (client_id)
+""")
+
+MANAGER_HANDOVER_DATES_SQL = with_valid("""
+SELECT client_id, manager_id, min(ts) AS first_ts, arg_min(txn_id, (ts, txn_id)) AS first_txn_id
+FROM valid_events v
+WHERE manager_id IS NOT NULL AND (SELECT count(DISTINCT manager_id) FROM valid_events o WHERE o.client_id = v.client_id) > 1
+GROUP BY client_id, manager_id
+""").replace("FROM ledger_events", "FROM (FROM ledger_events UNION ALL FROM recent_events)")
+
+MERGE_DUPLICATE_CLIENTS_SQL = with_valid(r"""
+WITH named AS (
+  SELECT id, NULLIF(lower(trim(regexp_replace(name, '[\x00-\x20]+', ' ', 'g'))), '') AS name FROM persons
+), grouped AS (
+  SELECT id, CASE WHEN name IS NULL THEN id ELSE min(id) OVER (PARTITION BY name) END AS client_id FROM named
+)
+SELECT g.client_id, count(DISTINCT g.id) AS merged_ids, coalesce(sum(v.signed_eur), 0)::DOUBLE AS current_balance
+FROM grouped g LEFT JOIN valid_events v ON v.client_id = g.id GROUP BY g.client_id
+""")

@@ -26,6 +26,7 @@ from ledgerlake.plans.inputs import Tables
 from ledgerlake.plans.records import with_valid
 from ledgerlake.session import run_dir
 from ledgerlake.sources.files import stream_table
+from ledgerlake.sources.kafka import frame_identity, frame_records
 from ledgerlake.streaming import feeds as FS
 from ledgerlake.streaming import results as RS
 from ledgerlake.streaming.bills import BillStream
@@ -106,6 +107,17 @@ def ingest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ledger_view(Pipeline(spark, tables_dir, job="ingest").ingest().ledger())
 
 
+def ingest_frames(spark: SparkSession, frames: DataFrame, partitions: int, root: str | None = None) -> DataFrame:
+    """Ingest a stream of broker frames; return the ledger with each row's topic, partition and offset.
+
+    With the ``root`` of an earlier run, it goes on from that run's checkpoint.
+    """
+    ledger_path, quarantine_path, checkpoint = ledger_paths(root or run_dir(spark, "broker-frames"))
+    start_ingest(frame_records(frames, partitions), ledger_path, quarantine_path, checkpoint).awaitTermination()
+    rows = _ledger_view(read_partitioned(spark, ledger_path, LEDGER_SCHEMA))
+    return rows.select(*frame_identity(F.col("txn_id"), partitions), *rows.columns[1:])
+
+
 def client_totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = Pipeline(spark, tables_dir, job="client-totals").ingest()
     p.run(RS.start_client_totals, "client-totals")
@@ -222,7 +234,7 @@ def refresh_result_tables(spark: SparkSession, tables_dir: str,
     the same contents.  Returns ``table, rows`` as read back from the tables.
     """
     t = Tables(spark, tables_dir)
-    valid = t.valid()
+    valid = t.valid_once()
     root = root or run_dir(spark, "refresh")
     balances = A.balances_exact(valid)
     snaps = D.client_snapshots(t.client_feed()).groupBy("client_id").agg(
@@ -255,15 +267,17 @@ def refresh_result_tables(spark: SparkSession, tables_dir: str,
 
 
 def reconcile_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Check the stream-maintained result tables against a batch recomputation."""
+    """Figures of the streams' result tables that a batch recomputation does not confirm."""
     p = Pipeline(spark, tables_dir, job="reconcile").ingest()
     p.run(RS.start_client_totals, "client-totals")
     p.run(RS.start_total_results, "total-results")
+    p.run(RS.start_best_revenue, "best-revenue")
     stored = C.stored_metrics(p.tables["totalresults"].read(spark),
                               p.tables["balanceperclient"].read(spark),
                               p.tables["creditsperclient"].read(spark),
-                              p.tables["paymentsperclient"].read(spark))
-    expected = C.expected_metrics(Tables(spark, tables_dir).valid())
+                              p.tables["paymentsperclient"].read(spark),
+                              p.tables["bestrevenue"].read(spark))
+    expected = C.expected_metrics(Tables(spark, tables_dir).valid_once())
     return C.reconcile(expected, stored, tolerance=1e-6)
 
 

@@ -63,6 +63,7 @@ CURRENCY_LINES = T.StructType([
 
 TABLES = {
     "ledger_events": LEDGER_EVENTS,
+    "recent_events": LEDGER_EVENTS,
     "persons": PERSONS,
     "managers": MANAGERS,
     "currencies": CURRENCIES,

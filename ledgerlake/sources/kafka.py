@@ -3,8 +3,8 @@
 The Kafka connector is not part of every Spark installation; these
 functions only build the reader and writer and need it on the classpath when
 they run.  Record keys are 8-byte big-endian signed longs (the client id);
-values are UTF-8 JSON text.  The offset serves as ``txn_id``: the record
-topics have one partition, so offsets give the arrival order.
+values are UTF-8 JSON text.  Offsets count from 0 in every partition of every
+topic, so ``txn_id`` is made of topic, partition and offset together.
 """
 
 from __future__ import annotations
@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.ledger import topic_to_kind
-
 RECORD_TOPICS = ("Credits", "Payments")
 _TWO_TO_64 = "18446744073709551616"
 
@@ -32,22 +30,38 @@ def long_to_bytes(v: Column) -> Column:
     return F.unhex(F.lpad(F.hex(v), 16, "0"))
 
 
-def kafka_records(spark: SparkSession, bootstrap_servers: str,
-                  topics: tuple[str, ...] = RECORD_TOPICS, starting_offsets: str = "earliest",
-                  stream: bool = True, options: dict | None = None) -> DataFrame:
-    """The credit and payment topics as the raw frame ``txn_id, kind, ts, key, value``.
+def frame_records(frames: DataFrame, partitions: int) -> DataFrame:
+    """Broker frames as the raw records ``txn_id, topic, ts, key, value`` that the ingestion reads.
 
-    The record time is the Kafka timestamp; ``kind`` comes from the topic.
+    ``txn_id`` numbers the frames of both topics without gaps or clashes and grows
+    with the offset.  ``partitions`` is the number that each topic has, or more; it
+    must stay the same for one ledger.  A frame of a higher partition fails the job.
     """
+    partition = F.when(F.col("partition") < partitions, F.col("partition")).otherwise(
+        F.raise_error(F.lit(f"a topic has more than {partitions} partitions")).cast("int"))
+    topic = F.when(F.col("topic") == RECORD_TOPICS[0], 0).otherwise(1)
+    return frames.select(((F.col("offset") * partitions + partition) * 2 + topic).alias("txn_id"), "topic",
+                         F.col("timestamp").alias("ts"), long_from_bytes(F.col("key")).alias("key"),
+                         F.col("value").cast("string").alias("value"))
+
+
+def frame_identity(txn_id: Column, partitions: int) -> list[Column]:
+    """``topic``, ``partition`` and ``offset`` that ``frame_records`` made ``txn_id`` of."""
+    number = F.shiftright(txn_id, 1)
+    return [F.when(txn_id % 2 == 0, RECORD_TOPICS[0]).otherwise(RECORD_TOPICS[1]).alias("topic"),
+            (number % partitions).cast("int").alias("partition"),
+            ((number - number % partitions) / partitions).cast("long").alias("offset")]
+
+
+def kafka_frames(spark: SparkSession, bootstrap_servers: str, topics: tuple[str, ...] = RECORD_TOPICS,
+                 starting_offsets: str = "earliest", stream: bool = True, options: dict | None = None) -> DataFrame:
+    """The credit and payment topics as the broker's frames, for ``frame_records``."""
     reader = spark.readStream if stream else spark.read
     reader = (reader.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", ",".join(topics)).option("startingOffsets", starting_offsets))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    raw = reader.load()
-    return raw.select(F.col("offset").alias("txn_id"), topic_to_kind(F.col("topic")).alias("kind"),
-                      F.col("timestamp").alias("ts"), long_from_bytes(F.col("key")).alias("key"),
-                      F.col("value").cast("string").alias("value"))
+    return reader.load()
 
 
 def publish_keyed(records: DataFrame, bootstrap_servers: str, topic: str,

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 INPUT_TABLES = ("ledger_events", "persons", "managers", "currencies", "client_feed",
-                "currency_feed", "manager_requests", "client_requests", "currency_lines")
+                "currency_feed", "recent_events", "manager_requests", "client_requests", "currency_lines")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

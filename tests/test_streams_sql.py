@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from ledgerlake.operators.reconcile import reconcile
 from ledgerlake.plans import dimensions as PD
 from ledgerlake.plans import records as PR
 from ledgerlake.plans import reports as P
@@ -49,9 +50,15 @@ def test_export_envelope_decodes_to_balances(spark, sf001):
 
 
 def test_reconcile_finds_everything_consistent(spark, sf001):
-    out = RJ.reconcile_results(spark, sf001)
-    statuses = {r.status for r in out.select("status").distinct().collect()}
-    assert statuses == {"ok"}
+    assert RJ.reconcile_results(spark, sf001).count() == 0
+
+
+def test_reconcile_reports_changed_missing_and_extra_figures(spark):
+    figures = "metric string, key string, value double"
+    ledger = spark.createDataFrame([("a", "1", 5.0), ("a", "2", 6.0), ("a", "3", 7.0), ("b", "1", 1.0)], figures)
+    stored = spark.createDataFrame([("a", "1", 5.0), ("a", "2", 6.5), ("a", "4", 8.0)], figures)
+    assert sorted(map(tuple, reconcile(ledger, stored).select("metric", "key", "status").collect())) == [
+        ("a", "2", "differs"), ("a", "3", "missing"), ("a", "4", "unexpected"), ("b", "1", "missing")]
 
 
 def test_refresh_writes_eight_tables(spark, sf001):
