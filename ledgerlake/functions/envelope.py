@@ -60,6 +60,12 @@ def schema_literal(df: DataFrame, name: str = RESULT_RECORD_NAME) -> str:
                       separators=(",", ":"))
 
 
+def envelope_value(df: DataFrame, name: str = RESULT_RECORD_NAME) -> Column:
+    """The envelope record of each row of ``df``, whose fields must not be null."""
+    payload = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
+    return F.concat(F.lit('{"schema":' + schema_literal(df, name) + ',"payload":'), payload, F.lit("}"))
+
+
 def encode_envelope(df: DataFrame, key: str, name: str = RESULT_RECORD_NAME,
                     on_null: str = "drop") -> DataFrame:
     """Rows of ``df`` as ``(key, value)`` envelope records.
@@ -68,9 +74,7 @@ def encode_envelope(df: DataFrame, key: str, name: str = RESULT_RECORD_NAME,
     with the field left out: it is dropped (``on_null='drop'``) or raises an
     error when the frame is evaluated (``on_null='fail'``).
     """
-    schema_text = schema_literal(df, name)
-    payload = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
-    value = F.concat(F.lit('{"schema":' + schema_text + ',"payload":'), payload, F.lit("}"))
+    value = envelope_value(df, name)
     complete = F.lit(True)
     for c in df.columns:
         complete = complete & F.col(c).isNotNull()

@@ -34,7 +34,7 @@ def _days(n: int):
     return F.expr(f"INTERVAL {int(n)} DAYS")
 
 
-def _bucket(ts_col, width_days: int):
+def time_bucket(ts_col, width_days: int):
     return F.floor(F.unix_micros(ts_col) / F.lit(width_days * DAY_MICROS)).cast("bigint")
 
 
@@ -104,9 +104,9 @@ def client_payment_interval_join(snapshots: DataFrame, pays: DataFrame,
     presence_days = max(1, min(presence_days, days))
     d = _days(days)
     snap_b = snapshots.select("feed_offset", "client_id", "snapshot_ts",
-                              _bucket(F.col("snapshot_ts"), width).alias("bucket"))
-    lo_b = _bucket(F.col("ts") - d, width)
-    hi_b = _bucket(F.col("ts") + d, width)
+                              time_bucket(F.col("snapshot_ts"), width).alias("bucket"))
+    lo_b = time_bucket(F.col("ts") - d, width)
+    hi_b = time_bucket(F.col("ts") + d, width)
     pay_b = pays.select("txn_id", F.col("client_id").alias("p_client"), "ts",
                         F.explode(F.sequence(lo_b, hi_b)).alias("p_bucket"))
     cond = ((snap_b.client_id == pay_b.p_client) & (snap_b.bucket == pay_b.p_bucket)
@@ -117,13 +117,13 @@ def client_payment_interval_join(snapshots: DataFrame, pays: DataFrame,
                      F.lit(True).alias("paid")))
 
     presence = (pays.groupBy(F.col("client_id").alias("p_client"),
-                             _bucket(F.col("ts"), presence_days).alias("p_pb"))
+                             time_bucket(F.col("ts"), presence_days).alias("p_pb"))
                 .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
     lo = F.col("snapshot_ts") - d
     hi = F.col("snapshot_ts") + d
     covered = snapshots.select(
         "feed_offset", "client_id", "snapshot_ts",
-        _bucket(lo, presence_days).alias("lo_pb"), _bucket(hi, presence_days).alias("hi_pb"))
+        time_bucket(lo, presence_days).alias("lo_pb"), time_bucket(hi, presence_days).alias("hi_pb"))
     covered = covered.select("*", F.explode(F.sequence("lo_pb", "hi_pb")).alias("pb"))
     hit = ((F.col("pb") > F.col("lo_pb")) & (F.col("pb") < F.col("hi_pb"))
            | (F.col("pb") == F.col("lo_pb")) & (F.col("last_ts") >= lo)
@@ -140,7 +140,7 @@ def client_payment_interval_join(snapshots: DataFrame, pays: DataFrame,
 # --- running totals -----------------------------------------------------------
 
 def _chunk(ts_col, chunk_days: int):
-    return _bucket(ts_col, chunk_days)
+    return time_bucket(ts_col, chunk_days)
 
 
 def running_client_totals(valid: DataFrame, chunk_days: int = CHUNK_DAYS) -> DataFrame:

@@ -11,6 +11,8 @@ resumes from its checkpoint and adds nothing.
 from __future__ import annotations
 
 import os
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +30,9 @@ from ledgerlake.session import run_dir
 from ledgerlake.sources.files import stream_table
 from ledgerlake.sources.kafka import frame_identity, frame_records
 from ledgerlake.streaming import feeds as FS
+from ledgerlake.streaming import publish as PB
 from ledgerlake.streaming import results as RS
-from ledgerlake.streaming.bills import BillStream
+from ledgerlake.streaming.bills import EXACT, BillStream
 from ledgerlake.streaming.ingest import (LEDGER_SCHEMA, QUARANTINE_SCHEMA, ledger_paths,
                                          read_partitioned, start_ingest, stream_ledger)
 from ledgerlake.streaming.result_tables import KeyedTable
@@ -185,36 +188,38 @@ def currency_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.currencies_with_default(out.select("currency_id", "name", "exchange_rate"))
 
 
+def _snapshots(feed: DataFrame) -> DataFrame:
+    return (D.client_snapshots(feed)
+            .select("feed_offset", "client_id", F.col("poll_ts").alias("snapshot_ts")))
+
+
 def stream_interval_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The snapshot x payment interval join run as a stream-stream join.
 
-    After the landed input, one end-of-input marker row per side (far-future
-    time, no client) moves both watermarks past every buffered row, so all
-    pending unmatched snapshots are released; the markers never join.  The
-    payment marker carries a non-null client id: the join's implied
-    ``client_id IS NOT NULL`` filter is pushed below the watermark, and a null
-    marker would be dropped before it could move the watermark.  Its time is
-    centuries away from any snapshot, so it cannot pair with one.
+    Snapshots that the stream still holds back, as a payment may yet come, are
+    returned as unmatched; the stream can go on from its checkpoint.
     """
     p = Pipeline(spark, tables_dir, job="interval-join").ingest()
-    markers = os.path.join(p.root, "end-markers")
-    m_snap = os.path.join(markers, "snapshots")
-    m_pay = os.path.join(markers, "payments")
-    schema_s = "feed_offset bigint, client_id bigint, snapshot_ts timestamp"
-    schema_p = "txn_id bigint, p_client bigint, ts timestamp"
-    spark.createDataFrame([(None, None, FS.END_OF_INPUT)], schema_s).write.parquet(m_snap)
-    spark.createDataFrame([(None, FS.MARKER_CLIENT, FS.END_OF_INPUT)], schema_p).write.parquet(m_pay)
-    feed = stream_table(spark, tables_dir, "client_feed")
-    snaps = (D.client_snapshots(feed)
-             .select("feed_offset", "client_id", F.col("poll_ts").alias("snapshot_ts"))
-             .unionByName(spark.readStream.schema(schema_s).parquet(m_snap)))
-    pays = (L.payments(p.ledger_stream()).select("txn_id", F.col("client_id").alias("p_client"), "ts")
-            .unionByName(spark.readStream.schema(schema_p).parquet(m_pay)))
+    snaps = _snapshots(stream_table(spark, tables_dir, "client_feed"))
+    pays = L.payments(p.ledger_stream()).select("txn_id", F.col("client_id").alias("p_client"), "ts")
     table = KeyedTable(os.path.join(p.root, "results", "interval_pairs"), FS.PAIR_SCHEMA,
                        ["feed_offset", "txn_id"])
     sink = FS.IntervalJoinStream(table)
     sink.start(FS.interval_join_stream(snaps, pays), p.checkpoint("interval-join")).awaitTermination()
-    return sink.read(spark).select("feed_offset", "client_id", "snapshot_ts", "txn_id", "paid")
+    return sink.read_with_pending(spark, _snapshots(Tables(spark, tables_dir).client_feed()))
+
+
+def publish_result_updates(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Publish each change of the eight result tables; return the last record of every row they hold.
+
+    With the ``root`` of an earlier run, all streams go on from their checkpoints.
+    """
+    p = Pipeline(spark, tables_dir, root, job="publish").ingest().run_all()
+    published = [PB.ResultPublisher(name, table, os.path.join(p.root, "topics", name))
+                 for name, table in p.tables.items()]
+    for publisher in published:
+        publisher.run(spark, p.checkpoint(f"publish-{publisher.topic}"))
+    return reduce(DataFrame.unionByName, [publisher.last_records(spark) for publisher in published])
 
 
 def export_results_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,8 +235,11 @@ def refresh_result_tables(spark: SparkSession, tables_dir: str,
                           root: str | None = None) -> DataFrame:
     """Recompute all eight result tables in one batch and replace their contents.
 
-    Every table is rewritten whole (overwrite), so running it twice leaves
-    the same contents.  Returns ``table, rows`` as read back from the tables.
+    ``root`` is the folder of the tables that the streams keep; rows that the
+    recomputation does not confirm are deleted there, so running it twice leaves
+    the same contents.  Bills count every credit of a client's newest window, also
+    those that the bill stream dropped for arriving late.  Returns ``table, rows``
+    as read back from the tables.
     """
     t = Tables(spark, tables_dir)
     valid = t.valid_once()
@@ -251,19 +259,19 @@ def refresh_result_tables(spark: SparkSession, tables_dir: str,
         "paymentsperclient": A.payments_per_client(valid),
         "balanceperclient": A.balance_per_client(valid),
         "totalresults": A.total_results(valid),
-        "windowedcreditperclient": A.bill_per_client(valid),
+        "windowedcreditperclient": A.bill_per_client(valid).withColumn(
+            "total_exact", F.col("total_credits_lastmonth").cast(EXACT)),
         "nopayments": nopayments,
         "mostnegbalance": R.highest_debt(balances),
         "bestrevenue": R.top_manager(A.revenue_exact(valid)),
     }
-    counts = None
-    for name, df in outputs.items():
-        path = os.path.join(root, name)
-        df.write.mode("overwrite").parquet(path)
-        c = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("table"), "rows")
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    tables, batch = RS.result_tables(root), f"refresh-{uuid.uuid4().hex}"
+    counts = []
+    for name, rows in outputs.items():
+        tables[name].replace(rows, batch)
+        counts.append(tables[name].read(spark).agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(name).alias("table"), "rows"))
+    return reduce(DataFrame.unionByName, counts)
 
 
 def reconcile_results(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,11 +43,14 @@ def shared_dir(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir``.  Only when the session leaves it
     unset (local runs and tests) a fresh local folder is made, once per
-    application, and also used for RDD checkpoints.
+    application, and also used for RDD checkpoints.  On a cluster, whose
+    machines do not share local folders, an unset one is an error.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all machines of the cluster share")
     app = spark.sparkContext.applicationId
     if app not in _LOCAL_FOLDERS:
         _LOCAL_FOLDERS[app] = tempfile.mkdtemp(prefix="ledgerlake-")

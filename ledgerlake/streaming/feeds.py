@@ -16,7 +16,6 @@ nothing.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,9 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerlake.functions.calendar import utc_month
 from ledgerlake.operators import dimensions as D
 from ledgerlake.operators.ledger import PAYMENT
-from ledgerlake.operators.temporal import LOOKBACK_DAYS
-from ledgerlake.streaming.ingest import LEDGER_SCHEMA, _exists
-from ledgerlake.streaming.result_tables import KeyedTable
+from ledgerlake.operators.temporal import LOOKBACK_DAYS, time_bucket
+from ledgerlake.streaming.ingest import LEDGER_SCHEMA
+from ledgerlake.streaming.result_tables import KeyedTable, path_exists
 
 CLIENT_DIMENSION = T.StructType([
     T.StructField("client_id", T.LongType()), T.StructField("name", T.StringType()),
@@ -65,7 +64,7 @@ class DimensionStream:
                    D.currency_snapshots)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if _exists(spark, self.path):
+        if path_exists(spark, self.path):
             return spark.read.schema(self.schema).parquet(self.path)
         return spark.createDataFrame([], self.schema)
 
@@ -111,7 +110,7 @@ class NoPayersStream:
         The range is two scalars read from the (small) snapshot frame; as
         literals they prune the ledger's ``event_month`` partitions.
         """
-        if not _exists(spark, self.ledger_path):
+        if not path_exists(spark, self.ledger_path):
             return spark.createDataFrame([], LEDGER_SCHEMA).select("client_id", "ts")
         d = F.expr(f"INTERVAL {int(self.days)} DAYS")
         lo, hi = snaps.agg(utc_month(F.min("snapshot_ts") - d),
@@ -165,9 +164,6 @@ class NoPayersStream:
 
 # --- stream-stream interval join ---------------------------------------------------
 
-# End-of-input marker rows for finite replays of the two join inputs.
-END_OF_INPUT = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
-MARKER_CLIENT = -(2 ** 63)
 PAIR_SCHEMA = T.StructType([
     T.StructField("feed_offset", T.LongType()), T.StructField("client_id", T.LongType()),
     T.StructField("snapshot_ts", T.TimestampType()), T.StructField("txn_id", T.LongType()),
@@ -184,12 +180,19 @@ def interval_join_stream(snapshots: DataFrame, pays: DataFrame, days: int = LOOK
     ``ts + days``, a snapshot until the payment watermark passes its
     ``snapshot_ts + days``; an unmatched snapshot is emitted then.  The
     delays bound how late (in event time) a row may arrive and still join.
+
+    State is keyed by client and time bucket, so a busy client's payments are
+    spread over many keys.  A snapshot has one bucket, a payment the one or two
+    that its range touches, so each pair meets once.
     """
-    s = snapshots.withWatermark("snapshot_ts", snapshot_delay)
-    p = pays.withWatermark("ts", payment_delay)
     d = F.expr(f"INTERVAL {int(days)} DAYS")
-    cond = ((s.client_id == p.p_client) & (p.ts >= s.snapshot_ts - d)
-            & (p.ts <= s.snapshot_ts + d))
+    width = 2 * days
+    s = (snapshots.withWatermark("snapshot_ts", snapshot_delay)
+         .withColumn("bucket", time_bucket(F.col("snapshot_ts"), width)))
+    p = pays.withWatermark("ts", payment_delay).withColumn("p_bucket", F.explode(F.sequence(
+        time_bucket(F.col("ts") - d, width), time_bucket(F.col("ts") + d, width))))
+    cond = ((s.client_id == p.p_client) & (s.bucket == p.p_bucket)
+            & (p.ts >= s.snapshot_ts - d) & (p.ts <= s.snapshot_ts + d))
     return (s.join(p, cond, "leftOuter")
             .select("feed_offset", "client_id", "snapshot_ts", "txn_id",
                     F.col("txn_id").isNotNull().alias("paid")))
@@ -217,3 +220,15 @@ class IntervalJoinStream:
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.changes(spark).select(*[f.name for f in PAIR_SCHEMA.fields])
+
+    def read_with_pending(self, spark: SparkSession, snapshots: DataFrame) -> DataFrame:
+        """The stored rows, and a row without payment for each snapshot that has none yet.
+
+        ``snapshots`` are those the stream has read.  The stream itself still
+        holds the pending ones, so a payment that arrives later finds them.
+        """
+        stored = self.read(spark)
+        pending = snapshots.join(stored.select("feed_offset").distinct(), "feed_offset", "left_anti")
+        return stored.unionByName(pending.select(
+            "feed_offset", "client_id", "snapshot_ts", F.lit(None).cast("bigint").alias("txn_id"),
+            F.lit(False).alias("paid")))

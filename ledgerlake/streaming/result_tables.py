@@ -27,7 +27,7 @@ SEQ = "_seq"
 DELETED = "_deleted"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
@@ -56,7 +56,10 @@ class KeyedTable:
 
     def apply(self, upserts: DataFrame | None, batch: str,
               deletes: DataFrame | None = None) -> None:
-        """Write one batch of changes: ``upserts`` rows and ``deletes`` keys."""
+        """Write one batch of changes: ``upserts`` rows and ``deletes`` keys.
+
+        Where the table has ``newer`` columns, ``deletes`` hold them too.
+        """
         if upserts is None and deletes is None:
             return
         spark = (deletes if upserts is None else upserts).sparkSession
@@ -68,7 +71,7 @@ class KeyedTable:
                                         F.lit(seq).alias(SEQ), F.lit(False).alias(DELETED)))
         if deletes is not None:
             parts.append(deletes.select(
-                *[F.col(f.name).cast(f.dataType) if f.name in self.key
+                *[F.col(f.name).cast(f.dataType) if f.name in self.key + self.newer
                   else F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
                 F.lit(seq).alias(SEQ), F.lit(True).alias(DELETED)))
         changes = parts[0]
@@ -78,12 +81,21 @@ class KeyedTable:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BATCH).parquet(self.path))
 
+    def replace(self, rows: DataFrame, batch: str) -> None:
+        """Make ``rows`` the whole content: upserts them and deletes all other keys."""
+        gone = self.read(rows.sparkSession).join(rows.select(*self.key), self.key, "left_anti")
+        self.apply(rows, batch, deletes=gone)
+
     def changes(self, spark: SparkSession) -> DataFrame:
         """Every change ever written, with ``_seq``, ``_deleted`` and ``_batch``."""
-        if not _exists(spark, self.path):
+        if not path_exists(spark, self.path):
             return spark.createDataFrame([], self._stored_schema())
         return spark.read.schema(self._stored_schema()).parquet(self.path)
 
+    def change_stream(self, spark: SparkSession) -> DataFrame:
+        """The changes as a stream; a replayed batch shows up again."""
+        return spark.readStream.schema(self._stored_schema()).parquet(self.path)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The current content: newest change per key, deleted keys removed."""
         order = F.struct(*[F.col(c) for c in self.newer], F.col(SEQ), F.col(BATCH))
