@@ -18,6 +18,9 @@ from ledgerlake.llm.tokens import tokenizer_path
 from ledgerlake.llm.toxicity import without_toxic
 from ledgerlake.session import run_dir
 
+# Documents count as near copies from this share of common shingles on, in percent.
+NEAR_COPIES = 80
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the toxicity model, learned from ``labels``, does not reject."""
@@ -26,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return without_near_duplicates(docs)
+    return without_near_duplicates(docs, NEAR_COPIES)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

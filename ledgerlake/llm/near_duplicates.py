@@ -11,8 +11,10 @@ Within a list, overlaps of the sketches filter the pairs, and full sets confirm
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from itertools import groupby
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,11 @@ from ledgerlake.llm.components import connected_components, spanning_links
 from ledgerlake.llm.frames import staged, text_slices, texts
 
 WORDS = 5
-# Two sets are linked from this share of common shingles on, in percent.
+# Two sets are linked from this share of common shingles on, in percent, unless a caller names another.
 ALIKE = 85
 RETAINED = 64
-# Two sketches of alike sets have at least this many values in common, but for one pair in millions.
-COMMON = 40
+# The chance that the sketches of two sets which are just alike enough have fewer common values than asked for.
+MISSED = 1e-7
 # Members of a list that one task compares with each other; larger lists are cut into such blocks.
 BLOCK = 512
 
@@ -39,6 +41,20 @@ _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += np.uint64(32)
 
 
+@cache
+def least_common(alike: int) -> int:
+    """How many values the sketches of two large sets share that are ``alike`` percent alike, but for ``MISSED``.
+
+    If one set holds the other, each value that the larger one retains is common with that chance; else more are.
+    """
+    missed = 0
+    for common in range(RETAINED + 1):
+        missed += comb(RETAINED, common) * alike ** common * (100 - alike) ** (RETAINED - common)
+        if missed > MISSED * 100 ** RETAINED:
+            return common
+    return RETAINED
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * _ODD2
     return x ^ (x >> np.uint64(29))
@@ -127,42 +143,45 @@ def _common(sets: list[np.ndarray], width: int = 4096) -> np.ndarray:
     return total
 
 
-def linked(sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def linked(sets: list[np.ndarray], alike: int = ALIKE) -> list[tuple[int, int]]:
     """Links that join all sets that alike pairs join, one fewer than sets in each group."""
     sizes = np.array([len(s) for s in sets], np.float64)
     kept = [s[:RETAINED] for s in sets]
     # A full set is its own sketch, so small sets need only the share that alike sets have in common.
-    least = np.minimum(COMMON, np.ceil(ALIKE / 100 * np.minimum.outer(sizes, sizes)))
+    least = np.minimum(least_common(alike), np.ceil(alike * np.minimum.outer(sizes, sizes) / 100))
     hopeful = np.triu(_common(kept) >= least, 1)
     rows = np.flatnonzero(hopeful.any(0) | hopeful.any(1))
     if not len(rows):
         return []
     both = _common([sets[i] for i in rows]).astype(np.float64)
     union = np.add.outer(sizes[rows], sizes[rows]) - both
-    alike = hopeful[np.ix_(rows, rows)] & (100 * both >= ALIKE * union)
-    alike |= alike.T
-    return [(int(rows[i]), int(rows[j])) for i, j in spanning_links(alike)]
+    near = hopeful[np.ix_(rows, rows)] & (100 * both >= alike * union)
+    near |= near.T
+    return [(int(rows[i]), int(rows[j])) for i, j in spanning_links(near)]
 
 
-def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compared(alike: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Links within each list; rows come grouped by list and block."""
-    rows = (r for b in batches for r in zip(*(b.column(c).to_pylist() for c in ("value", "cell", "doc_id", "shingles"))))
-    for _, members in groupby(rows, key=lambda r: r[:2]):
-        members = list(members)
-        links = linked([np.frombuffer(r[3], np.uint64) for r in members])
-        if links:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([members[i][2] for i, _ in links]), pa.array([members[j][2] for _, j in links])], ["a", "b"])
-
-
-def _lists(sketches: DataFrame, classes: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (r for b in batches
+                for r in zip(*(b.column(c).to_pylist() for c in ("value", "cell", "doc_id", "shingles"))))
+        for _, members in groupby(rows, key=lambda r: r[:2]):
+            members = list(members)
+            links = linked([np.frombuffer(r[3], np.uint64) for r in members], alike)
+            if links:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([members[i][2] for i, _ in links]), pa.array([members[j][2] for _, j in links])], ["a", "b"])
+    return run
+
+
+def _lists(sketches: DataFrame, classes: DataFrame, alike: int) -> DataFrame:
     """``value``, ``doc_id`` and the list's ``members``: the inverted lists that alike classes share."""
     retained = sketches.select("doc_id", F.explode("sketch").alias("value"))
     spread = staged(retained.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1"), "near-values")
     size = F.least(F.col("n_shingles"), F.lit(RETAINED))
-    exact = F.col("n_shingles") <= RETAINED * ALIKE // 100
-    entered = F.when(exact, F.col("n_shingles") - F.ceil(F.col("n_shingles") * ALIKE / 100) + 1
-                     ).otherwise(size - COMMON + 1)
+    exact = F.col("n_shingles") <= RETAINED * alike // 100
+    entered = F.when(exact, F.col("n_shingles") - F.ceil(F.col("n_shingles") * alike / 100) + 1
+                     ).otherwise(size - least_common(alike) + 1)
     by_class = Window.partitionBy("doc_id")
     rare = (retained.join(spread, "value").join(classes, "doc_id")
             .withColumn("own", size - F.count("*").over(by_class))
@@ -176,11 +195,11 @@ def _lists(sketches: DataFrame, classes: DataFrame) -> DataFrame:
     return rare.join(lists.select("value", "members"), "value")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, alike: int = ALIKE) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
-    Documents are linked if their shingle sets are at least 85 % alike; a component
-    holds all that links join, and is named by its smallest ``doc_id``, which is kept.
+    Documents are linked if their shingle sets are at least ``alike`` percent alike; a
+    component holds all that links join, and is named by its smallest ``doc_id``, which is kept.
     Documents without words (also with a missing text) are linked with nothing.
     Rows with one ``doc_id`` count as linked; a row without one is kept, has no
     component, and links nothing.
@@ -190,8 +209,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         _sketched, "doc_id long, n_shingles long, content binary, sketch array<long>"), "near-sketches")
     named = sketches.filter("doc_id IS NOT NULL AND content IS NOT NULL")
     classes = named.groupBy("content").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"))
-    lists = staged(_lists(named, classes.select(F.col("node").alias("doc_id"), "n_shingles").dropDuplicates(["doc_id"])),
-                   "near-members")
+    lists = staged(_lists(named, classes.select(F.col("node").alias("doc_id"), "n_shingles").dropDuplicates(["doc_id"]),
+                          alike), "near-members")
     # A merge join at every size: the listed documents grow with the input and outgrow any broadcast.
     listed = lists.select("doc_id").distinct().hint("merge")
     sets = (contents.join(listed, "doc_id").mapInArrow(_full, "doc_id long, shingles binary"))
@@ -201,7 +220,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     cells = F.transform(F.sequence(F.lit(0), blocks - 1), lambda y: F.greatest(own, y) * 65536 + F.least(own, y))
     links = (lists.select("value", "doc_id", F.explode(cells).alias("cell")).join(sets, "doc_id")
              .repartition("value", "cell").sortWithinPartitions("value", "cell")
-             .select("value", "cell", "doc_id", "shingles").mapInArrow(_compared, "a long, b long"))
+             .select("value", "cell", "doc_id", "shingles").mapInArrow(_compared(alike), "a long, b long"))
     same_id = named.join(classes, "content").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
     groups = connected_components(links.union(same_id))
     return (sketches.select("doc_id", "n_shingles").join(groups, F.col("doc_id") == F.col("node"), "left")
@@ -209,10 +228,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def without_near_duplicates(docs: DataFrame) -> DataFrame:
+def without_near_duplicates(docs: DataFrame, alike: int = ALIKE) -> DataFrame:
     """The rows of ``docs`` that are kept: of each group of near-duplicates, the document with the smallest id.
 
     Rows that share a ``doc_id`` are one document and stay together; rows without one stay.
     """
-    dropped = near_duplicates(docs).filter("NOT kept").select("doc_id").distinct()
+    dropped = near_duplicates(docs, alike).filter("NOT kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
