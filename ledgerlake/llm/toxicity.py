@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.frames import staged, text_slices, texts
+from ledgerlake.llm.near_duplicates import near_duplicates
 
 # Common English insults.
 INSULTS = ("idiot", "moron", "stupid", "loser", "pathetic", "worthless", "disgusting", "scum",
@@ -98,27 +99,36 @@ def _featured(terms: list[tuple[str, bool]]) -> Callable[[Iterator[pa.RecordBatc
 
 
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words and word stems of each text, with its label."""
+    """The distinct words and word stems of each text, with its label and group."""
     for part in text_slices(batches):
-        for text, toxic in zip(part.column("text").to_pylist(), part.column("label").to_pylist()):
+        for text, toxic, group in zip(*(part.column(c).to_pylist() for c in ("text", "label", "group"))):
             words = set(re.findall(r"[^\W\d_]{4,}", text.lower()))
             stems = {w[:n] for w in words for n in STEMS if len(w) > n}
             terms = [*words, *stems]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(terms, pa.string()), pa.array([True] * len(words) + [False] * len(stems), pa.bool_()),
-                 pa.array([toxic] * len(terms), pa.float64())], ["term", "whole", "label"])
+                 pa.array([toxic] * len(terms), pa.float64()), pa.array([group] * len(terms), pa.int64())],
+                ["term", "whole", "label", "group"])
 
 
 def learned_terms(labelled: DataFrame) -> list[tuple[str, bool]]:
     """Words and stems that toxic documents use far more often than others, at most ``LEARNED_TERMS``.
 
-    Copies of one text count once, judged by how they begin, so that they don't make each of their
-    words a term.
+    A term counts once in each group of near copies with one label, so that copies don't make each of
+    their words a term.  Every text is read: what only one of the copies says counts too.
     """
-    once = labelled.dropDuplicates(["opening"]).select("text", "label")
-    sizes = once.groupBy().agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).first()
-    counts = (once.mapInArrow(_terms, "term string, whole boolean, label double")
-              .groupBy("term", "whole").agg(F.sum("label").alias("toxic"), F.count("*").alias("all")))
+    alike = near_duplicates(labelled).filter("n_shingles > 0").select("doc_id", "component_id").distinct()
+    grouped = staged(labelled.select("doc_id", "label").distinct().join(alike, "doc_id")
+                     .withColumnRenamed("component_id", "group"), "toxicity-groups")
+    groups = grouped.groupBy("group", "label").agg(F.count("*").alias("texts"))
+    sizes = groups.groupBy().agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")).first()
+    # Texts without a near copy need no group: their terms are summed where they are found.
+    copies = grouped.join(F.broadcast(groups.filter("texts > 1").drop("texts")), ["group", "label"])
+    found = (labelled.join(F.broadcast(copies), ["doc_id", "label"], "left").select("text", "label", "group")
+             .mapInArrow(_terms, "term string, whole boolean, label double, group long")
+             .groupBy("term", "whole", "label", "group").agg(F.count("*").alias("texts")))
+    n = F.when(F.col("group").isNull(), F.col("texts")).otherwise(1)
+    counts = found.groupBy("term", "whole").agg(F.sum(F.col("label") * n).alias("toxic"), F.sum(n).alias("all"))
     odds = (F.log((F.col("toxic") + 0.5) / ((sizes["toxic"] or 0) + 1))
             - F.log((F.col("all") - F.col("toxic") + 0.5) / ((sizes["clean"] or 0) + 1)))
     top = (counts.filter(F.col("toxic") >= LEARNED_SUPPORT).withColumn("odds", odds)
@@ -132,7 +142,7 @@ def training_sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
     picked = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("double").alias("label"))
               .filter(F.col("label").isin(0.0, 1.0) & (fold(F.col("doc_id")) != HELD_OUT))
               .orderBy(F.xxhash64("doc_id"), "label").limit(TRAINING_ROWS))
-    return texts(docs).join(F.broadcast(picked), "doc_id").withColumn("opening", F.substring("text", 1, 60))
+    return texts(docs).join(F.broadcast(picked), "doc_id")
 
 
 def _scored(rows: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
