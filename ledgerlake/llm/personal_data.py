@@ -61,7 +61,9 @@ PHONE = Kind(re.compile(r"[+ ().0-9-]*"), re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # account or identity number, and logins in addresses.
 IBAN = Kind(re.compile(r"[A-Za-z0-9 :]*"), re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"),
             iban)
-ACCOUNT = Kind(re.compile(r"[^\n]{0,60}"),
+# An account number stands near its cue; one that begins there is read to its end.
+NEAR_CUE = re.compile(r"[^\n]{0,60}")
+ACCOUNT = Kind(re.compile(NEAR_CUE.pattern + r"(?:(?<=[\w-])[\w-]+)?"),
                re.compile(r"(?<=[:#= ])[0-9][0-9-]{6,18}[0-9]\b"), lambda m: 8 <= len(_digits(m)) <= 18)
 LOGIN = Kind(re.compile(r"[^\s\"'<>]*"), re.compile(r"(?<=://)[^\s/:@]+:[^\s/@]+(?=@)"), lambda m: True)
 
@@ -107,10 +109,11 @@ def find_spans(text: str) -> list[Span]:
     for last, (size, kinds) in _automaton().iter(text):
         cue = last + 1 - size
         for name in kinds:
-            if cue < parsed[name]:
+            # A cue within an earlier one's surroundings still has its own, which may reach further.
+            if cue < parsed[name] and (name != "account" or NEAR_CUE.match(text, cue).end() <= parsed[name]):
                 continue
             kind = KINDS[name]
-            begin = cue if name in ("account", "login") else _left(text, cue, parsed[name], kind.stretch)
+            begin = max(cue, parsed[name]) if name in ("account", "login") else _left(text, cue, parsed[name], kind.stretch)
             end = parsed[name] = max(kind.stretch.match(text, cue).end(), last + 1)
             found[name] += [Span(name, *m.span()) for m in kind.shape.finditer(text, begin, end)
                             if kind.valid(m.group())]
