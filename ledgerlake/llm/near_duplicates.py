@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components, spanning_links
 from ledgerlake.llm.frames import staged, text_slices, texts
+from ledgerlake.llm.words import ODD, mixed, runs, utf8, word_hashes
 
 WORDS = 5
 # Two sets are linked from this share of common shingles on, in percent, unless a caller names another.
@@ -33,13 +34,6 @@ MISSED = 1e-7
 # Members of a list that one task compares with each other; larger lists are cut into such blocks.
 BLOCK = 512
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-_ODD2 = np.uint64(0xD6E8FEB86659FD93)
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint64)
-_LOWER[65:91] += np.uint64(32)
-
 
 @cache
 def least_common(alike: int) -> int:
@@ -55,44 +49,22 @@ def least_common(alike: int) -> int:
     return RETAINED
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * _ODD2
-    return x ^ (x >> np.uint64(29))
-
-
 def shingle_sets(contents: list[bytes]) -> list[np.ndarray]:
     """The sorted hashes of each UTF-8 text's distinct shingles.
 
     Words are separated by ASCII white space, A-Z counts as a-z.  Fewer than
     ``WORDS`` words are one shingle; a text without words has none.
     """
-    if not contents:
-        return []
-    data = np.frombuffer(b" ".join([*contents, b""]), np.uint8)
-    space = _SPACE[data]
-    begins = ~space
-    begins[1:] &= space[:-1]
-    begins = np.flatnonzero(begins)
-    if not len(begins):
-        return [np.empty(0, np.uint64)] * len(contents)
-    place = np.arange(len(data))[begins[0]:] - np.repeat(begins, np.diff(begins, append=len(data)))
-    letters = _mixed((_LOWER[data[begins[0]:]] + np.uint64(1)) * _ODD + place.astype(np.uint64) * _ODD2)
-    letters[space[begins[0]:]] = 0
-    words = _mixed(np.add.reduceat(letters, begins - begins[0]))
-
-    after = np.cumsum([len(c) + 1 for c in contents])
-    ends = np.searchsorted(begins, after)
-    runs = np.zeros(max(0, len(words) - WORDS + 1), np.uint64)
-    for k in range(WORDS):
-        runs = _mixed(runs * _ODD + words[k:len(runs) + k])
+    words, ends = word_hashes(contents, lower=True)
+    shingles = runs(words, WORDS)
     sets, start = [], 0
     for end in ends:
         if end - start >= WORDS:
-            sets.append(np.unique(runs[start:end - WORDS + 1]))
+            sets.append(np.unique(shingles[start:end - WORDS + 1]))
         elif end > start:
             few = np.uint64(end - start)
             for word in words[start:end]:
-                few = _mixed(np.array([few]) * _ODD + word)[0]
+                few = mixed(np.array([few]) * ODD + word)[0]
             sets.append(np.array([few]))
         else:
             sets.append(np.empty(0, np.uint64))
@@ -100,13 +72,9 @@ def shingle_sets(contents: list[bytes]) -> list[np.ndarray]:
     return sets
 
 
-def _content(part: pa.RecordBatch) -> list[bytes]:
-    return part.column("text").cast(pa.binary()).to_pylist()
-
-
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
-        sets = shingle_sets(_content(part))
+        sets = shingle_sets(utf8(part))
         yield pa.RecordBatch.from_arrays(
             [part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
              pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets],
@@ -118,7 +86,7 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in text_slices(batches):
         yield pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(_content(part))], pa.binary())],
+            [part.column("doc_id"), pa.array([s.tobytes() for s in shingle_sets(utf8(part))], pa.binary())],
             ["doc_id", "shingles"])
 
 

@@ -10,8 +10,11 @@ from ledgerlake.llm.bpe import decode_documents, encode_documents
 from ledgerlake.llm.embeddings import near_vectors
 from ledgerlake.llm.fingerprints import fingerprint_edits
 from ledgerlake.llm.frames import table
+from ledgerlake.llm.merkle import folded, proofs, row_hash
 from ledgerlake.llm.near_duplicates import near_duplicates
 from ledgerlake.llm.packing import packed_matrix, packed_pieces
+from ledgerlake.llm.repeats import without_repeats
+from ledgerlake.llm.search import ranked_search
 from ledgerlake.llm.tokens import tokenizer_path
 from ledgerlake.llm.toxicity import toxicity_scores
 from ledgerlake.llm.url_rules import judge_urls
@@ -91,3 +94,28 @@ def document_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-duplicate embeddings, with the one of each group that is kept."""
     return near_vectors(table(spark, tables_dir, "embeddings"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in one hash tree, and whether its proof holds after half of them lost their line breaks."""
+    docs = table(spark, tables_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", row_hash(*fields, F.col("text")).alias("leaf"),
+                         row_hash(*fields, altered).alias("found"))
+    siblings = F.array_join(F.transform("path", lambda s: F.lower(F.hex(F.concat(s["left"], s["right"])))), "")
+    return (proofs(leaves, "source", ["doc_id"])
+            .select("doc_id", "leaf", folded(F.col("leaf"), F.slice("path", F.lit(1), F.col("height"))).alias("subroot"), "root",
+                    F.sha2(siblings, 256).alias("proof_sha256"), folded(F.col("found"), F.col("path")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return ranked_search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the passages of 20 words and more that stand in an earlier one."""
+    return without_repeats(table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
