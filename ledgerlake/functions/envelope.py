@@ -31,21 +31,19 @@ ENVELOPE_TYPES = {
 }
 
 
-def payload_of(text: Column) -> Column:
-    """The envelope's payload as a Variant: an object, or the object in a string."""
-    body = J.parse_body(text)
-    return J.object_or_string_object(J.member(body, "payload"))
+def opened(feed: DataFrame, text: str = "value") -> DataFrame:
+    """``feed`` with its envelope as Variants: ``_root``, and ``_payload``, an object or the object in a string.
 
-
-def root_of(text: Column) -> Column:
-    body = J.parse_body(text)
-    return F.when(J.is_json_object(text, body), body)
+    Each envelope is parsed once, however many fields are read from it.
+    """
+    return (feed.withColumn("_root", J.json_object(F.col(text)))
+            .withColumn("_payload", J.object_or_string_object(J.member(F.col("_root"), "payload"))))
 
 
-def envelope_id(text: Column, field: str = "id") -> Column:
-    """Integer ``field`` of the payload, else of the top level, else null."""
-    return F.coalesce(J.integer_value(J.member(payload_of(text), field)),
-                      J.integer_value(J.member(root_of(text), field)))
+def envelope_id(field: str = "id") -> Column:
+    """Integer ``field`` of an opened envelope's payload, else of its top level, else null."""
+    return F.coalesce(J.integer_value(J.member(F.col("_payload"), field)),
+                      J.integer_value(J.member(F.col("_root"), field)))
 
 
 def schema_literal(df: DataFrame, name: str = RESULT_RECORD_NAME) -> str:

@@ -21,23 +21,25 @@ DECIMAL_NUMERAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 _NUMBER_TYPES = r"^(DECIMAL\(|BIGINT$|INT$|SMALLINT$|TINYINT$|DOUBLE$|FLOAT$)"
 _INTEGER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT)$"
 
+# An object without further braces: nothing can follow it.
+_PLAIN_OBJECT = r"^[ \t\r\n]*\{[^{}]*\}[ \t\r\n]*\z"
 # Text whose first non-blank character opens a JSON object, and whose last one closes it.
 _HOLDS_OBJECT = r"^[ \t\r\n]*\{(?s:.*)\}[ \t\r\n]*\z"
 
 
-def parse_body(text: Column) -> Column:
-    """Variant of a JSON text, or null when the text is null or not one JSON value.
+def json_object(text: Column) -> Column:
+    """Variant of a text that is one JSON object, else null.
 
-    The parser stops after the first value, so the text is read as the only
-    element of an array; anything after the value then breaks the array.
+    The parser stops after the first value and ignores what follows.  A text with
+    further braces is therefore parsed as the first element of an array whose second
+    one is the text's own hash: text behind the object breaks the array or comes before
+    the hash, and no text can be written to hold its own hash.
     """
-    held = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.try_variant_get(held, "$[1]", "variant").isNull(), F.try_variant_get(held, "$[0]", "variant"))
-
-
-def is_json_object(text: Column, body: Column) -> Column:
-    """True when ``text`` parsed (``body`` not null) and is a JSON object."""
-    return body.isNotNull() & text.rlike(_HOLDS_OBJECT)
+    mark = F.xxhash64(text)
+    held = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return (F.when(text.rlike(_PLAIN_OBJECT), F.try_parse_json(text))
+            .when(text.rlike(_HOLDS_OBJECT) & (F.try_variant_get(held, "$[1]", "bigint") == mark),
+                  F.try_variant_get(held, "$[0]", "variant")))
 
 
 def member(body: Column, name: str) -> Column:
@@ -49,26 +51,16 @@ def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_json_number(v: Column) -> Column:
-    return F.coalesce(variant_type(v).rlike(_NUMBER_TYPES), F.lit(False))
-
-
-def is_numeral_string(v: Column) -> Column:
-    text = F.try_variant_get(v, "$", "string")
-    return F.coalesce((variant_type(v) == "STRING") & text.rlike(DECIMAL_NUMERAL), F.lit(False))
+def decimal_value(body: Column, name: str, decimal_type: str) -> Column:
+    """The member ``name`` as ``decimal_type``: a JSON number, or a string holding a decimal numeral; else null.
 
-
-def is_numeric(v: Column) -> Column:
-    """A JSON number, or a JSON string holding a decimal numeral."""
-    return is_json_number(v) | is_numeral_string(v)
-
-
-def numeric_value(v: Column, decimal_type: str) -> Column:
-    """The numeric member as ``decimal_type``; null when not numeric or out of range."""
-    as_number = F.try_variant_get(v, "$", decimal_type)
-    as_text = F.try_variant_get(v, "$", "string").try_cast(decimal_type)
-    return (F.when(is_json_number(v), as_number)
-            .when(is_numeral_string(v), as_text))
+    Nearly all numbers read as a numeral, whatever they were; only for others (such as
+    ``1e-3``) the member's type is looked up.
+    """
+    text = F.try_variant_get(body, f"$.{name}", "string")
+    return (F.when(text.rlike(DECIMAL_NUMERAL), text.try_cast(decimal_type))
+            .when(text.isNotNull() & F.coalesce(variant_type(member(body, name)).rlike(_NUMBER_TYPES), F.lit(False)),
+                  F.try_variant_get(body, f"$.{name}", decimal_type)))
 
 
 def integer_value(v: Column) -> Column:
@@ -87,27 +79,5 @@ def object_or_string_object(v: Column) -> Column:
 
     Feeds sometimes carry ``"payload": "{\\"id\\": 7}"`` instead of an object.
     """
-    text = F.try_variant_get(v, "$", "string")
-    held = parse_body(text)
     return (F.when(variant_type(v).startswith("OBJECT"), v)
-            .when((variant_type(v) == "STRING") & is_json_object(text, held), held))
-
-
-# Variants of the readers above that take an already computed type name, for
-# plans that read the type of a member once and use it several times.
-
-def typed_numeric(v: Column, vtype: Column, decimal_type: str) -> Column:
-    number = F.coalesce(vtype.rlike(_NUMBER_TYPES), F.lit(False))
-    text = F.try_variant_get(v, "$", "string")
-    numeral = F.coalesce((vtype == "STRING") & text.rlike(DECIMAL_NUMERAL), F.lit(False))
-    return (F.when(number, F.try_variant_get(v, "$", decimal_type))
-            .when(numeral, text.try_cast(decimal_type)))
-
-
-def typed_integer(v: Column, vtype: Column) -> Column:
-    return F.when(F.coalesce(vtype.rlike(_INTEGER_TYPES), F.lit(False)),
-                  F.try_variant_get(v, "$", "bigint"))
-
-
-def typed_string(v: Column, vtype: Column) -> Column:
-    return F.when(vtype == "STRING", F.try_variant_get(v, "$", "string"))
+            .when(variant_type(v) == "STRING", json_object(F.try_variant_get(v, "$", "string"))))

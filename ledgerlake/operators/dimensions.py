@@ -79,7 +79,7 @@ def currencies_with_default(currencies_df: DataFrame) -> DataFrame:
 
 def extract_long_field(feed: DataFrame, field: str = "id") -> DataFrame:
     """``feed_offset`` and the integer ``field`` from the payload, else the top level."""
-    return feed.select("feed_offset", E.envelope_id(F.col("value"), field).alias(field))
+    return E.opened(feed).select("feed_offset", E.envelope_id(field).alias(field))
 
 
 def decode_client_feed(feed: DataFrame) -> DataFrame:
@@ -88,8 +88,8 @@ def decode_client_feed(feed: DataFrame) -> DataFrame:
     The payload is an object or a string holding one; the schema part of the
     envelope is not used.  Missing members give null.
     """
-    payload = E.payload_of(F.col("value"))
-    return feed.select(
+    payload = F.col("_payload")
+    return E.opened(feed).select(
         "feed_offset", "poll_ts",
         J.integer_value(J.member(payload, "id")).alias("id"),
         J.string_value(J.member(payload, "name")).alias("name"),
@@ -102,10 +102,10 @@ def client_snapshots(feed: DataFrame) -> DataFrame:
     Client id is the payload ``id``, else the top-level ``id``; rows with
     neither are dropped.
     """
-    payload = E.payload_of(F.col("value"))
-    return (feed.select(
+    payload = F.col("_payload")
+    return (E.opened(feed).select(
         "feed_offset", "poll_ts",
-        E.envelope_id(F.col("value")).alias("client_id"),
+        E.envelope_id().alias("client_id"),
         J.string_value(J.member(payload, "name")).alias("name"),
         J.integer_value(J.member(payload, "manager_id")).alias("manager_id"))
         .where(F.col("client_id").isNotNull()))
@@ -117,8 +117,8 @@ def currency_snapshots(feed: DataFrame) -> DataFrame:
     The currency id is the payload's ``id``; rows whose payload has none are
     skipped.
     """
-    payload = E.payload_of(F.col("value"))
-    return (feed.select(
+    payload = F.col("_payload")
+    return (E.opened(feed).select(
         "feed_offset", "poll_ts",
         J.integer_value(J.member(payload, "id")).alias("currency_id"),
         J.string_value(J.member(payload, "name")).alias("name"),

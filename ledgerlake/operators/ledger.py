@@ -33,8 +33,11 @@ NO_RATE = "no_rate"
 NOT_NUMBER = "not_number"
 UNKNOWN_TOPIC = "unknown_topic"
 
-AMOUNT_TYPE = "decimal(18,6)"
-RATE_TYPE = "decimal(12,6)"
+# Amounts and rates as they are multiplied: their product fits a decimal without rounding.
+AMOUNT_TYPE = "decimal(22,6)"
+RATE_TYPE = "decimal(15,10)"
+# The same two numbers as they are published.
+PUBLISHED = {"amount": "decimal(18,6)", "exchange_rate": "decimal(12,6)"}
 
 
 def topic_to_kind(topic: Column) -> Column:
@@ -55,7 +58,50 @@ def raw_records(events: DataFrame) -> DataFrame:
     """
     return (events.select("txn_id", topic_to_kind(F.col("topic")).alias("kind"),
                           "ts", "key", "value")
-            .distinct())
+            .dropDuplicates(["txn_id"]))
+
+
+def published(rows: DataFrame) -> DataFrame:
+    """``rows`` with amount and rate in their published types; null where a number does not fit."""
+    return rows.withColumns({c: F.col(c).try_cast(kind) for c, kind in PUBLISHED.items()})
+
+
+# What is wrong with a record, by number; 0 is nothing.
+_REASONS = (NO_KEY, NOT_JSON, NO_AMOUNT, NO_RATE, NOT_NUMBER, UNKNOWN_TOPIC)
+
+
+def _coded_records(events: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Map-side parse of every record; ``credit`` and ``fault`` stand for kind and reason.
+
+    Both are of fixed width, so that reports which need no text can drop copies with a
+    hash aggregate instead of a sort.  The parsed body is a column of its own: each
+    body is parsed once per row.
+    """
+    kept = [F.col(c).alias(f"raw_{c}") for c in carry]
+    body = F.col("_body")
+    parsed = events.select("txn_id", "topic", "ts", "key", *kept, J.json_object(F.col("value")).alias("_body"))
+    values = parsed.select(
+        "*", J.decimal_value(body, "value", AMOUNT_TYPE).alias("amount"),
+        J.decimal_value(body, "currencyExchangeRate", RATE_TYPE).alias("exchange_rate"),
+        J.member(body, "manager_id").alias("_manager"), J.member(body, "currencyName").alias("_name"))
+    credit = F.when(F.col("topic") == KIND_TOPICS[CREDIT], True).when(F.col("topic") == KIND_TOPICS[PAYMENT], False)
+    fault = (F.when(F.col("key").isNull(), 1)
+             .when(F.col("amount").isNotNull() & F.col("exchange_rate").isNotNull(), F.when(credit.isNull(), 6).otherwise(0))
+             .when(body.isNull(), 2)
+             .when(J.member(body, "value").isNull(), 3)
+             .when(J.member(body, "currencyExchangeRate").isNull(), 4)
+             .otherwise(5))
+    return values.select(
+        "txn_id", "topic", credit.alias("credit"), "ts", F.col("key").alias("client_id"),
+        J.integer_value(F.col("_manager")).alias("manager_id"), "amount", J.string_value(F.col("_name")).alias("currency_name"),
+        "exchange_rate", fault.alias("fault"), *[f"raw_{c}" for c in carry])
+
+
+def _named(coded: DataFrame) -> DataFrame:
+    kind = F.when(F.col("credit"), F.lit(CREDIT)).when(~F.col("credit"), F.lit(PAYMENT))
+    reason = F.when(F.col("fault") > 0, F.element_at(F.lit(list(_REASONS)), F.greatest("fault", F.lit(1))))
+    return coded.select(*[kind.alias("kind") if c == "credit" else reason.alias("reason") if c == "fault" else c
+                          for c in coded.columns])
 
 
 def typed_records(events: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
@@ -65,59 +111,24 @@ def typed_records(events: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     and adds ``kind, client_id, amount, exchange_rate, currency_name,
     manager_id`` (as sent, 0 kept) and ``reason`` (null for a usable record),
     plus the raw columns named in ``carry``.  Not de-duplicated.
-
-    The work is staged in three projections (parse once, pick the members,
-    read their types) so that each body is parsed once per row; the stages
-    are narrow and fuse into one task.
     """
-    kept = [F.col(c).alias(f"raw_{c}") for c in carry]
-    text = F.col("value")
-    parsed = events.select(
-        "txn_id", "topic", "ts", "key", "value", *kept,
-        J.parse_body(text).alias("_body"))
-    body = F.col("_body")
-    members = parsed.select(
-        "txn_id", "topic", "ts", "key", *[f"raw_{c}" for c in carry],
-        J.is_json_object(text, body).alias("_obj"),
-        J.member(body, "value").alias("_amount"),
-        J.member(body, "currencyExchangeRate").alias("_rate"),
-        J.member(body, "manager_id").alias("_manager"),
-        J.member(body, "currencyName").alias("_name"))
-    typed_cols = []
-    for m in ("_amount", "_rate", "_manager", "_name"):
-        typed_cols.append(J.variant_type(F.col(m)).alias(f"{m}_type"))
-    typed = members.select("*", *typed_cols)
-    obj = F.col("_obj")
-    amount = F.when(obj, J.typed_numeric(F.col("_amount"), F.col("_amount_type"), AMOUNT_TYPE))
-    rate = F.when(obj, J.typed_numeric(F.col("_rate"), F.col("_rate_type"), RATE_TYPE))
-    values = typed.select(
-        "txn_id", "topic", "ts", "key", *[f"raw_{c}" for c in carry], "_obj", "_amount", "_rate",
-        amount.alias("amount"), rate.alias("exchange_rate"),
-        F.when(obj, J.typed_integer(F.col("_manager"), F.col("_manager_type"))).alias("manager_id"),
-        F.when(obj, J.typed_string(F.col("_name"), F.col("_name_type"))).alias("currency_name"))
-    kind = topic_to_kind(F.col("topic"))
-    reason = (F.when(F.col("key").isNull(), F.lit(NO_KEY))
-              .when(~F.col("_obj"), F.lit(NOT_JSON))
-              .when(F.col("_amount").isNull(), F.lit(NO_AMOUNT))
-              .when(F.col("_rate").isNull(), F.lit(NO_RATE))
-              .when(F.col("amount").isNull() | F.col("exchange_rate").isNull(), F.lit(NOT_NUMBER))
-              .when(kind.isNull(), F.lit(UNKNOWN_TOPIC)))
-    return values.select(
-        "txn_id", "topic", kind.alias("kind"), "ts", F.col("key").alias("client_id"),
-        "manager_id", "amount", "currency_name", "exchange_rate", reason.alias("reason"),
-        *[f"raw_{c}" for c in carry])
+    return _named(_coded_records(events, carry))
 
 
-def _once(typed: DataFrame) -> DataFrame:
+def _once(coded: DataFrame) -> DataFrame:
     """One row per ``txn_id`` (copies of a record are identical rows).
 
-    Callers filter on ``reason`` only after this.  A filter below it, or
+    Callers filter on the fault only after this.  A filter below it, or
     above a ``distinct`` over all columns, would be pushed down into the
     parse projections and evaluate the whole parse a second time inside the
     filter; above a de-duplication on ``txn_id`` alone it stays put and reads
     a plain column.
     """
-    return typed.dropDuplicates(["txn_id"])
+    return coded.dropDuplicates(["txn_id"])
+
+
+def _usable(events: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    return _named(_once(_coded_records(events, carry)).where(F.col("fault") == 0))
 
 
 def parse_transactions(events: DataFrame) -> DataFrame:
@@ -127,11 +138,9 @@ def parse_transactions(events: DataFrame) -> DataFrame:
     fields that cannot be read are null.  ``manager_id`` is the integer as
     sent (0 stays 0).
     """
-    return (_once(typed_records(events))
-            .select("txn_id", "kind", "ts", "client_id", "manager_id", "amount",
-                    "currency_name", "exchange_rate",
-                    (F.col("client_id").isNotNull() & F.col("amount").isNotNull()
-                     & F.col("exchange_rate").isNotNull()).alias("valid")))
+    valid = F.col("client_id").isNotNull() & F.col("amount").isNotNull() & F.col("exchange_rate").isNotNull()
+    return (published(_named(_once(_coded_records(events))).withColumn("valid", valid))
+            .select("txn_id", "kind", "ts", "client_id", "manager_id", "amount", "currency_name", "exchange_rate", "valid"))
 
 
 def quarantine_malformed(events: DataFrame, keep_raw: bool = False) -> DataFrame:
@@ -143,8 +152,8 @@ def quarantine_malformed(events: DataFrame, keep_raw: bool = False) -> DataFrame
     """
     carry = ("ts", "key", "value") if keep_raw else ()
     extra = [F.col(f"raw_{c}").alias(c) for c in carry]
-    typed = typed_records(events, carry).select("txn_id", "topic", "reason", *extra)
-    return _once(typed).where(F.col("reason").isNotNull())
+    return (_named(_once(_coded_records(events, carry)).where(F.col("fault") > 0))
+            .select("txn_id", "topic", "reason", *extra))
 
 
 def quarantine_summary(quarantined: DataFrame) -> DataFrame:
@@ -161,9 +170,8 @@ def valid_events(events: DataFrame) -> DataFrame:
     becomes null.  ``eur = amount * exchange_rate`` and ``signed_eur`` (credits
     negated) are exact decimals here; reports cast their sums to double.
     """
-    typed = _once(typed_records(events)).where(F.col("reason").isNull())
     eur = F.col("amount") * F.col("exchange_rate")
-    return (typed
+    return (_usable(events)
             .select("txn_id", "kind", "ts", "client_id",
                     F.when(F.col("manager_id") != 0, F.col("manager_id")).alias("manager_id"),
                     "amount", "currency_name", "exchange_rate",
@@ -173,7 +181,7 @@ def valid_events(events: DataFrame) -> DataFrame:
 
 def ledger_table(valid: DataFrame) -> DataFrame:
     """The published ledger layout: euro columns as double."""
-    return valid.select("txn_id", "kind", "ts", "client_id", "manager_id", "amount",
+    return published(valid).select("txn_id", "kind", "ts", "client_id", "manager_id", "amount",
                         "currency_name", "exchange_rate",
                         F.col("eur").cast("double").alias("eur"),
                         F.col("signed_eur").cast("double").alias("signed_eur"))
@@ -193,7 +201,6 @@ def rekey_by_field(events: DataFrame) -> DataFrame:
     ``key`` is the body's integer ``manager_id`` (null when absent, null or 0),
     ``client_id`` the original record key, ``value`` the raw body unchanged.
     """
-    typed = _once(typed_records(events.where(F.col("topic") == "Payments"), ("value",)))
-    return (typed.where(F.col("reason").isNull())
+    return (_usable(events.where(F.col("topic") == "Payments"), ("value",))
             .select("txn_id", F.when(F.col("manager_id") != 0, F.col("manager_id")).alias("key"),
                     "client_id", F.col("raw_value").alias("value")))

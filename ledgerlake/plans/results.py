@@ -101,7 +101,7 @@ class Pipeline:
 
 
 def _ledger_view(df: DataFrame) -> DataFrame:
-    return df.select("txn_id", "kind", "ts", "client_id", "manager_id", "amount",
+    return L.published(df).select("txn_id", "kind", "ts", "client_id", "manager_id", "amount",
                      "currency_name", "exchange_rate", "eur", "signed_eur")
 
 

@@ -30,6 +30,12 @@ BODIES = [
     (17, '{\n "value": 2.5e0, "note": "x", "currencyExchangeRate": 1e-3\n}', None, 0.0025),
     (18, '  {"currencyExchangeRate":"-1","value":"-4.5"}', None, 4.5),
     (19, '{"value":0.000037,"currencyExchangeRate":0.000037}', None, 0.000037 * 0.000037),
+    (20, '{"value":1,"currencyExchangeRate":1}]{}', "not_json", None),
+    (21, '{"value":1,"currencyExchangeRate":1}] x}', "not_json", None),
+    (22, '{"value":1,"currencyExchangeRate":1},{}', "not_json", None),
+    (23, '{"value":3,"currencyExchangeRate":2,"note":{"a":"}{"}}', None, 6.0),
+    (24, '{"value":1000000000000,"currencyExchangeRate":0.0000004}', None, 400_000.0),
+    (25, '{"value":"2","currencyExchangeRate":0.0000004}', None, 0.0000008),
 ]
 
 
@@ -181,8 +187,8 @@ def test_text_after_a_value_is_rejected(spark):
 
     bodies = [('{"value": 1}', True), (' {"value": 1}\n', True), ('{"value": 1} trailing', False),
               ('{"value": 1}{"value": 2}', False), ('{"value": 1},{"value": 2}', False), ("[1]", False)]
-    df = spark.createDataFrame(bodies, "t string, ok boolean").withColumn("b", J.parse_body(F.col("t")))
-    got = df.select("t", "ok", J.is_json_object(F.col("t"), F.col("b")).alias("got")).collect()
+    df = spark.createDataFrame(bodies, "t string, ok boolean")
+    got = df.select("t", "ok", J.json_object(F.col("t")).isNotNull().alias("got")).collect()
     assert [r["got"] for r in got] == [r["ok"] for r in got]
     line = spark.createDataFrame([("A \u0085", "0.5\u0085"), ("\tA ", "0.5")], "name string, rate string")
     out = line.select(N.trim_control(F.col("name")), N.is_rate_numeral(F.col("rate"))).collect()
