@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.calendar import utc_month
 from ledgerlake.operators.aggregates import client_totals_exact
 from ledgerlake.operators.dimensions import EURO_ID, EURO_NAME
+from ledgerlake.operators.temporal import time_bucket
 
 
 def _zero(c: str):
@@ -91,6 +92,27 @@ def enrich_transactions(valid: DataFrame, clients_df: DataFrame,
                     "currency_id", "stored_rate"))
 
 
+def enrich_transactions_as_of(valid: DataFrame, history: DataFrame, newest: Column, bucket_days: int = 30) -> DataFrame:
+    """Each valid event with its client's name and manager valid at the event's own time.
+
+    ``history`` as from ``client_history``; ``newest`` is the time of the newest event.  A
+    version is copied to each stretch of ``bucket_days`` in which it was valid, and events
+    meet versions by client and stretch, so a busy client's events are spread over many
+    tasks.  Versions don't overlap: an event meets one at most.  Events from before the
+    client was first seen have nulls.
+    """
+    versions = (history.withColumn("bucket", F.explode(F.sequence(
+                    time_bucket(F.col("valid_from"), bucket_days),
+                    time_bucket(F.greatest("valid_from", F.coalesce("valid_to", newest)), bucket_days))))
+                .select(F.col("client_id").alias("of"), "bucket", F.col("name").alias("client_name"),
+                        F.col("manager_id").alias("client_manager_id"), "valid_from", "valid_to"))
+    events = valid.select("txn_id", "client_id", "ts", time_bucket(F.col("ts"), bucket_days).alias("at"))
+    then = ((F.col("client_id") == F.col("of")) & (F.col("at") == F.col("bucket")) & (F.col("ts") >= F.col("valid_from"))
+            & (F.col("valid_to").isNull() | (F.col("ts") < F.col("valid_to"))))
+    return (events.join(versions, then, "left")
+            .select("txn_id", "client_id", "ts", "client_name", "client_manager_id", "valid_from"))
+
+
 def currency_exposure(valid: DataFrame, currencies_df: DataFrame) -> DataFrame:
     """Euro credits and payments per currency name as sent, and whether it is stored.
 

@@ -76,8 +76,36 @@ def non_payers_by_manager(managers_df: DataFrame, clients_df: DataFrame,
 
 # --- snapshot x payment interval join -------------------------------------------
 
+PERIOD_DAYS = 10
+
+
+def payment_periods(pays: DataFrame, period_days: int = PERIOD_DAYS) -> DataFrame:
+    """Payments reduced to ``client_id, period, first_ts, last_ts``: one row per client and short period."""
+    return (pays.groupBy("client_id", time_bucket(F.col("ts"), period_days).alias("period"))
+            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
+
+
+def snapshots_with_payment(snapshots: DataFrame, periods: DataFrame, key: str, days: int = LOOKBACK_DAYS,
+                           period_days: int = PERIOD_DAYS) -> DataFrame:
+    """The ``key`` of each snapshot whose client paid within ``days`` of it, bounds included.
+
+    Any payment in an inner period of a snapshot's range lies in the range.  The first
+    period needs its latest payment at or after the start of the range, the last one its
+    earliest at or before the end.  This is exact because the range is longer than two periods.
+    """
+    low, high = F.col("snapshot_ts") - _days(days), F.col("snapshot_ts") + _days(days)
+    covered = (snapshots.select(F.col(key).alias("_key"), F.col("client_id").alias("_client"), low.alias("low"), high.alias("high"),
+                                time_bucket(low, period_days).alias("begin"), time_bucket(high, period_days).alias("end"))
+               .withColumn("_period", F.explode(F.sequence("begin", "end"))))
+    hit = ((F.col("period") > F.col("begin")) & (F.col("period") < F.col("end"))
+           | (F.col("period") == F.col("begin")) & (F.col("last_ts") >= F.col("low"))
+           | (F.col("period") == F.col("end")) & (F.col("first_ts") <= F.col("high")))
+    return (covered.join(periods, (F.col("_client") == F.col("client_id")) & (F.col("_period") == F.col("period")))
+            .where(hit).select(F.col("_key").alias(key)).distinct())
+
+
 def client_payment_interval_join(snapshots: DataFrame, pays: DataFrame,
-                                 days: int = LOOKBACK_DAYS, presence_days: int = 10) -> DataFrame:
+                                 days: int = LOOKBACK_DAYS, presence_days: int = PERIOD_DAYS) -> DataFrame:
     """Every snapshot paired with each payment of its client within ``days``.
 
     ``snapshots``: ``feed_offset, client_id, snapshot_ts``; ``pays``:
@@ -91,14 +119,8 @@ def client_payment_interval_join(snapshots: DataFrame, pays: DataFrame,
     inner join lets adaptive execution split a hot client's bucket on both
     sides.
 
-    Snapshots without pairs are found without the pairs: payments are first
-    reduced to one row per ``(client, presence bucket)`` with their earliest
-    and latest time.  A snapshot's range covers several presence buckets;
-    any payment in an inner bucket lies in range, the first bucket needs its
-    latest payment at or after the range start, the last its earliest at or
-    before the range end.  That test is exact because the range is longer
-    than two presence buckets, and the reduced table has one row per key, so
-    no hot key reaches that join.
+    Snapshots without pairs are found without the pairs, from payments reduced to
+    one row per client and short period, so no hot key reaches that join.
     """
     width = 2 * days
     presence_days = max(1, min(presence_days, days))
@@ -116,21 +138,7 @@ def client_payment_interval_join(snapshots: DataFrame, pays: DataFrame,
              .select("feed_offset", "client_id", "snapshot_ts", "txn_id",
                      F.lit(True).alias("paid")))
 
-    presence = (pays.groupBy(F.col("client_id").alias("p_client"),
-                             time_bucket(F.col("ts"), presence_days).alias("p_pb"))
-                .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
-    lo = F.col("snapshot_ts") - d
-    hi = F.col("snapshot_ts") + d
-    covered = snapshots.select(
-        "feed_offset", "client_id", "snapshot_ts",
-        time_bucket(lo, presence_days).alias("lo_pb"), time_bucket(hi, presence_days).alias("hi_pb"))
-    covered = covered.select("*", F.explode(F.sequence("lo_pb", "hi_pb")).alias("pb"))
-    hit = ((F.col("pb") > F.col("lo_pb")) & (F.col("pb") < F.col("hi_pb"))
-           | (F.col("pb") == F.col("lo_pb")) & (F.col("last_ts") >= lo)
-           | (F.col("pb") == F.col("hi_pb")) & (F.col("first_ts") <= hi))
-    matched = (covered.join(presence, (covered.client_id == presence.p_client)
-                            & (covered.pb == presence.p_pb))
-               .where(hit).select("feed_offset").distinct())
+    matched = snapshots_with_payment(snapshots, payment_periods(pays, presence_days), "feed_offset", days, presence_days)
     unmatched = (snapshots.join(matched, "feed_offset", "left_anti")
                  .select("feed_offset", "client_id", "snapshot_ts",
                          F.lit(None).cast("bigint").alias("txn_id"), F.lit(False).alias("paid")))
@@ -143,15 +151,11 @@ def _chunk(ts_col, chunk_days: int):
     return time_bucket(ts_col, chunk_days)
 
 
-def running_client_totals(valid: DataFrame, chunk_days: int = CHUNK_DAYS) -> DataFrame:
-    """Each client's credits, payments and balance after every one of its events.
-
-    Order per client: ``ts``, then kind (credit before payment), then
-    ``txn_id``.  Exact decimal sums, reported as double.
-    """
+def _running(valid: DataFrame, chunk_days: int) -> DataFrame:
+    """Each event with its exact ``signed_eur`` and its client's totals up to it, ``credits`` and ``payments``."""
     eur = F.col("eur")
     ev = valid.select(
-        "txn_id", "client_id", "ts", "kind",
+        "txn_id", "client_id", "ts", "kind", "signed_eur",
         F.when(F.col("kind") == CREDIT, eur).otherwise(F.lit(0)).alias("c"),
         F.when(F.col("kind") == PAYMENT, eur).otherwise(F.lit(0)).alias("p"),
         _chunk(F.col("ts"), chunk_days).alias("chunk"))
@@ -164,13 +168,54 @@ def running_client_totals(valid: DataFrame, chunk_days: int = CHUNK_DAYS) -> Dat
         F.coalesce(F.sum("pp").over(before), F.lit(0)).alias("op"))
     upto = (Window.partitionBy("client_id", "chunk").orderBy("ts", "kind", "txn_id")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    tc = F.col("oc") + F.sum("c").over(upto)
-    tp = F.col("op") + F.sum("p").over(upto)
     return (ev.join(offsets, ["client_id", "chunk"])
-            .select("txn_id", "client_id", "ts",
-                    tc.cast("double").alias("total_credits"),
-                    tp.cast("double").alias("total_payments"),
-                    (tp - tc).cast("double").alias("current_balance")))
+            .select("txn_id", "client_id", "ts", "kind", "chunk", "signed_eur",
+                    (F.col("oc") + F.sum("c").over(upto)).alias("credits"), (F.col("op") + F.sum("p").over(upto)).alias("payments")))
+
+
+def running_client_totals(valid: DataFrame, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+    """Each client's credits, payments and balance after every one of its events.
+
+    Order per client: ``ts``, then kind (credit before payment), then
+    ``txn_id``.  Exact decimal sums, reported as double.
+    """
+    return _running(valid, chunk_days).select(
+        "txn_id", "client_id", "ts", F.col("credits").cast("double").alias("total_credits"),
+        F.col("payments").cast("double").alias("total_payments"),
+        (F.col("payments") - F.col("credits")).cast("double").alias("current_balance"))
+
+
+def running_balances(valid: DataFrame, chunk_days: int = CHUNK_DAYS) -> DataFrame:
+    """Each event with its client's exact balance after it (``balance``) and before it (``before``)."""
+    balance = F.col("payments") - F.col("credits")
+    return _running(valid, chunk_days).select("txn_id", "client_id", "ts", "kind", "chunk", balance.alias("balance"),
+                                              (balance - F.col("signed_eur")).alias("before"))
+
+
+def debt_episodes(balances: DataFrame) -> DataFrame:
+    """Every period in which a client was in debt: first event, start, end and lowest balance.
+
+    ``balances`` as from ``running_balances``; it is read twice, so it should be a
+    written table.  An episode starts with an event that takes the balance below zero and
+    ends with the next one that takes it back; one that has not ended has no end.  The
+    balance before an event tells both without looking at other events, and episodes are
+    counted per client and chunk of time first, so no client's events are sorted together.
+    """
+    starts = (F.col("balance") < 0) & (F.col("before") >= 0)
+    moved = balances.where((F.col("balance") < 0) | (F.col("before") < 0)).withColumn("starts", starts.cast("long"))
+    chunks = moved.groupBy("client_id", "chunk").agg(F.sum("starts").alias("n"))
+    earlier = Window.partitionBy("client_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select("client_id", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier"))
+    upto = (Window.partitionBy("client_id", "chunk").orderBy("ts", "kind", "txn_id")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = (moved.join(chunks, ["client_id", "chunk"])
+                .withColumn("episode", F.col("earlier") + F.sum("starts").over(upto)))
+    return (numbered.groupBy("client_id", "episode")
+            .agg(F.max(F.when(F.col("starts") == 1, F.col("txn_id"))).alias("first_txn_id"),
+                 F.max(F.when(F.col("starts") == 1, F.col("ts"))).alias("started"),
+                 F.max(F.when(F.col("balance") >= 0, F.col("ts"))).alias("ended"),
+                 F.min("balance").cast("double").alias("lowest_balance"))
+            .select("first_txn_id", "client_id", "started", "ended", "lowest_balance"))
 
 
 def manager_peak_revenue(valid: DataFrame, chunk_days: int = CHUNK_DAYS) -> DataFrame:
@@ -240,3 +285,33 @@ def quiet_clients(activity: DataFrame, min_days: int = 90) -> DataFrame:
     quiet = F.floor((F.unix_seconds(newest) - F.unix_seconds(F.col("last_event"))) / F.lit(86_400))
     return (activity.select("client_id", "last_event", quiet.cast("bigint").alias("quiet_days"))
             .where(F.col("quiet_days") >= min_days))
+
+
+# --- amounts out of the ordinary --------------------------------------------------
+
+def typical_sizes(valid: DataFrame) -> DataFrame:
+    """``client_id`` and ``twice``, twice the exact median of the euros of its events, signs and zeros left out.
+
+    ``valid`` is read twice.  Sizes are counted in narrow classes first; only the class or
+    two that hold the middle are sorted, so no client's events are sorted together.
+    """
+    sizes = valid.select("client_id", F.abs("eur").alias("size")).where(F.col("size") > 0).withColumn(
+        "class", F.floor(F.log2(F.col("size").cast("double")) * 16))
+    upto = Window.partitionBy("client_id").orderBy("class")
+    classes = (sizes.groupBy("client_id", "class").agg(F.count(F.lit(1)).alias("n"))
+               .select("client_id", "class", "n", (F.sum("n").over(upto) - F.col("n")).alias("smaller"),
+                       F.sum("n").over(Window.partitionBy("client_id")).alias("all")))
+    low, high = F.floor((F.col("all") - 1) / 2), F.floor(F.col("all") / 2)
+    middle = classes.where((F.col("smaller") <= high) & (F.col("smaller") + F.col("n") > low))
+    rank = F.col("smaller") + F.row_number().over(Window.partitionBy("client_id", "class").orderBy("size")) - 1
+    return (sizes.join(middle, ["client_id", "class"]).withColumn("rank", rank)
+            .where((F.col("rank") == low) | (F.col("rank") == high))
+            .groupBy("client_id").agg((F.min("size") + F.max("size")).alias("twice")))
+
+
+def unusual_amounts(valid: DataFrame, factor: int = 100) -> DataFrame:
+    """Events of more than ``factor`` times the size that is typical for their client."""
+    return (valid.select("txn_id", "client_id", "eur").join(typical_sizes(valid), "client_id")
+            .where(F.abs("eur") * 2 > F.col("twice") * factor)
+            .select("txn_id", "client_id", F.col("eur").cast("double").alias("eur"),
+                    (F.col("twice").cast("double") / 2).alias("typical_eur")))

@@ -17,6 +17,13 @@ from ledgerlake.sources.files import read_table
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 
+def written(rows: DataFrame, job: str) -> DataFrame:
+    """``rows`` written as a table in the shared folder, for plans that read them more than once."""
+    path = os.path.join(run_dir(rows.sparkSession, job), "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 class Tables:
     """Lazy accessors for the landed tables under ``tables_dir``."""
 
@@ -47,10 +54,7 @@ class Tables:
         twice.  The written table cuts the lineage there instead, and its
         Parquet scan still prunes columns for each branch.
         """
-        valid = L.valid_events(self.events())
-        path = os.path.join(run_dir(self.spark, "valid-events"), "events")
-        valid.write.parquet(path)
-        return self.spark.read.schema(valid.schema).parquet(path)
+        return written(self.valid(), "valid-events")
 
     # dimensions
     def clients(self) -> DataFrame:

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import aggregates as A
 from ledgerlake.operators import dimensions as D
+from ledgerlake.operators import forecast
 from ledgerlake.operators import ledger as L
 from ledgerlake.operators import ranking as R
 from ledgerlake.operators import reports as P
 from ledgerlake.operators import temporal as T
-from ledgerlake.plans.inputs import DEFAULT_AS_OF, Tables
-from ledgerlake.plans.dimensions import CLIENT_SNAPSHOTS_SQL
+from ledgerlake.plans.inputs import DEFAULT_AS_OF, Tables, written
+from ledgerlake.plans.dimensions import CLIENT_HISTORY_SQL, CLIENT_SNAPSHOTS_SQL
 from ledgerlake.plans.records import with_valid
 from ledgerlake.session import run_dir, shared_dir
 
@@ -123,6 +124,33 @@ def enrich_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.enrich_transactions(t.valid(), t.clients(), t.currencies())
 
 
+def enrich_transactions_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every event with its client's name and manager as they were at the time of the event."""
+    t = Tables(spark, tables_dir)
+    valid = t.valid_once()
+    return P.enrich_transactions_as_of(valid, D.client_history(t.client_feed()), valid.select(F.max("ts")).scalar())
+
+
+def debt_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every period in which a client was in debt."""
+    return T.debt_episodes(written(T.running_balances(Tables(spark, tables_dir).valid_once()), "balances"))
+
+
+def unusual_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events of more than a hundred times the size that is typical for their client."""
+    return T.unusual_amounts(Tables(spark, tables_dir).valid_once())
+
+
+def non_payer_forecast(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """How likely each client is to make no payment in the next 60 days.
+
+    By default the forecast is made 60 days before the newest event, so that it can be judged.
+    """
+    valid = Tables(spark, tables_dir).valid_once()
+    judged = valid.select(F.max("ts") - F.expr(f"INTERVAL {T.LOOKBACK_DAYS} DAYS")).scalar()
+    return forecast.non_payer_forecast(valid, judged if as_of is None else F.lit(as_of))
+
+
 def currency_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return P.currency_exposure(t.valid(), t.currencies())
@@ -541,3 +569,34 @@ WITH named AS (
 SELECT g.client_id, count(DISTINCT g.id) AS merged_ids, coalesce(sum(v.signed_eur), 0)::DOUBLE AS current_balance
 FROM grouped g LEFT JOIN valid_events v ON v.client_id = g.id GROUP BY g.client_id
 """)
+
+ENRICH_TRANSACTIONS_AS_OF_SQL = with_valid(f"""
+WITH history AS ({CLIENT_HISTORY_SQL})
+SELECT v.txn_id, v.client_id, v.ts, h.name AS client_name, h.manager_id AS client_manager_id, h.valid_from
+FROM valid_events v LEFT JOIN history h ON h.client_id = v.client_id AND h.valid_from <= v.ts
+  AND (h.valid_to IS NULL OR v.ts < h.valid_to)
+""")
+
+DEBT_EPISODES_SQL = with_valid("""
+WITH run AS (
+  SELECT *, sum(signed_eur) OVER (PARTITION BY client_id ORDER BY ts, kind, txn_id) AS balance FROM valid_events
+), marked AS (
+  SELECT *, lead(ts) OVER w AS next_ts,
+         count(*) FILTER (WHERE balance >= 0) OVER w AS episode FROM run WINDOW w AS (PARTITION BY client_id ORDER BY ts, kind, txn_id)
+)
+SELECT arg_min(txn_id, (ts, kind, txn_id)) AS first_txn_id, client_id, min(ts) AS started,
+       CASE WHEN count(*) = count(next_ts) THEN max(next_ts) END AS ended, CAST(min(balance) AS DOUBLE) AS lowest_balance
+FROM marked WHERE balance < 0 GROUP BY client_id, episode
+""")
+
+UNUSUAL_AMOUNTS_SQL = with_valid("""
+WITH ranked AS (
+  SELECT client_id, abs(eur) AS size, row_number() OVER (PARTITION BY client_id ORDER BY abs(eur)) AS place,
+         count(*) OVER (PARTITION BY client_id) AS n FROM valid_events WHERE eur <> 0
+), typical AS (
+  SELECT client_id, min(size) + max(size) AS twice FROM ranked
+  WHERE place IN ((n + 1) // 2, n // 2 + 1) GROUP BY client_id
+)
+SELECT txn_id, client_id, CAST(eur AS DOUBLE) AS eur, CAST(twice AS DOUBLE) / 2 AS typical_eur
+FROM valid_events JOIN typical USING (client_id) WHERE abs(eur) * 2 > 100 * twice
+""")

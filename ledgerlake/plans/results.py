@@ -23,6 +23,7 @@ from ledgerlake.operators import dimensions as D
 from ledgerlake.operators import ledger as L
 from ledgerlake.operators import ranking as R
 from ledgerlake.operators import reconcile as C
+from ledgerlake.operators.temporal import payment_periods, snapshots_with_payment
 from ledgerlake.plans.dimensions import CLIENT_SNAPSHOTS_SQL
 from ledgerlake.plans.inputs import Tables
 from ledgerlake.plans.records import with_valid
@@ -79,8 +80,7 @@ class Pipeline:
         return b
 
     def no_payers(self) -> FS.NoPayersStream:
-        return FS.NoPayersStream(self.tables["nopayments"], os.path.join(self.root, "results"),
-                                 self.ledger_path)
+        return FS.NoPayersStream(self.tables["nopayments"], os.path.join(self.root, "results"))
 
     def run_no_payers(self) -> FS.NoPayersStream:
         n = self.no_payers()
@@ -247,12 +247,9 @@ def refresh_result_tables(spark: SparkSession, tables_dir: str,
     balances = A.balances_exact(valid)
     snaps = D.client_snapshots(t.client_feed()).groupBy("client_id").agg(
         F.max("poll_ts").alias("snapshot_ts"))
-    pays = L.payments(valid).select(F.col("client_id").alias("p_client"), "ts")
-    d = F.expr("INTERVAL 60 DAYS")
-    paid = snaps.join(pays, (snaps.client_id == pays.p_client) & (pays.ts >= snaps.snapshot_ts - d)
-                      & (pays.ts <= snaps.snapshot_ts + d), "left_semi")
+    paid = snapshots_with_payment(snaps, payment_periods(L.payments(valid)), "client_id")
     nopayments = (snaps.select("client_id")
-                  .join(paid.select("client_id", F.lit(True).alias("p")), "client_id", "left")
+                  .join(paid.withColumn("p", F.lit(True)), "client_id", "left")
                   .select("client_id", F.coalesce(F.col("p"), F.lit(False)).alias("paid")))
     outputs = {
         "creditsperclient": A.credits_per_client(valid),

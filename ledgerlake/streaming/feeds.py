@@ -23,11 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlake.functions.calendar import utc_month
 from ledgerlake.operators import dimensions as D
 from ledgerlake.operators.ledger import PAYMENT
-from ledgerlake.operators.temporal import LOOKBACK_DAYS, time_bucket
-from ledgerlake.streaming.ingest import LEDGER_SCHEMA
+from ledgerlake.operators.temporal import LOOKBACK_DAYS, payment_periods, snapshots_with_payment, time_bucket
 from ledgerlake.streaming.result_tables import KeyedTable, path_exists
 
 CLIENT_DIMENSION = T.StructType([
@@ -87,71 +85,57 @@ NO_PAYMENTS_SCHEMA = T.StructType([
     T.StructField("client_id", T.LongType()), T.StructField("paid", T.BooleanType())])
 
 
+PERIODS_SCHEMA = T.StructType([
+    T.StructField("client_id", T.LongType()), T.StructField("period", T.LongType()),
+    T.StructField("first_ts", T.TimestampType()), T.StructField("last_ts", T.TimestampType())])
+
+
 class NoPayersStream:
     """Keeps ``nopayments``: did each client pay within 60 days of its latest snapshot.
 
     Two triggers move a client's answer: a newer snapshot in the client feed
     and a new payment in the ledger.  Either way only the clients in the
-    batch are recomputed, from their latest snapshot and their payments in
-    the ledger table, and written as absolute values.
+    batch are recomputed and written as absolute values.  Payments are kept as a
+    summary, the first and last of each client and short period, so neither trigger
+    reads the ledger, and a busy client is a few rows.  Merging a batch into the summary
+    twice changes nothing.
     """
 
-    def __init__(self, table: KeyedTable, root: str, ledger_path: str,
-                 days: int = LOOKBACK_DAYS):
+    def __init__(self, table: KeyedTable, root: str, days: int = LOOKBACK_DAYS):
         self.table = table
-        self.ledger_path = ledger_path
         self.days = days
         self.snapshots = KeyedTable(os.path.join(root, "client_snapshots"), SNAPSHOT_SCHEMA,
                                     ["client_id"], newer=["snapshot_ts"])
+        self.periods = KeyedTable(os.path.join(root, "payment_periods"), PERIODS_SCHEMA, ["client_id", "period"])
 
-    def _payments(self, spark: SparkSession, snaps: DataFrame) -> DataFrame:
-        """Ledger payments in the months the snapshots' look-back ranges can reach.
-
-        The range is two scalars read from the (small) snapshot frame; as
-        literals they prune the ledger's ``event_month`` partitions.
-        """
-        if not path_exists(spark, self.ledger_path):
-            return spark.createDataFrame([], LEDGER_SCHEMA).select("client_id", "ts")
-        d = F.expr(f"INTERVAL {int(self.days)} DAYS")
-        lo, hi = snaps.agg(utc_month(F.min("snapshot_ts") - d),
-                           utc_month(F.max("snapshot_ts") + d)).first()
-        led = spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
-        if lo is None:
-            return led.where(F.lit(False)).select("client_id", "ts")
-        months = (F.col("event_month") >= F.lit(lo)) & (F.col("event_month") <= F.lit(hi))
-        return led.where(months & (F.col("kind") == PAYMENT)).select("client_id", "ts")
-
-    def _recompute(self, spark: SparkSession, snaps: DataFrame, tag: str) -> None:
-        snaps = snaps.persist()
-        try:
-            self._write_paid(spark, snaps, tag)
-        finally:
-            snaps.unpersist()
-
-    def _write_paid(self, spark: SparkSession, snaps: DataFrame, tag: str) -> None:
-        pays = self._payments(spark, snaps)
-        d = F.expr(f"INTERVAL {int(self.days)} DAYS")
-        cond = ((snaps.client_id == pays.client_id) & (pays.ts >= snaps.snapshot_ts - d)
-                & (pays.ts <= snaps.snapshot_ts + d))
-        paid = snaps.join(pays, cond, "left_semi").select("client_id", F.lit(True).alias("p"))
-        result = (snaps.select("client_id").join(paid, "client_id", "left")
+    def _recompute(self, spark: SparkSession, touched: DataFrame, tag: str) -> None:
+        snaps = self.snapshots.read(spark).join(touched, "client_id", "left_semi")
+        paid = snapshots_with_payment(snaps, self.periods.read(spark), "client_id", self.days)
+        result = (snaps.select("client_id").join(paid.withColumn("p", F.lit(True)), "client_id", "left")
                   .select("client_id", F.coalesce(F.col("p"), F.lit(False)).alias("paid")))
         self.table.apply(result, tag)
 
     def process_feed(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        tag = f"feed-{batch_id:012d}"
         latest = (D.client_snapshots(batch).groupBy("client_id")
-                  .agg(F.max("poll_ts").alias("snapshot_ts")))
-        self.snapshots.apply(latest, f"feed-{batch_id:012d}")
-        touched = latest.select("client_id")
-        snaps = self.snapshots.read(spark).join(touched, "client_id", "left_semi")
-        self._recompute(spark, snaps, f"feed-{batch_id:012d}")
+                  .agg(F.max("poll_ts").alias("snapshot_ts"))).persist()
+        try:
+            self.snapshots.apply(latest, tag)
+            self._recompute(batch.sparkSession, latest.select("client_id"), tag)
+        finally:
+            latest.unpersist()
 
     def process_payments(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        touched = batch.where(F.col("kind") == PAYMENT).select("client_id").distinct()
-        snaps = self.snapshots.read(spark).join(touched, "client_id", "left_semi")
-        self._recompute(spark, snaps, f"ledger-{batch_id:012d}")
+        tag = f"ledger-{batch_id:012d}"
+        new = payment_periods(batch.where(F.col("kind") == PAYMENT)).persist()
+        try:
+            key = ["client_id", "period"]
+            stored = self.periods.read(batch.sparkSession).join(new, key, "left_semi")
+            merged = new.unionByName(stored).groupBy(*key).agg(F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+            self.periods.apply(merged, tag)
+            self._recompute(batch.sparkSession, new.select("client_id").distinct(), tag)
+        finally:
+            new.unpersist()
 
     def start_feed(self, feed_stream: DataFrame, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
