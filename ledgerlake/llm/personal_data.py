@@ -9,8 +9,10 @@ octets, card checksum, phone length, bank account checksum.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import accumulate
 from typing import NamedTuple
 
 import ahocorasick
@@ -49,9 +51,11 @@ class Kind(NamedTuple):
     valid: Callable[[str], bool]
 
 
-EMAIL = Kind(re.compile(r"[A-Za-z0-9._%+@-]*"),
-             re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), lambda m: True)
-IP = Kind(re.compile(r"[0-9.]*"), re.compile(r"[0-9]+(?:\.[0-9]+){3}"),
+# The parts of an address before its at-sign, and from it on.
+LOCAL = re.compile(r"[A-Za-z0-9._%+-]*")
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+# An address starts with a whole number, so no other digit needs to be tried.
+IP = Kind(re.compile(r"[0-9.]*"), re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"),
           lambda m: all(len(p.lstrip("0")) <= 3 and int(p[-3:]) <= 255 for p in m.split(".")))
 CARD = Kind(re.compile(r"[0-9 -]*"), re.compile(r"[0-9](?:[ -]?[0-9])+"),
             lambda m: 13 <= len(d := _digits(m)) <= 19 and luhn(d))
@@ -68,7 +72,7 @@ ACCOUNT = Kind(re.compile(NEAR_CUE.pattern + r"(?:(?<=[\w-])[\w-]+)?"),
 LOGIN = Kind(re.compile(r"[^\s\"'<>]*"), re.compile(r"(?<=://)[^\s/:@]+:[^\s/@]+(?=@)"), lambda m: True)
 
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE,
+KINDS = {"ip": IP, "card": CARD, "phone": PHONE,
          "iban": IBAN, "account": ACCOUNT, "login": LOGIN}
 CUES = {"@": ("email",), "+": ("phone",), "://": ("login",), "IBAN": ("iban",),
         **{d: ("card",) for d in "0123456789"}, **{f".{d}": ("ip",) for d in "0123456789"},
@@ -104,11 +108,18 @@ def find_spans(text: str) -> list[Span]:
 
     Spans of the added kinds that touch one of the four base kinds are left out.
     """
-    found: dict[str, list[Span]] = {k: [] for k in KINDS}
-    parsed = dict.fromkeys(KINDS, 0)
+    found: dict[str, list[Span]] = {k: [] for k in (*BASE_KINDS, *KINDS)}
+    parsed = dict.fromkeys(found, 0)
     for last, (size, kinds) in _automaton().iter(text):
         cue = last + 1 - size
         for name in kinds:
+            if name == "email":
+                domain = DOMAIN.match(text, cue)
+                begin = _left(text, cue, parsed[name], LOCAL) if domain else cue
+                if begin < cue:
+                    found[name].append(Span(name, begin, domain.end()))
+                parsed[name] = domain.end() if begin < cue else cue + 1
+                continue
             # A cue within an earlier one's surroundings still has its own, which may reach further.
             if cue < parsed[name] and (name != "account" or NEAR_CUE.match(text, cue).end() <= parsed[name]):
                 continue
@@ -117,9 +128,12 @@ def find_spans(text: str) -> list[Span]:
             end = parsed[name] = max(kind.stretch.match(text, cue).end(), last + 1)
             found[name] += [Span(name, *m.span()) for m in kind.shape.finditer(text, begin, end)
                             if kind.valid(m.group())]
-    base = [s for k in BASE_KINDS for s in found[k]]
+    base = sorted((s.start, s.end) for k in BASE_KINDS for s in found[k])
+    starts = [start for start, _ in base]
+    # The furthest end of each base span and those before it.
+    reach = [0, *accumulate((end for _, end in base), max)]
     for name in found.keys() - BASE_KINDS:
-        found[name] = [s for s in found[name] if not any(s.start < b.end and b.start < s.end for b in base)]
+        found[name] = [s for s in found[name] if reach[bisect_left(starts, s.end)] <= s.start]
     return [s for spans in found.values() for s in spans]
 
 

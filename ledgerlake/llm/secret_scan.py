@@ -11,6 +11,9 @@ Everything is built-in column functions; a text's matches stay within its row.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +29,16 @@ CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 WINDOW = 20
 # Character class, the pattern that a whole candidate of it matches, and the entropy
 # in bits a character that a window of random characters of the class exceeds.
+def _digits(groups: int) -> str:
+    """A look-ahead for at least so many separate groups of digits, which words and dates seldom have."""
+    return rf"(?=[^0-9]*+(?:[0-9]++[^0-9]++){{{groups - 1}}}[0-9])"
+
+
 CLASSES = (
     ("hex", r"^(?=.*[0-9])[0-9A-Fa-f]+$", 3.0),
-    ("alphanumeric", r"^(?=.*[0-9].*[0-9])(?=.*[A-Za-z])[A-Za-z0-9]+$", 3.5),
-    ("base64", r"^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_=-]+$", 3.7),
+    ("alphanumeric", rf"^{_digits(2)}(?=.*[A-Za-z])[A-Za-z0-9]+$", 3.5),
+    ("base64", rf"^{_digits(2)}(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_=-]+$", 3.7),
+    ("separated", rf"^{_digits(4)}(?=.*[A-Za-z])[A-Za-z0-9+/_=-]+$", 3.7),
 )
 # Documentation samples, zero and counting fillers, UUIDs.
 ALLOWED = (r"(?i)example|sample|placeholder|0{8}|12345678|abcdefgh"
@@ -59,49 +68,39 @@ def _found(text: Column, pattern: str, kind: str, value: int = 0) -> Column:
             .otherwise(F.array().cast(SPANS)))
 
 
-def _weight(count: Column) -> Column:
-    return F.when(count > 1, count * F.log2(count)).otherwise(F.lit(0.0))
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a ``value`` that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def window_entropy(run: Column, window: int = WINDOW) -> Column:
     """Highest Shannon entropy, in bits a character, of any ``window`` neighbouring characters.
 
-    The state holds the count of each ASCII character in the window and the sum
-    of count * log2(count); a step changes the counts of the character that enters
-    and of the one that leaves.
+    A window's entropy follows from the sum of count * log2(count) over its characters.  A
+    character that enters or leaves changes one count by one, which is the number of equal
+    ones among its ``window - 1`` neighbours on that side.  So time grows with the run's length.
     """
-    start = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"),
-                     F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-
-    def counted(counts: Column, total: Column, code: Column, by: int) -> tuple[Column, Column]:
-        before = F.element_at(counts, code + 1)
-        after = F.transform(counts, lambda n, k: F.when(k == code, n + by).otherwise(n))
-        return after, total - _weight(before) + _weight(before + by)
-
-    def enter(state: Column, i: Column) -> Column:
-        counts, total = counted(state["counts"], state["total"],
-                                F.ascii(F.substring(run, i, F.lit(1))), 1)
-        return F.struct(counts.alias("counts"), total.alias("total"), state["best"].alias("best"))
-
-    def leave(state: Column, i: Column) -> Column:
-        counts, total = counted(state["counts"], state["total"],
-                                F.ascii(F.substring(run, i - window, F.lit(1))), -1)
-        return F.struct(counts.alias("counts"), total.alias("total"), state["best"].alias("best"))
-
-    def judged(state: Column, i: Column) -> Column:
-        entropy = F.log2(F.lit(float(window))) - state["total"] / window
-        return F.struct(state["counts"].alias("counts"), state["total"].alias("total"),
-                        F.when(i >= window, F.greatest(state["best"], entropy))
-                        .otherwise(state["best"]).alias("best"))
-
-    # One step enters, leaves or judges: three steps a character keep each state small.
-    steps = F.flatten(F.transform(F.sequence(F.lit(1), F.length(run)), lambda i: F.array(
-        F.struct(i.alias("i"), F.lit(0).alias("act")), F.struct(i.alias("i"), F.lit(1).alias("act")),
-        F.struct(i.alias("i"), F.lit(2).alias("act")))))
-    return F.aggregate(steps, start, lambda s, x: (
-        F.when(x["act"] == 0, enter(s, x["i"]))
-        .when((x["act"] == 1) & (x["i"] > window), leave(s, x["i"]))
-        .when(x["act"] == 2, judged(s, x["i"])).otherwise(s)), lambda s: s["best"])
+    def weight(n: int) -> float:
+        return n * math.log2(n) if n else 0.0
+
+    steps = F.lit([weight(n + 1) - weight(n) for n in range(window)])
+
+    def change(chars: Column, start: Column, length: Column | int, char: Column) -> Column:
+        return F.get(steps, F.size(F.filter(F.slice(chars, start, length), lambda c: c == char)))
+
+    def best(changes: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+
+        def add(state: Column, x: Column) -> Column:
+            total = state["total"] + x["entered"] - F.coalesce(F.get(changes, state["at"] - window)["left"], F.lit(0.0))
+            entropy = F.when(state["at"] >= window - 1, math.log2(window) - total / window).otherwise(0.0)
+            return F.struct((state["at"] + 1).alias("at"), total.alias("total"), F.greatest(state["best"], entropy).alias("best"))
+
+        return F.aggregate(changes, start, add, lambda s: s["best"])
+
+    return _named(F.transform(F.split(run, ""), F.ascii), lambda chars: _named(F.transform(chars, lambda c, i: F.struct(
+        change(chars, F.greatest(i - (window - 2), F.lit(1)), F.least(i, F.lit(window - 1)), c).alias("entered"),
+        change(chars, i + 2, window - 1, c).alias("left"))), best))
 
 
 def _random(run: Column) -> Column:
