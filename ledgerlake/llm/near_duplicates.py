@@ -6,13 +6,18 @@ Inverted lists of retained values bring together the classes that may be alike:
 values are ordered by how many documents retain them, and a class enters the lists
 of its rarest values only, as many as two sketches of alike sets can't both miss.
 Within a list, overlaps of the sketches filter the pairs, and full sets confirm them.
+
+Members of a long list are compared with one of them first, its hub.  Those alike are
+joined by it.  Another one can only be alike to a third if both share a shingle that the
+hub lacks (or if the third is smaller than the hub), so short lists of such shingles take
+the place of the long one, and the work grows with its members instead of their pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, reduce
 from itertools import groupby
 from math import comb
 
@@ -31,8 +36,10 @@ ALIKE = 85
 RETAINED = 64
 # The chance that the sketches of two sets which are just alike enough have fewer common values than asked for.
 MISSED = 1e-7
-# Members of a list that one task compares with each other; larger lists are cut into such blocks.
+# Members of a list that one task compares with each other.
 BLOCK = 512
+# How often long lists are broken up by a hub; what is long even then is compared in blocks.
+ROUNDS = 4
 
 
 @cache
@@ -142,8 +149,73 @@ def _compared(alike: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return run
 
 
+def _beside_hubs(alike: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Members of long lists beside their hub: rows come grouped by hub and cell, the hub first.
+
+    A member alike to the hub gives one row without a ``value``.  Every member gives a row for
+    each of its shingles that the hub lacks, ``open`` unless it is alike.  The value 0 gathers
+    members smaller than the hub with those that only such a smaller one could be alike to.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ("hub", "cell", "doc_id", "common", "least", "shingles")
+        rows = (r for b in batches for r in zip(*(b.column(c).to_pylist() for c in names)))
+        for (hub, _), members in groupby(rows, key=lambda r: r[:2]):
+            centre = np.empty(0, np.uint64)
+            found = []
+            for _, _, doc, common, least, shingles in members:
+                own = np.frombuffer(shingles, np.uint64)
+                if doc == hub:
+                    centre = own
+                    continue
+                lacking = ~np.isin(own, centre, assume_unique=True)
+                both, size = len(own) - int(lacking.sum()), len(own)
+                near = 100 * both >= alike * (len(centre) + size - both)
+                loose = not near and 100 * both >= alike * (least + size - both)
+                values = own[lacking].view(np.int64).tolist()
+                found += [(doc, size, common, v, not near) for v in values]
+                if near:
+                    found.append((doc, size, common, None, False))
+                if loose or size < len(centre):
+                    found.append((doc, size, common, 0, loose))
+            if found:
+                docs, sizes, commons, values, still = zip(*found)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([hub] * len(docs), pa.int64()), pa.array(docs, pa.int64()), pa.array(sizes, pa.int64()),
+                     pa.array(commons, pa.int64()), pa.array(values, pa.int64()), pa.array(still)],
+                    ["hub", "doc_id", "n_shingles", "common", "value", "open"])
+    return run
+
+
+def _compared_with_hubs(lists: DataFrame, sets: DataFrame, alike: int) -> DataFrame:
+    """The rows of ``_beside_hubs`` for long ``lists``; the hub is the member whose values most others share."""
+    hubs = lists.groupBy("value").agg(F.max_by("doc_id", F.struct("common", -F.col("doc_id"))).alias("hub"))
+    members = lists.join(hubs, "value").select("hub", "doc_id", "n_shingles", "common").distinct()
+    sizes = members.groupBy("hub").agg(F.min("n_shingles").alias("least"), F.ceil(F.count("*") / BLOCK).cast("int").alias("cells"))
+    placed = members.join(sizes, "hub")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("cells")).cast("int")
+    # The hub stands in each cell of its members.
+    cells = F.when(F.col("doc_id") == F.col("hub"), F.sequence(F.lit(0), F.col("cells") - 1)).otherwise(F.array(own))
+    return (placed.select("hub", "doc_id", "common", "least", F.explode(cells).alias("cell")).join(sets.hint("merge"), "doc_id")
+            .withColumn("turn", F.col("doc_id") != F.col("hub"))
+            .repartition("hub", "cell").sortWithinPartitions("hub", "cell", "turn")
+            .mapInArrow(_beside_hubs(alike), "hub long, doc_id long, n_shingles long, common long, value long, open boolean"))
+
+
+def _shared(rows: DataFrame) -> DataFrame:
+    """The lists among ``rows`` with several members, one of them ``open``, each row with its number of ``members``."""
+    # Lists with the same members say the same; one of them is enough.
+    mark = F.xxhash64("doc_id").cast("decimal(38,0)")
+    lists = (rows.groupBy("value").agg(F.count("*").alias("members"), F.sum(mark).alias("mark"), F.min("doc_id").alias("first"),
+                                       F.max("open").alias("open"))
+             .filter("members > 1 AND open").groupBy("members", "mark", "first").agg(F.min("value").alias("value")))
+    return rows.drop("open").join(lists.select("value", "members"), "value")
+
+
 def _lists(sketches: DataFrame, classes: DataFrame, alike: int) -> DataFrame:
-    """``value``, ``doc_id`` and the list's ``members``: the inverted lists that alike classes share."""
+    """The inverted lists that alike classes share: ``value``, ``doc_id`` and the list's ``members``.
+
+    ``common`` tells how many sketches hold the values of this one.
+    """
     retained = sketches.select("doc_id", F.explode("sketch").alias("value"))
     spread = staged(retained.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1"), "near-values")
     size = F.least(F.col("n_shingles"), F.lit(RETAINED))
@@ -153,14 +225,11 @@ def _lists(sketches: DataFrame, classes: DataFrame, alike: int) -> DataFrame:
     by_class = Window.partitionBy("doc_id")
     rare = (retained.join(spread, "value").join(classes, "doc_id")
             .withColumn("own", size - F.count("*").over(by_class))
+            .withColumn("common", F.sum("n").over(by_class))
             .withColumn("rank", F.row_number().over(by_class.orderBy("n", "value")))
-            .filter(F.col("own") + F.col("rank") <= entered).select("value", "doc_id"))
-    rare = staged(rare, "near-lists")
-    # Lists with the same members say the same; one of them is enough.
-    mark = F.xxhash64("doc_id").cast("decimal(38,0)")
-    lists = (rare.groupBy("value").agg(F.count("*").alias("members"), F.sum(mark).alias("mark"), F.min("doc_id").alias("first"))
-             .filter("members > 1").groupBy("members", "mark", "first").agg(F.min("value").alias("value")))
-    return rare.join(lists.select("value", "members"), "value")
+            .filter(F.col("own") + F.col("rank") <= entered)
+            .select("value", "doc_id", "n_shingles", "common", F.lit(True).alias("open")))
+    return _shared(staged(rare, "near-lists"))
 
 
 def near_duplicates(docs: DataFrame, alike: int = ALIKE) -> DataFrame:
@@ -181,16 +250,25 @@ def near_duplicates(docs: DataFrame, alike: int = ALIKE) -> DataFrame:
                           alike), "near-members")
     # A merge join at every size: the listed documents grow with the input and outgrow any broadcast.
     listed = lists.select("doc_id").distinct().hint("merge")
-    sets = (contents.join(listed, "doc_id").mapInArrow(_full, "doc_id long, shingles binary"))
+    sets = staged(contents.join(listed, "doc_id").mapInArrow(_full, "doc_id long, shingles binary"), "near-sets")
+    links = []
+    for _ in range(ROUNDS):
+        long = lists.filter(F.col("members") > BLOCK)
+        if long.isEmpty():
+            break
+        met = staged(_compared_with_hubs(long, sets, alike), "near-hubs")
+        links.append(met.filter("value IS NULL").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")))
+        left = _shared(met.filter("value IS NOT NULL").withColumn("value", F.xxhash64("hub", "value")).drop("hub"))
+        lists = staged(lists.filter(F.col("members") <= BLOCK).unionByName(left), "near-members")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     # A member of block x meets block y in cell (x, y), x <= y.
     cells = F.transform(F.sequence(F.lit(0), blocks - 1), lambda y: F.greatest(own, y) * 65536 + F.least(own, y))
-    links = (lists.select("value", "doc_id", F.explode(cells).alias("cell")).join(sets, "doc_id")
+    compared = (lists.select("value", "doc_id", F.explode(cells).alias("cell")).join(sets.hint("merge"), "doc_id")
              .repartition("value", "cell").sortWithinPartitions("value", "cell")
              .select("value", "cell", "doc_id", "shingles").mapInArrow(_compared(alike), "a long, b long"))
     same_id = named.join(classes, "content").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
-    groups = connected_components(links.union(same_id))
+    groups = connected_components(reduce(DataFrame.union, links, compared.union(same_id)))
     return (sketches.select("doc_id", "n_shingles").join(groups, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
