@@ -146,8 +146,11 @@ def place(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
 
     ``pieces`` are read twice, so they should be a written table.
     """
+    # A full piece is a sequence of its own; long documents have many, and none of them needs a rank.
+    full = pieces.filter(F.col("length") == size).withColumns(
+        {"sequence_id": -1 - F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})
     lane = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(LANES)).cast("long")
-    laned = pieces.withColumn("lane", lane)
+    laned = pieces.filter(F.col("length") < size).withColumn("lane", lane)
     # At most LANES rows for each possible length.
     counts = np.zeros((size + 1, LANES), np.int64)
     for r in laned.groupBy("length", "lane").count().collect():
@@ -158,7 +161,8 @@ def place(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("length", "lane").orderBy("doc_id", "piece")) - 1
     content = dict(pieces.dtypes)["content"]
     return (laned.withColumn("rank", rank.cast("long"))
-            .mapInArrow(_placed(runs, before), f"{PIECE}, content {content}, sequence_id long, offset long"))
+            .mapInArrow(_placed(runs, before), f"{PIECE}, content {content}, sequence_id long, offset long")
+            .unionByName(full))
 
 
 def packed_pieces(docs: DataFrame, tokenizer: str, spaced: bool, end: int,
