@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.llm.frames import table
 from ledgerlake.llm.near_duplicates import without_near_duplicates
-from ledgerlake.llm.packing import packed_pieces
+from ledgerlake.llm.packing import packed_matrix
 from ledgerlake.llm.personal_data import redact_documents
 from ledgerlake.llm.tokens import tokenizer_path
 from ledgerlake.llm.toxicity import without_toxic
@@ -20,6 +20,8 @@ from ledgerlake.session import run_dir
 
 # Documents count as near copies from this share of common shingles on, in percent.
 NEAR_COPIES = 80
+# Closes each document; the rank file's own ids are smaller.
+END_OF_TEXT = 50256
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,8 +40,8 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The place of each document's pieces in sequences of 4096 tokens."""
-    return packed_pieces(docs, tokenizer_path("word_bpe_49k.json"), False, 1)
+    """Training rows of 4096 token ids, packed by best fit, with the ends and positions of their pieces."""
+    return packed_matrix(docs, tokenizer_path("byte_bpe_50k.tiktoken"), END_OF_TEXT)
 
 
 STAGES = [
