@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.frames import staged, text_slices, texts
+from ledgerlake.llm.frames import text_slices, texts
 from ledgerlake.llm.tokens import ID, WordEncoder, byte_letters, encoder
 
 TABLE_WORDS = 200_000
+WORD_LETTERS = 64
 # Rare words that a worker keeps besides the table.
 RARE_WORDS = 150_000
 MARKS = ".,!?;:"
@@ -35,23 +36,16 @@ def _encoded(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
 
 def word_table(docs: DataFrame, tokenizer: str, largest: int = TABLE_WORDS) -> DataFrame:
-    """``word`` and ``ids`` (with the space before it) of the most frequent words that occur twice or more.
+    """``word`` and ``ids`` (with the space before it) of the ``largest`` most frequent words that occur twice or more.
 
-    Words stand between spaces, without the marks at their end.  Of words that occur
-    equally often, either all or none are in the table.
+    Words stand between spaces, without the marks at their end.  Longer ones than
+    ``WORD_LETTERS`` (such as sentences of scripts without spaces) are left out.
     """
     split = texts(docs).select(F.explode(F.split("text", " ")).alias("word"))
-    words = staged(split.select(F.rtrim("word", F.lit(MARKS)).alias("word")).filter("word != ''")
-                   .groupBy("word").agg(F.count("*").alias("n")).filter("n > 1"), "bpe-words")
-    # One row for each distinct count below a thousand, and one for all above.
-    steps = words.groupBy(F.least("n", F.lit(1000)).alias("n")).agg(F.count("*").alias("words"))
-    least, held = 1001, 0
-    for step in sorted(steps.collect(), key=lambda r: -r["n"]):
-        held += step["words"]
-        if held > largest:
-            break
-        least = step["n"]
-    return words.filter(F.col("n") >= least).select("word").mapInArrow(_encoded(tokenizer), "word string, ids binary")
+    words = (split.select(F.rtrim("word", F.lit(MARKS)).alias("word")).filter((F.col("word") != "") & (F.length("word") <= WORD_LETTERS))
+             .groupBy("word").agg(F.count("*").alias("n")).filter("n > 1"))
+    return (words.orderBy(F.desc("n"), "word").limit(largest).select("word")
+            .mapInArrow(_encoded(tokenizer), "word string, ids binary"))
 
 
 def encode_documents(docs: DataFrame, tokenizer: str, largest: int = TABLE_WORDS) -> DataFrame:

@@ -81,6 +81,8 @@ class WordEncoder:
 
     def word(self, word: str) -> bytes:
         """Ids of ``word``; with ``spaced``, it starts with its space."""
+        if word in self.table:
+            return self.table[word]
         lead, bare = (" ", word[1:]) if self.spaced and word[:1] == " " else ("", word)
         plain = _PLAIN.fullmatch(bare)
         if not plain:
