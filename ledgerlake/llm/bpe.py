@@ -9,13 +9,14 @@ rare words beyond it are encoded where they stand, so no document is moved.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.frames import text_slices, texts
+from ledgerlake.llm.frames import staged, text_slices, texts
 from ledgerlake.llm.tokens import ID, WordEncoder, byte_letters, encoder
 
 TABLE_WORDS = 200_000
@@ -36,15 +37,27 @@ def _encoded(path: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
 
 def word_table(docs: DataFrame, tokenizer: str, largest: int = TABLE_WORDS) -> DataFrame:
-    """``word`` and ``ids`` (with the space before it) of the ``largest`` most frequent words that occur twice or more.
+    """``word`` and ``ids`` (with the space before it) of the most frequent words that occur twice or more, ``largest`` at most.
 
     Words stand between spaces, without the marks at their end.  Longer ones than
     ``WORD_LETTERS`` (such as sentences of scripts without spaces) are left out.
     """
     split = texts(docs).select(F.explode(F.split("text", " ")).alias("word"))
-    words = (split.select(F.rtrim("word", F.lit(MARKS)).alias("word")).filter((F.col("word") != "") & (F.length("word") <= WORD_LETTERS))
-             .groupBy("word").agg(F.count("*").alias("n")).filter("n > 1"))
-    return (words.orderBy(F.desc("n"), "word").limit(largest).select("word")
+    words = staged(split.select(F.rtrim("word", F.lit(MARKS)).alias("word"))
+                   .filter((F.col("word") != "") & (F.length("word") <= WORD_LETTERS))
+                   .groupBy("word").agg(F.count("*").alias("n")).filter("n > 1"), "bpe-words")
+    # Words are taken by classes of frequency, a few hundred at most; a class that does not fit ends the table.
+    frequency = F.floor(F.log2("n") * 8)
+    classes = sorted(words.groupBy(frequency.alias("class")).agg(F.count("*").alias("words")).collect(), reverse=True)
+    fitting = [c for c, held in zip(classes, accumulate(c["words"] for c in classes)) if held <= largest]
+    if fitting:
+        taken = words.filter(frequency >= fitting[-1]["class"])
+    elif classes:
+        # The most frequent class alone is too large: part of it is taken.
+        taken = words.filter(frequency == classes[0]["class"]).orderBy(F.desc("n"), "word").limit(largest)
+    else:
+        taken = words
+    return (taken.select("word")
             .mapInArrow(_encoded(tokenizer), "word string, ids binary"))
 
 
