@@ -2,13 +2,14 @@
 
 Dimension feeds arrive in this shape and results leave in it.  Decoding
 tolerates a payload held as a JSON string; encoding derives the schema part
-from the frame's own columns and refuses null fields instead of silently
-omitting them.
+from the frame's own columns.  Results refuse null fields; source tables name the
+columns that may be null, and write them as null.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,22 +47,22 @@ def envelope_id(field: str = "id") -> Column:
                       J.integer_value(J.member(F.col("_root"), field)))
 
 
-def schema_literal(df: DataFrame, name: str = RESULT_RECORD_NAME) -> str:
+def schema_literal(df: DataFrame, name: str = RESULT_RECORD_NAME, optional: Collection[str] = ()) -> str:
     """The envelope's schema part for the columns of ``df``, as JSON text."""
     fields = []
     for f in df.schema.fields:
         kind = next((v for k, v in ENVELOPE_TYPES.items() if isinstance(f.dataType, k)), None)
         if kind is None:
             raise TypeError(f"column {f.name} of type {f.dataType} has no envelope type")
-        fields.append({"type": kind, "optional": False, "field": f.name})
+        fields.append({"type": kind, "optional": f.name in optional, "field": f.name})
     return json.dumps({"type": "struct", "fields": fields, "optional": False, "name": name},
                       separators=(",", ":"))
 
 
-def envelope_value(df: DataFrame, name: str = RESULT_RECORD_NAME) -> Column:
-    """The envelope record of each row of ``df``, whose fields must not be null."""
-    payload = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
-    return F.concat(F.lit('{"schema":' + schema_literal(df, name) + ',"payload":'), payload, F.lit("}"))
+def envelope_value(df: DataFrame, name: str = RESULT_RECORD_NAME, optional: Collection[str] = ()) -> Column:
+    """The envelope record of each row of ``df``; only the fields in ``optional`` may be null."""
+    payload = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    return F.concat(F.lit('{"schema":' + schema_literal(df, name, optional) + ',"payload":'), payload, F.lit("}"))
 
 
 def encode_envelope(df: DataFrame, key: str, name: str = RESULT_RECORD_NAME,

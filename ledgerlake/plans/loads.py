@@ -11,17 +11,19 @@ appends nothing.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import aggregates as A
 from ledgerlake.operators import bulk_load as B
-from ledgerlake.plans.inputs import Tables
+from ledgerlake.plans.inputs import DEFAULT_AS_OF, Tables
 from ledgerlake.schemas import CURRENCIES, MANAGERS, PERSONS
 from ledgerlake.session import run_dir
-from ledgerlake.sources.feeds import publish_snapshot
+from ledgerlake.sources.feeds import RECORD, publish_records, publish_snapshot
 
 
 def _apply(spark: SparkSession, table_path: str, schema, outcome: DataFrame,
@@ -107,6 +109,26 @@ def source_snapshot_feed(spark: SparkSession, tables_dir: str, feed_dir: str | N
     return spark.read.parquet(feed_dir).select("id", "name", "manager_id", "snapshot_ts")
 
 
+def publish_source_snapshots(spark: SparkSession, tables_dir: str, feeds_dir: str | None = None,
+                             poll_ts: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Poll the source tables and append each row, as a self-describing record, to its table's own feed.
+
+    The feeds are folders of ``feeds_dir``: ``person``, ``manager``, ``currency`` and
+    ``creditsperclient``, whose rows are summed from the ledger.  Returns all that the
+    feeds hold, with the name of the feed.
+    """
+    t = Tables(spark, tables_dir)
+    feeds_dir = feeds_dir or run_dir(spark, "source-feeds")
+    polled = {"person": (t.read("persons"), "id"), "manager": (t.read("managers"), "id"),
+              "currency": (t.read("currencies"), "id"), "creditsperclient": (A.credits_per_client(t.valid()), "client_id")}
+    published = []
+    for name, (table, key) in polled.items():
+        path = os.path.join(feeds_dir, name)
+        publish_records(table, name, key, poll_ts, path)
+        published.append(spark.read.schema(RECORD).parquet(path).select(F.lit(name).alias("feed"), *RECORD.names))
+    return functools.reduce(DataFrame.unionByName, published)
+
+
 # Reference SQL (DuckDB dialect) for one poll published at 2025-01-01 00:00 UTC.
 SOURCE_SNAPSHOT_FEED_SQL = """
 SELECT id, name, manager_id, TIMESTAMPTZ '2025-01-01 00:00:00+00' AS snapshot_ts FROM persons

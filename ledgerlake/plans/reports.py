@@ -14,6 +14,7 @@ from ledgerlake.operators import forecast
 from ledgerlake.operators import ledger as L
 from ledgerlake.operators import ranking as R
 from ledgerlake.operators import reports as P
+from ledgerlake.operators import settlement
 from ledgerlake.operators import temporal as T
 from ledgerlake.plans.inputs import DEFAULT_AS_OF, Tables, written
 from ledgerlake.plans.dimensions import CLIENT_HISTORY_SQL, CLIENT_SNAPSHOTS_SQL
@@ -71,6 +72,11 @@ def debt_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.debt_aging(valid, valid.select(F.max("ts")).scalar())
 
 
+def settle_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which payment settled which credit and when, oldest first, and what is still open."""
+    return settlement.settle_credits(Tables(spark, tables_dir).valid_once())
+
+
 def manager_handover_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each client's events first named each of its managers, over all years."""
     return A.manager_handover_dates(L.valid_events(Tables(spark, tables_dir).all_events()))
@@ -553,6 +559,30 @@ SELECT client_id, debt::DOUBLE AS debt, coalesce(a, 0)::DOUBLE AS up_to_30, coal
 FROM debts LEFT JOIN young USING (client_id)
 """)
 
+SETTLE_CREDITS_SQL = with_valid("""
+WITH sides AS (
+  SELECT *, (kind = 'credit') = (eur > 0) AS charge, abs(eur) AS size FROM valid_events WHERE eur <> 0
+), placed AS (
+  SELECT txn_id, client_id, ts, charge, size,
+         sum(size) OVER (PARTITION BY client_id, charge ORDER BY ts, txn_id ROWS UNBOUNDED PRECEDING) AS high
+  FROM sides
+), shared AS (
+  SELECT c.client_id, c.txn_id AS charge_txn_id, r.txn_id AS receipt_txn_id,
+         least(c.high, r.high) - greatest(c.high - c.size, r.high - r.size) AS eur, greatest(c.ts, r.ts) AS settled_ts
+  FROM placed c JOIN placed r ON c.client_id = r.client_id AND c.charge AND NOT r.charge
+    AND c.high > r.high - r.size AND r.high > c.high - c.size
+), totals AS (
+  SELECT client_id, coalesce(sum(size) FILTER (WHERE charge), 0) AS charged,
+         coalesce(sum(size) FILTER (WHERE NOT charge), 0) AS received
+  FROM placed GROUP BY client_id
+)
+SELECT client_id, charge_txn_id, receipt_txn_id, eur::DOUBLE AS eur, settled_ts FROM shared
+UNION ALL
+SELECT client_id, CASE WHEN charge THEN txn_id END, CASE WHEN NOT charge THEN txn_id END,
+       least(size, high - least(charged, received))::DOUBLE, NULL
+FROM placed JOIN totals USING (client_id) WHERE high > least(charged, received)
+""")
+
 MANAGER_HANDOVER_DATES_SQL = with_valid("""
 SELECT client_id, manager_id, min(ts) AS first_ts, arg_min(txn_id, (ts, txn_id)) AS first_txn_id
 FROM valid_events v

@@ -1,10 +1,12 @@
 """Bulk loads and snapshot publishing write their tables, and repeating them is safe."""
 
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
-from ledgerlake.plans import loads
+from ledgerlake.plans import loads, reports
+from ledgerlake.sources.feeds import stream_records
 from ledgerlake.sources.files import read_table
 
 
@@ -49,3 +51,27 @@ def test_snapshot_feed_appends_full_copies(spark, sf001, tmp_path):
     n = read_table(spark, sf001, "persons").count()
     assert out.count() == 2 * n
     assert out.select("snapshot_ts").distinct().count() == 2
+
+
+def test_every_source_table_is_polled_into_its_own_feed(spark, odd, tmp_path):
+    polls = [dt.datetime(2025, 1, d, tzinfo=dt.timezone.utc) for d in (1, 11)]
+    feeds = str(tmp_path / "feeds")
+    once = loads.publish_source_snapshots(spark, odd, feeds, polls[0]).collect()
+    persons = {r.id: r for r in read_table(spark, odd, "persons").collect()}
+    fields = [{"type": "int64", "optional": False, "field": "id"}, {"type": "string", "optional": True, "field": "name"},
+              {"type": "int64", "optional": True, "field": "manager_id"}]
+    found = {r.id: json.loads(r.value) for r in once if r.feed == "person"}
+    assert found == {i: {"schema": {"type": "struct", "fields": fields, "optional": False, "name": "person"},
+                         "payload": {"id": i, "name": r.name, "manager_id": r.manager_id}} for i, r in persons.items()}
+    assert any(r.name is None or r.manager_id is None for r in persons.values())
+    kinds = {r.feed: [(f["field"], f["type"], f["optional"]) for f in json.loads(r.value)["schema"]["fields"]] for r in once}
+    assert kinds["currency"] == [("id", "int32", False), ("name", "string", True), ("exchangerate", "double", True)]
+    assert kinds["creditsperclient"] == [("client_id", "int64", False), ("total_credits", "double", True)]
+    sums = {r.client_id: r.total_credits for r in reports.credits_per_client(spark, odd).collect()}
+    assert {r.id: json.loads(r.value)["payload"]["total_credits"] for r in once if r.feed == "creditsperclient"} == sums
+
+    assert loads.publish_source_snapshots(spark, odd, feeds, polls[1]).count() == 2 * len(once)
+    query = (stream_records(spark, str(tmp_path / "feeds" / "manager")).writeStream.format("memory").queryName("managers_polled")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.table("managers_polled").count() == 2 * read_table(spark, odd, "managers").count()

@@ -10,6 +10,7 @@ from ledgerlake.operators import dimensions as D
 from ledgerlake.operators import ledger as L
 from ledgerlake.operators import reports as P
 from ledgerlake.operators import temporal as T
+from ledgerlake.operators.settlement import settle_credits
 from ledgerlake.plans import reports
 from ledgerlake.streaming.feeds import NO_PAYMENTS_SCHEMA, NoPayersStream
 from ledgerlake.streaming.result_tables import KeyedTable
@@ -48,6 +49,25 @@ def test_debt_episodes(spark):
                    (7, 3, naive(2024, 3, 1), naive(2024, 3, 1), -4.0)]
 
 
+def test_payments_settle_the_oldest_credits(spark):
+    day = [ts(2024, 1, d) for d in range(1, 11)]
+    valid = valid_rows(spark, [
+        # A payment that covers one credit and part of the next; the rest stays open.
+        (1, "c", day[0], 1, 10), (2, "c", day[2], 1, 5), (3, "p", day[1], 1, 12),
+        # Paid ahead, in two parts; a credit of nothing takes no part.
+        (4, "p", day[0], 2, 3), (5, "p", day[3], 2, 4), (6, "c", day[5], 2, 5), (7, "c", day[5], 2, 0),
+        # A payment taken back is owed, a credit taken back is received; equal times go by txn_id.
+        (9, "p", day[0], 3, -2), (8, "c", day[0], 3, 1), (10, "c", day[4], 3, -3),
+        (11, "c", day[0], 4, 7), (12, "p", day[9], 5, 6)])
+    want = {(1, 1, 3, 10.0, naive(2024, 1, 2)), (1, 2, 3, 2.0, naive(2024, 1, 3)), (1, 2, None, 3.0, None),
+            (2, 6, 4, 3.0, naive(2024, 1, 6)), (2, 6, 5, 2.0, naive(2024, 1, 6)), (2, None, 5, 2.0, None),
+            (3, 8, 10, 1.0, naive(2024, 1, 5)), (3, 9, 10, 2.0, naive(2024, 1, 5)), (4, 11, None, 7.0, None), (5, None, 12, 6.0, None)}
+    for days in (1, 3, 400):
+        got = [tuple(r) for r in settle_credits(valid, days).collect()]
+        assert len(got) == len(want) and set(got) == want
+    assert settle_credits(valid.limit(0)).count() == 0
+
+
 def test_unusual_amounts_use_the_exact_median(spark):
     sizes = {1: [1, 1, 3, 5, 201], 2: [1, 3, 200, 0], 3: [7, 2000], 4: [2, 2, -2, 201, 200]}
     rows = [(100 * c + i, "cp"[i % 2], ts(2024, 1, 1 + i), c, x) for c, xs in sizes.items() for i, x in enumerate(xs)]
