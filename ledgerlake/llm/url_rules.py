@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Lanes that urls of one top-level domain are dealt over; each gets that domain's rules.
-LANES = 64
+# Urls of one top-level domain are dealt over this many lanes per shuffle partition, so that
+# they fill the cluster evenly whatever its size; each lane gets that domain's rules.
+LANES_PER_PARTITION = 2
 
 
 def url_parts(pages: DataFrame) -> DataFrame:
@@ -62,13 +63,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     empty host fit nothing.  A page that no rule fits has no rule and gets ``default``,
     also if it has no url.  Repeated rows are judged each on its own.
     """
-    lane = F.pmod(F.xxhash64("page_id", "url"), F.lit(LANES))
+    lanes = LANES_PER_PARTITION * int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lane = F.pmod(F.xxhash64("page_id", "url"), F.lit(lanes))
     urls = url_parts(pages).select(
         F.substring_index("host", ".", -1).alias("top"), lane.cast("int").alias("lane"),
         F.concat(F.reverse("host"), F.lit(".")).alias("key"), F.lit(2).alias("turn"),
         F.lit(None).cast(_STACK).alias("stack"), "page_id", "host", "path")
     bounds = (_stacks(rules).withColumn("stack", F.col("stack").cast(_STACK))
-              .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(LANES - 1)))))
+              .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))))
     sweep = Window.partitionBy("top", "lane").orderBy("key", "turn")
     swept = (urls.unionByName(bounds, allowMissingColumns=True)
              .withColumn("active", F.last("stack", ignorenulls=True).over(sweep)).filter("turn = 2"))
