@@ -11,12 +11,13 @@ whole batch of requests is decided at once with set operations:
   matched back on the unique request id, never through a hot name key;
 - new ids are ``max(stored id) + (request position - min position + 1)``:
   distinct, above every stored id, deterministic under task retries and
-  computed without a single-partition window.
+  computed without a single-partition window.  Currency ids have 32 bits only: where
+  line numbers are too far apart for that, ids follow the stored ones without gaps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.names import (is_rate_numeral, line_name, line_rate_text,
@@ -45,6 +46,26 @@ def _new_ids(decided: DataFrame, order_col: str, stored_ids: DataFrame,
     return top + (F.col(order_col) - base + 1)
 
 
+_LARGEST_CURRENCY_ID = 2**31 - 1
+# Parts in which accepted requests are numbered.
+_LANES = 1024
+
+
+def _gapless_ids(accepted: DataFrame, order_col: str, stored_ids: DataFrame, id_col: str) -> DataFrame:
+    """``order_col`` and ``id_col``: the ids that follow the stored ones, one for each accepted position.
+
+    Positions are numbered within lanes, and each lane starts where the one before it
+    ends; only the table of lanes, which does not grow, is ordered as a whole.
+    """
+    lanes = accepted.select(order_col).distinct().withColumn("_lane", F.pmod(F.xxhash64(order_col), F.lit(_LANES)))
+    before = Window.orderBy("_lane").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (lanes.groupBy("_lane").agg(F.count(F.lit(1)).alias("_n"))
+              .select("_lane", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    top = stored_ids.select(F.coalesce(F.max("id"), F.lit(0)).cast("bigint")).scalar()
+    rank = F.row_number().over(Window.partitionBy("_lane").orderBy(order_col))
+    return lanes.join(starts, "_lane").select(order_col, (top + F.col("_start") + rank).alias(id_col))
+
+
 def decide_names(requests: DataFrame, order_col: str, usable: Column,
                  stored_names: DataFrame) -> DataFrame:
     """Add ``status`` to ``requests`` (which has a cleaned ``name`` column)."""
@@ -124,9 +145,11 @@ def add_currencies(currencies_table: DataFrame, lines: DataFrame) -> DataFrame:
                       F.when(is_rate_numeral(text), text.try_cast("float").cast("double"))
                       .alias("rate")))
     decided = decide_names(parsed, "line_no", F.col("rate").isNotNull(), currencies_table)
+    accepted = F.col("status") == ACCEPTED
     new_id = _new_ids(decided, "line_no",
                       currencies_table.select(F.col("id").cast("bigint").alias("id")), "id")
-    accepted = F.col("status") == ACCEPTED
-    return decided.select(
-        "line_no", "name", F.when(accepted, F.col("rate")).alias("exchange_rate"), "status",
-        F.when(accepted, new_id).alias("currency_id"))
+    decided = decided.withColumn("currency_id", F.when(accepted, new_id))
+    if (decided.agg(F.max("currency_id")).first()[0] or 0) > _LARGEST_CURRENCY_ID:
+        ids = _gapless_ids(decided.where(accepted), "line_no", currencies_table, "currency_id")
+        decided = decided.drop("currency_id").join(ids, "line_no", "left")
+    return decided.select("line_no", "name", F.when(accepted, F.col("rate")).alias("exchange_rate"), "status", "currency_id")

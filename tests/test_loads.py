@@ -6,6 +6,7 @@ import json
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import loads, reports
+from ledgerlake.schemas import CURRENCIES
 from ledgerlake.sources.feeds import stream_records
 from ledgerlake.sources.files import read_table
 
@@ -42,6 +43,18 @@ def test_client_and_currency_loads_assign_fresh_ids(spark, sf001, tmp_path):
     assert again.where("status = 'accepted'").count() == 0
 
 
+def test_currency_ids_fit_their_column_however_far_apart_the_lines_are(spark, tmp_path):
+    stored, far = str(tmp_path / "currencies"), 3_000_000_000
+    spark.createDataFrame([(29, "peso", 0.5)], CURRENCIES).write.parquet(stored)
+    lines = spark.createDataFrame([(1, "yen,0.5"), (far, "krona,0.1"), (far + 1, "peso,2"), (2 * far, "rand,0.05")],
+                                  "line_no long, line string")
+    out = {r.name: r for r in loads.load_currencies(spark, stored, lines, str(tmp_path / "out")).collect()}
+    assert out["peso"].status == "rejected" and out["peso"].currency_id is None
+    assert sorted(out[n].currency_id for n in ("yen", "krona", "rand")) == [30, 31, 32]
+    assert {(r.id, r.name) for r in spark.read.parquet(stored).collect()} == (
+        {(29, "peso")} | {(out[n].currency_id, n) for n in ("yen", "krona", "rand")})
+
+
 def test_snapshot_feed_appends_full_copies(spark, sf001, tmp_path):
     feed = str(tmp_path / "feed")
     t1 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
