@@ -147,6 +147,10 @@ def client_payment_interval_join(snapshots: DataFrame, pays: DataFrame,
 
 # --- running totals -----------------------------------------------------------
 
+# What running totals read of the valid events.
+RUNNING_COLUMNS = ("txn_id", "client_id", "ts", "kind", "eur", "signed_eur")
+
+
 def _chunk(ts_col, chunk_days: int):
     return time_bucket(ts_col, chunk_days)
 

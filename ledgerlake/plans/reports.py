@@ -181,7 +181,7 @@ def manager_revenue_by_window(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def running_client_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return T.running_client_totals(Tables(spark, tables_dir).valid_once())
+    return T.running_client_totals(Tables(spark, tables_dir).valid_once(*T.RUNNING_COLUMNS))
 
 
 def manager_peak_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from ledgerlake.operators import reports as P
 from ledgerlake.operators import temporal as T
 from ledgerlake.operators.settlement import settle_credits
 from ledgerlake.plans import reports
+from ledgerlake.plans.inputs import Tables
 from ledgerlake.streaming.feeds import NO_PAYMENTS_SCHEMA, NoPayersStream
 from ledgerlake.streaming.result_tables import KeyedTable
 from tests.golden import raw_frame, ts
@@ -105,3 +106,10 @@ def test_forecast_separates_payers_from_non_payers(spark, sf01):
     p, out = np.array([got[c] for c in known]), np.array([c not in paid for c in known])
     wins = (p[out][:, None] > p[~out]).mean() + (p[out][:, None] == p[~out]).mean() / 2
     assert wins >= 0.9 and ((p - out) ** 2).mean() <= 0.1, (wins, ((p - out) ** 2).mean())
+
+
+def test_running_totals_write_only_the_columns_they_read(spark, sf001):
+    tables = Tables(spark, sf001)
+    once, valid = tables.valid_once(*T.RUNNING_COLUMNS), tables.valid().select(*T.RUNNING_COLUMNS)
+    assert once.columns == list(T.RUNNING_COLUMNS)
+    assert once.exceptAll(valid).isEmpty() and valid.exceptAll(once).isEmpty()
