@@ -74,7 +74,7 @@ def debt_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def settle_credits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which payment settled which credit and when, oldest first, and what is still open."""
-    return settlement.settle_credits(Tables(spark, tables_dir).valid_once())
+    return settlement.settle_credits(Tables(spark, tables_dir).valid_once("txn_id", "kind", "ts", "client_id", "eur"))
 
 
 def manager_handover_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
