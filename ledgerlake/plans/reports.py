@@ -139,7 +139,8 @@ def enrich_transactions_as_of(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def debt_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every period in which a client was in debt."""
-    return T.debt_episodes(written(T.running_balances(Tables(spark, tables_dir).valid_once()), "balances"))
+    valid = Tables(spark, tables_dir).valid_once(*T.RUNNING_COLUMNS)
+    return T.debt_episodes(written(T.running_balances(valid), "balances"))
 
 
 def unusual_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
