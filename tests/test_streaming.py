@@ -12,7 +12,7 @@ from ledgerlake.sources.files import read_table
 from ledgerlake.streaming import results as RS
 from ledgerlake.operators.lateness import mark_late
 from ledgerlake.streaming.bills import BillStream
-from ledgerlake.streaming.ingest import (LEDGER_SCHEMA, QUARANTINE_SCHEMA, ledger_paths,
+from ledgerlake.streaming.ingest import (LEDGER_SCHEMA, QUARANTINE_SCHEMA, _fresh, ledger_paths,
                                          read_partitioned, start_ingest, stream_ledger)
 from ledgerlake.streaming.result_tables import KeyedTable
 from tests.golden import raw_frame, ts
@@ -201,3 +201,11 @@ def test_replayed_batch_keeps_the_arrival_state(spark, sf001, tmp_path):
         seen.append((state["max_ts"], state["late_credits"]))
     assert seen[0] == seen[1] == seen[2] and seen[0][0] is not None and seen[0][1] > 0
     assert arrival_state(ledger).changes(spark).agg({"max_ts": "min"}).first()[0] == seen[0][0]
+
+
+def test_first_batch_is_not_compared_with_an_empty_ledger(spark, tmp_path):
+    rows = spark.range(3).selectExpr("id AS txn_id", "DATE'2024-01-01' AS event_month")
+    path = str(tmp_path / "ledger")
+    assert _fresh(spark, rows, path, LEDGER_SCHEMA) is rows
+    rows.where("txn_id < 2").write.partitionBy("event_month").parquet(path)
+    assert [r.txn_id for r in _fresh(spark, rows, path, LEDGER_SCHEMA).collect()] == [2]
