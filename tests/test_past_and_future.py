@@ -112,4 +112,4 @@ def test_running_totals_write_only_the_columns_they_read(spark, sf001):
     tables = Tables(spark, sf001)
     once, valid = tables.valid_once(*T.RUNNING_COLUMNS), tables.valid().select(*T.RUNNING_COLUMNS)
     assert once.columns == list(T.RUNNING_COLUMNS)
-    assert once.exceptAll(valid).isEmpty() and valid.exceptAll(once).isEmpty()
+    assert sorted(once.collect(), key=lambda r: r.txn_id) == sorted(valid.collect(), key=lambda r: r.txn_id)
