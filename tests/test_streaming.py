@@ -10,7 +10,7 @@ from ledgerlake.operators import ledger as L
 from ledgerlake.schemas import LEDGER_EVENTS
 from ledgerlake.sources.files import read_table
 from ledgerlake.streaming import results as RS
-from ledgerlake.operators.lateness import mark_late
+from ledgerlake.operators.lateness import arrival_chunk, mark_late
 from ledgerlake.streaming.bills import BillStream
 from ledgerlake.streaming.ingest import (LEDGER_SCHEMA, QUARANTINE_SCHEMA, _fresh, ledger_paths,
                                          read_partitioned, start_ingest, stream_ledger)
@@ -117,6 +117,22 @@ def test_late_rule_small_chunks(spark, sf001):
     assert a == b and len(a) > 0
 
 
+def test_late_rule_shuffles_records_once(spark):
+    # Records made up for this test, with a copy of each; the ids lie in two stretches of arrival.
+    rows = [(1, ts(2024, 1, 10), "credit"), (2, ts(2024, 5, 1), "credit"), (3, ts(2024, 1, 20), "credit"),
+            (4, ts(2024, 9, 1), "payment"), (70_000, ts(2024, 2, 1), "credit"), (70_001, ts(2024, 6, 1), "credit")]
+    records = spark.createDataFrame(rows * 2, "txn_id bigint, ts timestamp, kind string")
+    dealt = (records.withColumn("chunk", arrival_chunk(F.col("txn_id"))).repartition("chunk")
+             .dropDuplicates(["chunk", "txn_id"]))
+    credit = F.col("kind") == "credit"
+    got = mark_late(dealt, credit, chunk="chunk", arrived=records)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    # The other two shuffles hold one row per stretch.
+    assert plan.count("REPARTITION_BY_COL") == 1 and plan.count("Exchange hashpartitioning") == 3
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, mark_late(records.dropDuplicates(["txn_id"]), credit).collect()))
+    assert {r.txn_id for r in got.where("late").collect()} == {3, 70_000}
+
+
 def test_keyed_table_replay_and_delete(spark, tmp_path):
     t = KeyedTable(str(tmp_path / "t"), RS._schema(("k", RS.LONG), ("v", RS.D)), ["k"])
     rows = spark.createDataFrame([(1, 1.0), (2, 2.0)], "k bigint, v double")
