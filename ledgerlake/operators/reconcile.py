@@ -23,7 +23,13 @@ def _long(df: DataFrame, metric: str, key: str, value: str) -> DataFrame:
                      F.col(value).cast("double").alias("value"))
 
 
+def summed(valid: DataFrame) -> DataFrame:
+    """Valid events with their exact euros summed by kind, client and manager: all that ``expected_metrics`` needs."""
+    return valid.groupBy("kind", "client_id", "manager_id").agg(F.sum("eur").alias("eur"), F.sum("signed_eur").alias("signed_eur"))
+
+
 def expected_metrics(valid: DataFrame) -> DataFrame:
+    """All figures, from valid events or their sums; it is read several times, so it should be a written table."""
     totals = A.client_totals(valid)
     return (_long(A.total_results(valid), "total", "aggregate", "value")
             .unionByName(_long(totals.where(F.col("total_credits").isNotNull()),

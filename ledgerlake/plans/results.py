@@ -25,7 +25,7 @@ from ledgerlake.operators import ranking as R
 from ledgerlake.operators import reconcile as C
 from ledgerlake.operators.temporal import payment_periods, snapshots_with_payment
 from ledgerlake.plans.dimensions import CLIENT_SNAPSHOTS_SQL
-from ledgerlake.plans.inputs import Tables
+from ledgerlake.plans.inputs import Tables, written
 from ledgerlake.plans.records import with_valid
 from ledgerlake.session import run_dir
 from ledgerlake.sources.files import stream_table
@@ -282,7 +282,7 @@ def reconcile_results(spark: SparkSession, tables_dir: str) -> DataFrame:
                               p.tables["creditsperclient"].read(spark),
                               p.tables["paymentsperclient"].read(spark),
                               p.tables["bestrevenue"].read(spark))
-    expected = C.expected_metrics(Tables(spark, tables_dir).valid_once())
+    expected = C.expected_metrics(written(C.summed(Tables(spark, tables_dir).valid()), "summed-events"))
     return C.reconcile(expected, stored, tolerance=1e-6)
 
 

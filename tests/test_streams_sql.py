@@ -4,11 +4,13 @@ import json
 
 import pytest
 
-from ledgerlake.operators.reconcile import reconcile
+from ledgerlake.operators import ledger as L
+from ledgerlake.operators.reconcile import expected_metrics, reconcile, summed
 from ledgerlake.plans import dimensions as PD
 from ledgerlake.plans import records as PR
 from ledgerlake.plans import reports as P
 from ledgerlake.plans import results as RJ
+from tests.golden import raw_frame
 from tests.frames import assert_matches_sql, duck, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -61,6 +63,14 @@ def test_reconcile_reports_changed_missing_and_extra_figures(spark):
         ("a", "2", "differs"), ("a", "3", "missing"), ("a", "4", "unexpected"), ("b", "1", "missing")]
 
 
+def test_expected_figures_come_from_few_sums(spark):
+    # One client's second credit, under the same manager, joins the first one's row.
+    valid = L.valid_events(raw_frame(spark, copies=(1, 5)))
+    sums = summed(valid)
+    assert sums.count() == valid.select("kind", "client_id", "manager_id").distinct().count() == valid.count() - 2
+    assert sorted(map(tuple, expected_metrics(sums).collect())) == sorted(map(tuple, expected_metrics(valid).collect()))
+
+
 def test_refresh_writes_eight_tables(spark, sf001):
     out = {r.table: r.rows for r in RJ.refresh_result_tables(spark, sf001).collect()}
     assert set(out) == {"creditsperclient", "paymentsperclient", "balanceperclient",
