@@ -7,6 +7,7 @@ from ledgerlake.functions import envelope as E
 from ledgerlake.operators import bulk_load as B
 from ledgerlake.operators import dimensions as D
 from ledgerlake.operators import ledger as L
+from tests.golden import raw_frame
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -193,3 +194,11 @@ def test_text_after_a_value_is_rejected(spark):
     line = spark.createDataFrame([("A \u0085", "0.5\u0085"), ("\tA ", "0.5")], "name string, rate string")
     out = line.select(N.trim_control(F.col("name")), N.is_rate_numeral(F.col("rate"))).collect()
     assert [tuple(r) for r in out] == [("A \u0085", False), ("A", True)]
+
+
+def test_payment_records_give_all_payments(spark):
+    raw = raw_frame(spark, copies=(4, 7))
+    records = L.payment_records(raw)
+    assert {r.topic for r in records.collect()} == {"Payments"}
+    want = L.payments(L.valid_events(raw)).collect()
+    assert sorted(map(str, L.valid_events(records).collect())) == sorted(map(str, want)) and len(want) == 3
