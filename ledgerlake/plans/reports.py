@@ -133,7 +133,7 @@ def enrich_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_transactions_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every event with its client's name and manager as they were at the time of the event."""
     t = Tables(spark, tables_dir)
-    valid = t.valid_once()
+    valid = t.valid_once("txn_id", "client_id", "ts")
     return P.enrich_transactions_as_of(valid, D.client_history(t.client_feed()), valid.select(F.max("ts")).scalar())
 
 
