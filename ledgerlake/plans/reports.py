@@ -153,7 +153,7 @@ def non_payer_forecast(spark: SparkSession, tables_dir: str, as_of: dt.datetime
 
     By default the forecast is made 60 days before the newest event, so that it can be judged.
     """
-    valid = Tables(spark, tables_dir).valid_once()
+    valid = Tables(spark, tables_dir).valid_once("client_id", "kind", "ts")
     judged = valid.select(F.max("ts") - F.expr(f"INTERVAL {T.LOOKBACK_DAYS} DAYS")).scalar()
     return forecast.non_payer_forecast(valid, judged if as_of is None else F.lit(as_of))
 
