@@ -238,7 +238,7 @@ def client_payment_interval_join(spark: SparkSession, tables_dir: str) -> DataFr
     # The payments feed two branches (pairs and presence): computed once and
     # written, three columns wide, as a table in the shared folder.
     path = os.path.join(run_dir(spark, "interval-join"), "payments")
-    L.payments(t.valid()).select("txn_id", "client_id", "ts").write.parquet(path)
+    L.payments(L.valid_events(L.payment_records(t.events()))).select("txn_id", "client_id", "ts").write.parquet(path)
     pays = spark.read.schema("txn_id bigint, client_id bigint, ts timestamp").parquet(path)
     return T.client_payment_interval_join(snaps, pays)
 
