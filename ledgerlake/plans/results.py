@@ -242,7 +242,7 @@ def refresh_result_tables(spark: SparkSession, tables_dir: str,
     as read back from the tables.
     """
     t = Tables(spark, tables_dir)
-    valid = t.valid_once()
+    valid = t.valid_once("kind", "ts", "client_id", "manager_id", "eur", "signed_eur")
     root = root or run_dir(spark, "refresh")
     balances = A.balances_exact(valid)
     snaps = D.client_snapshots(t.client_feed()).groupBy("client_id").agg(
