@@ -3,7 +3,10 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from ledgerlake.functions import envelope as E
+from ledgerlake.functions import json_fields as J
 from ledgerlake.operators import bulk_load as B
 from ledgerlake.operators import dimensions as D
 from ledgerlake.operators import ledger as L
@@ -202,3 +205,35 @@ def test_payment_records_give_all_payments(spark):
     assert {r.topic for r in records.collect()} == {"Payments"}
     want = L.payments(L.valid_events(raw)).collect()
     assert sorted(map(str, L.valid_events(records).collect())) == sorted(map(str, want)) and len(want) == 3
+
+
+# Bodies without white space, made up for the test, and whether they have just the usual members, once each.
+COMPACT = [
+    ('{"value":3.68,"currencyName":"euro","currencyExchangeRate":1.0,"manager_id":16}', True),
+    ('{"manager_id":0,"currencyExchangeRate":"1.25","value":"-10.04","currencyName":"zł, oty"}', False),
+    ('{"manager_id":0,"currencyExchangeRate":"1.25","value":"-10.04","currencyName":"zł oty"}', True),
+    ('{"value":123456789012345678,"currencyName":"","currencyExchangeRate":99999.99999999999,"manager_id":-7}', True),
+    ('{"value":3,"value":3,"currencyExchangeRate":1,"manager_id":1}', False),
+    ('{"value":3"value":3,"currencyName":"euro","currencyExchangeRate":1,"manager_id":1}', False),
+    ('{"value":3,"currencyName":"euro","currencyExchangeRate":1,"manager_id":1}}', False),
+    ('{"value":3}"currencyName":"euro","currencyExchangeRate":1,"manager_id":1}', False),
+    ('{"value":3,"currencyName":"euro","currencyExchangeRate":1,"manager_id":1,"x":2}', False),
+    ('{"value":03,"currencyName":"euro","currencyExchangeRate":1,"manager_id":1}', False),
+    ('{"value":3,"currencyName":"a\\"b","currencyExchangeRate":1,"manager_id":1}', False),
+    ('{"value":3,"currencyName":"euro","currencyExchangeRate":1,"manager_id":"1"}', False),
+    ('{"value":{"value":3,"currencyName":"euro","currencyExchangeRate":1,"manager_id":1}', False),
+]
+
+
+def test_compact_bodies_are_read_from_their_text(spark):
+    bodies = spark.createDataFrame([(i, body) for i, (body, _) in enumerate(COMPACT)], "i int, value string")
+    written = {name: J.written_member(F.col("value"), name) for name in L._MEMBERS}
+    found = bodies.select("i", J.is_compact_object(F.col("value"), written, L._MEMBERS)).collect()
+    assert dict(map(tuple, found)) == {i: compact for i, (_, compact) in enumerate(COMPACT)}
+
+
+def test_compact_bodies_give_what_the_parser_gives(spark):
+    # A leading space leaves a body to the parser.
+    compact, parsed = ([tuple(r) for r in L.typed_records(raw(spark, [(i, space + body, None, None) for i, (body, _) in enumerate(COMPACT)]))
+                        .orderBy("txn_id").collect()] for space in ("", " "))
+    assert compact == parsed
