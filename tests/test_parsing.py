@@ -89,6 +89,14 @@ def test_feed_ids_payload_then_top_level(spark):
     assert got == {1: 7, 2: 7, 3: 9, 4: 9, 5: None, 6: None}
 
 
+def test_feeds_are_not_parsed_again_by_filters(spark):
+    feed = spark.range(5).selectExpr("id AS feed_offset", "timestamp_seconds(id) AS poll_ts", "string(id) AS value")
+    for rows, key in ((D.client_snapshots(feed), "client_id"), (D.currency_snapshots(feed), "currency_id")):
+        plan = rows.where(F.col(key) > 3)._jdf.queryExecution().optimizedPlan().toString()
+        filters = [line for line in plan.splitlines() if "Filter" in line]
+        assert "parseJson" in plan and not any("parseJson" in line for line in filters)
+
+
 def test_first_and_latest_versions(spark):
     def env(i, name):
         return json.dumps({"schema": {}, "payload": {"id": i, "name": name, "manager_id": 1}})
