@@ -245,3 +245,31 @@ def test_compact_bodies_give_what_the_parser_gives(spark):
     compact, parsed = ([tuple(r) for r in L.typed_records(raw(spark, [(i, space + body, None, None) for i, (body, _) in enumerate(COMPACT)]))
                         .orderBy("txn_id").collect()] for space in ("", " "))
     assert compact == parsed
+
+
+# Bodies made up for the test, and whether they hold just the usual members, written as usual.
+FLAT = [
+    ('{"value": 3.68, "currencyName": "zł, }oty", "currencyExchangeRate": "1.25", "manager_id": null}', True),
+    ('{"manager_id":0,"currencyExchangeRate":9999.99999999999,"value":-123456789012345.1234565,"currencyName":"value"}', True),
+    ('{"value":"+05.10","currencyName":"","currencyExchangeRate":-0.00,"manager_id":-999999999999999999}', True),
+    ('{"value":1234567890123456,"currencyName":"euro","currencyExchangeRate":1,"manager_id":1}', False),
+    ('{"value":3,"currencyName":"euro","currencyExchangeRate":99999.99999999999,"manager_id":1}', False),
+    ('{"value":3,"currencyName":"euro","currencyExchangeRate":1,"manager_id":1.0}', False),
+    ('{"value":3,"value":4,"currencyName":"euro","currencyExchangeRate":1}', False),
+    ('{"value":3,"value":4,"currencyName":"euro","currencyExchangeRate":1,"manager_id":1}', False),
+    ('{"value":1e-3,"currencyName":"euro","currencyExchangeRate":1,"manager_id":1}', False),
+    ('{"value":3,"currencyName":"euro","currencyExchangeRate":1,"manager_id":1} ', False),
+    ("{'value':3,'currencyName':'euro','currencyExchangeRate':1,'manager_id':1}", False),
+    (None, False),
+]
+
+
+def test_flat_bodies_give_what_the_parser_gives(spark):
+    bodies = spark.createDataFrame([(i, body) for i, (body, _) in enumerate(FLAT)], "i int, value string")
+    forms = {name: form for name, (form, _) in L._FLAT.items()}
+    found = bodies.select("i", J.is_flat_object(F.col("value"), forms)).collect()
+    assert dict(map(tuple, found)) == {i: flat for i, (_, flat) in enumerate(FLAT)}
+    # A leading space leaves a body to the parser.
+    read, parsed = ([tuple(r) for r in L.typed_records(raw(spark, [(i, body and space + body, None, None) for i, (body, _) in enumerate(FLAT)]))
+                     .orderBy("txn_id").collect()] for space in ("", " "))
+    assert read == parsed
